@@ -1,0 +1,138 @@
+-- League tables of every report definition, written as plain SQL over the
+-- tables auction_lots and report_specs (DuckDB dialect). Used by the tests as
+-- an independent statement of what the Spark plan computes. The unique report
+-- name here handles one level of repetition of a plain name (the '_copy'
+-- suffix); definitions whose own names end in '_copy' are out of its scope.
+WITH specs AS (
+    SELECT
+        spec_id,
+        report_name,
+        areas,
+        centres,
+        categories,
+        est_blf AS est_list,
+        cur_season,
+        prev_season,
+        cutoff,
+        CASE WHEN from_sale BETWEEN 1 AND 13 THEN from_sale + 52 ELSE from_sale END AS lo,
+        CASE WHEN to_sale BETWEEN 1 AND 13 THEN to_sale + 52 ELSE to_sale END AS hi,
+        CAST(row_number() OVER (ORDER BY spec_id) AS INTEGER) AS report_order,
+        report_name || repeat('_copy', CAST(row_number() OVER (PARTITION BY report_name ORDER BY spec_id) - 1 AS INTEGER)) AS report
+    FROM report_specs
+),
+tagged AS (
+    SELECT
+        s.spec_id,
+        s.cutoff,
+        l.season = s.cur_season AS is_cur,
+        l.garden,
+        coalesce(l.total_weight, 0) AS w,
+        coalesce(l.value, 0) AS v
+    FROM auction_lots AS l
+    JOIN specs AS s
+      ON list_contains(s.areas, l.area)
+     AND list_contains(s.centres, l.centre)
+     AND list_contains(s.categories, l.category)
+     AND list_contains(s.est_list, l.est_blf)
+     AND l.season IN (s.cur_season, s.prev_season)
+     AND (CASE WHEN l.sale_no BETWEEN 1 AND 13 THEN l.sale_no + 52 ELSE l.sale_no END) BETWEEN s.lo AND s.hi
+     AND regexp_full_match(substr(l.fin_year, 1, 4), '[0-9]{4}')
+     AND TRY_CAST(substr(l.fin_year, 1, 4) AS INTEGER) = l.season
+    WHERE l.garden IS NOT NULL
+),
+g AS (
+    SELECT
+        spec_id,
+        cutoff,
+        garden,
+        SUM(CASE WHEN is_cur THEN w END) AS cur_qty,
+        SUM(CASE WHEN is_cur THEN v END) AS cur_value,
+        SUM(CASE WHEN NOT is_cur THEN w END) AS prev_qty,
+        SUM(CASE WHEN NOT is_cur THEN v END) AS prev_value
+    FROM tagged
+    GROUP BY spec_id, cutoff, garden
+),
+priced AS (
+    SELECT
+        *,
+        CAST(cur_value AS DOUBLE) / NULLIF(CAST(cur_qty AS DOUBLE), 0) AS cur_price,
+        CAST(prev_value AS DOUBLE) / NULLIF(CAST(prev_qty AS DOUBLE), 0) AS prev_price
+    FROM g
+),
+flagged AS (
+    SELECT
+        *,
+        coalesce(cur_qty >= cutoff AND cur_price IS NOT NULL, false) AS ce,
+        coalesce(prev_qty >= cutoff AND prev_price IS NOT NULL, false) AS pe
+    FROM priced
+),
+comparison AS (
+    SELECT
+        spec_id,
+        garden,
+        false AS is_total,
+        CAST(cur_qty AS DOUBLE) AS cur_qty,
+        cur_price,
+        CASE WHEN ce THEN DENSE_RANK() OVER (PARTITION BY spec_id, ce ORDER BY cur_price DESC) END AS cur_rank,
+        CAST(prev_qty AS DOUBLE) AS prev_qty,
+        prev_price,
+        CASE WHEN pe THEN DENSE_RANK() OVER (PARTITION BY spec_id, pe ORDER BY prev_price DESC) END AS prev_rank
+    FROM flagged
+    UNION ALL
+    SELECT
+        spec_id,
+        'Grand Total',
+        true,
+        CAST(SUM(cur_qty) AS DOUBLE),
+        CAST(SUM(CASE WHEN cur_qty <> 0 THEN cur_value END) AS DOUBLE) / NULLIF(CAST(SUM(cur_qty) AS DOUBLE), 0),
+        NULL,
+        CAST(SUM(prev_qty) AS DOUBLE),
+        CAST(SUM(CASE WHEN prev_qty <> 0 THEN prev_value END) AS DOUBLE) / NULLIF(CAST(SUM(prev_qty) AS DOUBLE), 0),
+        NULL
+    FROM g
+    GROUP BY spec_id
+),
+rounded AS (
+    SELECT
+        spec_id,
+        garden,
+        is_total,
+        round_even(cur_qty * 100, 0) / 100 + 0.0 AS cur_qty,
+        round_even(cur_price * 100, 0) / 100 + 0.0 AS cur_price,
+        cur_rank,
+        round_even(prev_qty * 100, 0) / 100 + 0.0 AS prev_qty,
+        round_even(prev_price * 100, 0) / 100 + 0.0 AS prev_price,
+        prev_rank
+    FROM comparison
+),
+kept AS (
+    SELECT
+        *,
+        round_even((cur_qty - prev_qty) * 100, 0) / 100 + 0.0 AS diff_qty,
+        round_even((cur_price - prev_price) * 100, 0) / 100 + 0.0 AS diff_price,
+        CASE WHEN is_total THEN 'total' WHEN cur_rank IS NOT NULL THEN 'ranked' ELSE 'unranked' END AS row_kind
+    FROM rounded
+    WHERE NOT (coalesce(cur_qty, 0) = 0 AND coalesce(prev_qty, 0) = 0)
+)
+SELECT
+    k.spec_id,
+    s.report_name,
+    s.report_order,
+    s.report,
+    CAST(ROW_NUMBER() OVER (
+        PARTITION BY k.spec_id
+        ORDER BY CASE k.row_kind WHEN 'ranked' THEN 0 WHEN 'unranked' THEN 1 ELSE 2 END,
+                 k.cur_rank, k.cur_price DESC NULLS LAST, k.garden
+    ) AS BIGINT) AS position,
+    k.row_kind,
+    k.garden,
+    k.cur_qty,
+    k.cur_price,
+    CAST(k.cur_rank AS BIGINT) AS cur_rank,
+    k.prev_qty,
+    k.prev_price,
+    CAST(k.prev_rank AS BIGINT) AS prev_rank,
+    k.diff_qty,
+    k.diff_price
+FROM kept AS k
+JOIN specs AS s USING (spec_id)
