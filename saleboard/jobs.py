@@ -22,6 +22,7 @@ from saleboard.operators.segments import spec_rows as qualifying_rows
 from saleboard.operators.segments import tag_spec_rows
 from saleboard.plans import extract, publish, reports, timeline
 from saleboard.sinks.store import fresh_folder, store_for
+from saleboard.sources.local import small_frame
 from saleboard.sources.tables import read_calendar, read_cells, read_lots, read_specs, table_path
 
 DEFAULT_SPEC_ID = 2
@@ -246,7 +247,7 @@ def report_header_wrapped(spark: SparkSession, folder: str) -> DataFrame:
     if not wrapped:
         from saleboard.schema import HEADER_SCHEMA
 
-        return spark.createDataFrame([], HEADER_SCHEMA)
+        return small_frame(spark, [], HEADER_SCHEMA)
     return reports.report_header(lots_of(spark, folder), wrapped)
 
 
@@ -258,7 +259,7 @@ def combine_reports(spark: SparkSession, folder: str) -> DataFrame:
     specs = specs_of(spark, folder)
     names = sp.pack_names(specs)
     rows = [(s.spec_id, s.report_name, names[s.spec_id][0], names[s.spec_id][1]) for s in specs]
-    return spark.createDataFrame(rows, "spec_id int, report_name string, report string, report_order int")
+    return small_frame(spark, rows, "spec_id int, report_name string, report string, report_order int")
 
 
 def display_format(spark: SparkSession, folder: str, spec_id: int = DEFAULT_SPEC_ID) -> DataFrame:
@@ -384,3 +385,37 @@ def ingest_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.read_transactions(spark, store)
 
 
+
+
+# ------------------------------------------------------------ streaming
+
+
+def streaming_league_table(spark: SparkSession, folder: str, spec_id: int = DEFAULT_SPEC_ID) -> DataFrame:
+    """Run the feed through the streaming league table until it is drained and
+    return the maintained table."""
+    from saleboard.schema import league_schema
+    from saleboard.streaming import feed as stream
+
+    spec = _spec(spark, folder, spec_id)
+    work = fresh_folder(spark, "stream-league")
+    source = stream.read_feed(spark, folder, "auction_lots.parquet")
+    stream.league_stream(source, [spec], f"{work}/league", f"{work}/checkpoint")
+    return stream.read_league(spark, f"{work}/league").select(*[f.name for f in league_schema().fields])
+
+
+def streaming_sale_totals(spark: SparkSession, folder: str) -> DataFrame:
+    from saleboard.streaming import feed as stream
+
+    work = fresh_folder(spark, "stream-sales")
+    source = stream.read_feed(spark, folder, "auction_lots.parquet")
+    stream.sale_totals_stream(source, f"{work}/totals", f"{work}/checkpoint")
+    return spark.read.schema(stream.SALE_TOTALS_SCHEMA).parquet(f"{work}/totals")
+
+
+def late_row_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    from saleboard.streaming import feed as stream
+
+    work = fresh_folder(spark, "stream-alerts")
+    source = stream.read_feed(spark, folder, "auction_lots.parquet")
+    stream.late_row_alerts_stream(source, calendar_of(spark, folder), f"{work}/alerts", f"{work}/checkpoint")
+    return stream.read_alerts(spark, f"{work}/alerts")

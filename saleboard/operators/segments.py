@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from saleboard.functions.seasons import fiscal_year_tag, sale_sequence, sale_window_on_sale_no
 from saleboard.schema import QTY
+from saleboard.sources.local import small_frame
 from saleboard.spec import ReportSpec
 
 # Largest key table that is broadcast to every task (rows of a few short strings).
@@ -87,7 +88,7 @@ def key_table(spark: SparkSession, specs: list[ReportSpec], any_season: bool = F
         "spec_id int, area string, centre string, category string, est_blf string, season int, "
         "cur_season int, prev_season int, seq_lo int, seq_hi int, cutoff decimal(18,3)"
     )
-    keys = spark.createDataFrame(rows, schema=schema)
+    keys = small_frame(spark, rows, schema)
     if any_season:
         keys = keys.drop("season")
     return keys
@@ -109,6 +110,14 @@ def _maybe_broadcast(keys: DataFrame, specs: list[ReportSpec], any_season: bool
     return F.broadcast(keys) if key_count(specs, any_season) <= BROADCAST_KEY_ROWS else keys
 
 
+def _spec_test(spec: ReportSpec, any_season: bool = False) -> Column:
+    tests = [F.col(c).isin(list(getattr(spec, _SPEC_LISTS[c]))) for c in SEGMENT_COLUMNS]
+    if not any_season:
+        tests.append(F.col("season").isin(list(spec.seasons)))
+    tests.append(F.col("sale_seq").between(spec.seq_lo, spec.seq_hi))
+    return reduce(lambda a, b: a & b, tests)
+
+
 def tag_spec_rows(lots: DataFrame, specs: list[ReportSpec], any_season: bool = False) -> DataFrame:
     """Lot rows with the definitions they qualify for.
 
@@ -125,11 +134,7 @@ def tag_spec_rows(lots: DataFrame, specs: list[ReportSpec], any_season: bool = F
     base = base.filter(fiscal_agrees())
     if len(specs) == 1:
         spec = specs[0]
-        tests = [F.col(c).isin(list(getattr(spec, _SPEC_LISTS[c]))) for c in SEGMENT_COLUMNS]
-        if not any_season:
-            tests.append(F.col("season").isin(list(spec.seasons)))
-        tests.append(F.col("sale_seq").between(spec.seq_lo, spec.seq_hi))
-        tagged = base.filter(reduce(lambda a, b: a & b, tests)).withColumns(_spec_literals(spec))
+        tagged = base.filter(_spec_test(spec, any_season)).withColumns(_spec_literals(spec))
     else:
         keys = _maybe_broadcast(key_table(spark, specs, any_season), specs, any_season)
         join_cols = list(SEGMENT_COLUMNS) + ([] if any_season else ["season"])

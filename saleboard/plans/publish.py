@@ -38,6 +38,7 @@ from saleboard.sinks.store import (
     table_exists,
     write_partitions,
 )
+from saleboard.sources.local import small_frame
 from saleboard.spec import ReportSpec, pack_names, require_valid
 
 LOG_SCHEMA = "report string, report_order int, run_id string, committed_at timestamp"
@@ -90,7 +91,7 @@ def logged_reports(spark: SparkSession, store: str, run_id: str | None = None) -
     """Reports whose storing completed, latest entry per report."""
     path = _path(store, "pack_log")
     if not table_exists(spark, path):
-        return spark.createDataFrame([], LOG_SCHEMA)
+        return small_frame(spark, [], LOG_SCHEMA)
     log = spark.read.schema(LOG_SCHEMA).parquet(path)
     if run_id is not None:
         log = log.filter(F.col("run_id") == run_id)
@@ -149,18 +150,19 @@ def run_pack(
     lines = hdr.header_lines(reports.header_from_specs_pivot(pivot, specs))
     write_partitions(lines, _path(store, "headers"), ["report"])
     status = reports.status_from_pivot(pivot, specs).join(
-        F.broadcast(spark.createDataFrame([(names[s.spec_id][0],) for s in wanted], "report string")), "report"
+        F.broadcast(small_frame(spark, [(names[s.spec_id][0],) for s in wanted], "report string")), "report"
     )
     write_partitions(status.select(*[f.name for f in STATUS_SCHEMA.fields]), _path(store, "status"), ["report"])
     if display:
         stored = read_stored(spark, _path(store, "pack"), PACK_SCHEMA).join(
-            F.broadcast(spark.createDataFrame([(names[s.spec_id][0],) for s in wanted], "report string")),
+            F.broadcast(small_frame(spark, [(names[s.spec_id][0],) for s in wanted], "report string")),
             "report",
             "left_semi",
         )
         write_partitions(display_rows(stored), _path(store, "display"), ["report"])
     now = datetime.now(timezone.utc)
-    log = spark.createDataFrame(
+    log = small_frame(
+        spark,
         [(names[s.spec_id][0], names[s.spec_id][1], run_id, now) for s in wanted], LOG_SCHEMA
     )
     append_rows(log, _path(store, "pack_log"))

@@ -15,6 +15,7 @@ from saleboard.operators import header as hdr
 from saleboard.operators.league import league_from_pivot, season_pivot
 from saleboard.operators.segments import tag_spec_rows
 from saleboard.schema import HEADER_SCHEMA, PACK_SCHEMA, STATUS_SCHEMA, league_schema
+from saleboard.sources.local import small_frame
 from saleboard.spec import ReportSpec, pack_names, require_valid
 
 KEYS = ["spec_id"]
@@ -27,7 +28,8 @@ def spec_info(spark: SparkSession, specs: list[ReportSpec]) -> DataFrame:
     rows = [
         (s.spec_id, names[s.spec_id][0], names[s.spec_id][1], s.from_sale, s.cutoff_label) for s in specs
     ]
-    info = spark.createDataFrame(
+    info = small_frame(
+        spark,
         rows, "spec_id int, report string, report_order int, from_sale int, cutoff_label string"
     )
     return F.broadcast(info)

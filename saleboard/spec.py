@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from saleboard.functions.seasons import sale_sequence_of
 from saleboard.schema import SPEC_SCHEMA
+from saleboard.sources.local import small_frame
 
 # Upper bound on the number of report definitions handled in one run. The
 # definitions are configuration, read once on the driver to build literal scan
@@ -104,7 +105,7 @@ PRESETS = (AS_EST, AS_BLF, DO_EST, DO_BLF, CA_TP, AS_ORTH)
 
 def specs_frame(spark: SparkSession, specs: list[ReportSpec] | tuple[ReportSpec, ...]) -> DataFrame:
     """A definitions table built from constants, with the stored table's schema."""
-    return spark.createDataFrame([s.as_row() for s in specs], schema=SPEC_SCHEMA)
+    return small_frame(spark, [s.as_row() for s in specs], SPEC_SCHEMA)
 
 
 def collect_specs(specs: DataFrame, limit: int = MAX_SPECS) -> list[ReportSpec]:
