@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from saleboard.operators.segments import with_sale_fields
 from saleboard.schema import LOT_COLUMNS, LOT_SCHEMA
-from saleboard.sinks.store import read_stored, write_partitions
+from saleboard.sinks.store import read_stored, replace_partition, write_partitions
 
 PARTITIONS = ["season", "sale_no"]
 
@@ -72,7 +72,10 @@ def refresh_sale(lots: DataFrame, store: str, season: int, sale_no: int) -> Data
     is read with the sale's predicates pushed into the scan."""
     spark = lots.sparkSession
     one_sale = lots.filter((F.col("season") == season) & (F.col("sale_no") == sale_no))
-    write_partitions(usable(one_sale).hint("rebalance", *PARTITIONS), _path(store, "transactions"), PARTITIONS)
-    write_partitions(rejected(one_sale).hint("rebalance", *PARTITIONS), _path(store, "quarantine"), PARTITIONS)
+    partition = {"season": season, "sale_no": sale_no}
+    # A static partition overwrite also empties the sale when the feed no
+    # longer has any row for it.
+    replace_partition(usable(one_sale), _path(store, "transactions"), TRANSACTION_SCHEMA, partition)
+    replace_partition(rejected(one_sale), _path(store, "quarantine"), QUARANTINE_SCHEMA, partition)
     stored = read_transactions(spark, store)
     return stored.filter((F.col("season") == season) & (F.col("sale_no") == sale_no))

@@ -35,6 +35,7 @@ from saleboard.sinks.store import (
     append_rows,
     ensure_checkpoint_dir,
     read_stored,
+    replace_partition,
     table_exists,
     write_partitions,
 )
@@ -55,6 +56,13 @@ def _frozen(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _clear(spark: SparkSession, store: str, table: str, schema, report: str) -> None:
+    """Empty one report's partition of a stored table, if the table exists."""
+    path = _path(store, table)
+    if table_exists(spark, path):
+        replace_partition(small_frame(spark, [], schema), path, schema, {"report": report})
+
+
 # ---------------------------------------------------------------- single reports
 
 
@@ -70,9 +78,10 @@ def store_report(lots: DataFrame, spec: ReportSpec, store: str) -> DataFrame:
         F.lit(spec.report_name).alias("report"),
         *[f.name for f in league_schema().fields if f.name != "report"],
     )
-    write_partitions(league, _path(store, "reports"), ["report"])
     lines = hdr.header_lines(reports.header_from_specs_pivot(pivot, [spec]).withColumn("report", F.lit(spec.report_name)))
-    write_partitions(lines, _path(store, "report_headers"), ["report"])
+    partition = {"report": spec.report_name}
+    replace_partition(league, _path(store, "reports"), league_schema(), partition)
+    replace_partition(lines, _path(store, "report_headers"), HEADER_LINE_SCHEMA, partition)
     return read_report(spark, store, spec.report_name)
 
 
@@ -149,6 +158,12 @@ def run_pack(
     write_partitions(pack, _path(store, "pack"), ["report"])
     lines = hdr.header_lines(reports.header_from_specs_pivot(pivot, specs))
     write_partitions(lines, _path(store, "headers"), ["report"])
+    # Reports that now have no rows must not keep rows from an earlier run.
+    present = {r["report"] for r in pack.select("report").distinct().collect()}
+    emptied = [names[s.spec_id][0] for s in wanted if names[s.spec_id][0] not in present]
+    for name in emptied:
+        _clear(spark, store, "pack", PACK_SCHEMA, name)
+        _clear(spark, store, "headers", HEADER_LINE_SCHEMA, name)
     status = reports.status_from_pivot(pivot, specs).join(
         F.broadcast(small_frame(spark, [(names[s.spec_id][0],) for s in wanted], "report string")), "report"
     )
@@ -160,6 +175,10 @@ def run_pack(
             "left_semi",
         )
         write_partitions(display_rows(stored), _path(store, "display"), ["report"])
+        from saleboard.operators.display import DISPLAY_SCHEMA
+
+        for name in emptied:
+            _clear(spark, store, "display", DISPLAY_SCHEMA, name)
     now = datetime.now(timezone.utc)
     log = small_frame(
         spark,

@@ -58,6 +58,36 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     )
 
 
+def _sql_literal(value) -> str:
+    if value is None:
+        raise ValueError("a partition to replace needs non-null values")
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(int(value))
+
+
+def replace_partition(df: DataFrame, path: str, schema: T.StructType, partition: dict) -> None:
+    """Replace exactly one partition of a stored table with the rows of `df`
+    (its non-partition columns), even when `df` is empty, by a static
+    `INSERT OVERWRITE ... PARTITION` through a transient catalog entry for the
+    folder. Other partitions are untouched; dropping the entry keeps the data."""
+    spark = df.sparkSession
+    name = f"saleboard_replace_{uuid.uuid4().hex[:16]}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    keys = list(partition)
+    data_cols = [f.name for f in schema.fields if f.name not in partition]
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}) USING parquet "
+        f"PARTITIONED BY ({', '.join(f'`{k}`' for k in keys)}) LOCATION '{path}'"
+    )
+    try:
+        spec = ", ".join(f"`{k}` = {_sql_literal(v)}" for k, v in partition.items())
+        select = ", ".join(f"`{c}`" for c in data_cols)
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {select} FROM {{rows}}", rows=df)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
