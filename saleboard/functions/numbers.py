@@ -97,3 +97,18 @@ def parse_cleaned(c: Column | str, signed: bool = True) -> Column:
         kept = F.regexp_replace(t, r"[^0-9.]", "")
         pattern = _UNSIGNED_NUMBER
     return F.when(kept.rlike(pattern), kept.cast("double"))
+
+
+# Plain-SQL statement (DuckDB dialect, over published_cells) of the three readers.
+PARSE_NUMBERS_SQL = r"""
+SELECT cell_id,
+    CASE WHEN cell_text = '' THEN 0.0
+         WHEN regexp_full_match(trim(replace(cell_text, ',', '')),
+                                '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN CAST(trim(replace(cell_text, ',', '')) AS DOUBLE) END AS plain,
+    CASE WHEN regexp_full_match(regexp_replace(cell_text, '[^0-9.\-]', '', 'g'), '-?[0-9]+(\.[0-9]+)?')
+         THEN CAST(regexp_replace(cell_text, '[^0-9.\-]', '', 'g') AS DOUBLE) END AS signed,
+    CASE WHEN regexp_full_match(regexp_replace(cell_text, '[^0-9.]', '', 'g'), '[0-9]+(\.[0-9]+)?')
+         THEN CAST(regexp_replace(cell_text, '[^0-9.]', '', 'g') AS DOUBLE) END AS unsigned
+FROM published_cells
+"""

@@ -94,3 +94,82 @@ def header_lines(header: DataFrame) -> DataFrame:
     return header.select(
         "report", F.posexplode(lines).alias("pos", "text")
     ).select("report", (F.col("pos") + 1).cast("int").alias("line_no"), "text")
+
+
+# Plain-SQL statements (DuckDB dialect, over auction_lots and report_specs)
+# of the header, its lines and the status of every definition.
+def _named_specs_sql() -> str:
+    return """
+    SELECT spec_id, from_sale, cutoff_label,
+           CAST(row_number() OVER (ORDER BY spec_id) AS INTEGER) AS report_order,
+           report_name || repeat('_copy', CAST(row_number() OVER (PARTITION BY report_name ORDER BY spec_id) - 1
+                                               AS INTEGER)) AS report
+    FROM report_specs
+    """
+
+
+def _header_sql() -> str:
+    from saleboard.operators.segments import SPEC_ROWS_BASE_SQL
+
+    return f"""
+    SELECT n.report,
+           array_to_string(list_sort(list(DISTINCT r.area) FILTER (WHERE r.area IS NOT NULL)), ',') AS areas,
+           array_to_string(list_sort(list(DISTINCT r.est_blf) FILTER (WHERE r.est_blf IS NOT NULL)), ',') AS est_blf,
+           array_to_string(list_sort(list(DISTINCT r.centre) FILTER (WHERE r.centre IS NOT NULL)), ', ') AS centres,
+           array_to_string(list_sort(list(DISTINCT r.category) FILTER (WHERE r.category IS NOT NULL)), ',')
+               AS categories,
+           max(r.season) AS cur_season, max(r.fin_year) AS cur_fin_year,
+           min(r.season) AS prev_season, min(r.fin_year) AS prev_fin_year,
+           any_value(n.from_sale) AS from_sale,
+           CAST(CASE WHEN max(r.sale_seq) > 52 THEN max(r.sale_seq) - 52 ELSE max(r.sale_seq) END AS INTEGER)
+               AS to_sale,
+           any_value(n.cutoff_label) AS cutoff_label
+    FROM ({SPEC_ROWS_BASE_SQL}) AS r JOIN ({_named_specs_sql()}) AS n USING (spec_id)
+    GROUP BY n.report
+    """
+
+
+REPORT_HEADER_SQL = _header_sql()
+
+REPORT_HEADER_WRAPPED_SQL = f"""
+SELECT h.* FROM ({_header_sql()}) AS h
+JOIN ({_named_specs_sql()}) AS n USING (report)
+JOIN report_specs AS s USING (spec_id)
+WHERE s.to_sale < s.from_sale
+"""
+
+HEADER_LINES_SQL = f"""
+SELECT report, CAST(line_no AS INTEGER) AS line_no, text
+FROM (
+    SELECT report, UNNEST(range(1, 10)) AS line_no, UNNEST([
+        'Area: ' || areas,
+        'Est / Blf: ' || est_blf,
+        'Centre: ' || centres,
+        'Current Season: Season- ' || cur_season || ' FY- ' || cur_fin_year,
+        'Previous Season: Season- ' || prev_season || ' FY- ' || prev_fin_year,
+        'From Sale No: ' || from_sale,
+        'Category: ' || categories,
+        'To Sale No: ' || to_sale,
+        'Cut Off Qty: ' || cutoff_label
+    ]) AS text
+    FROM ({_header_sql()}) AS h
+) AS l
+"""
+
+
+def _status_sql() -> str:
+    from saleboard.operators.segments import SPEC_ROWS_BASE_SQL
+
+    return f"""
+    SELECT n.report, n.report_order,
+           CASE coalesce(p.k, 0) WHEN 2 THEN 'ok' WHEN 1 THEN 'missing_season' ELSE 'empty' END AS status,
+           CAST(coalesce(p.k, 0) AS INTEGER) AS seasons_present
+    FROM ({_named_specs_sql()}) AS n
+    LEFT JOIN (
+        SELECT spec_id, COUNT(DISTINCT season) AS k FROM ({SPEC_ROWS_BASE_SQL}) AS r
+        WHERE garden IS NOT NULL GROUP BY spec_id
+    ) AS p USING (spec_id)
+    """
+
+
+REPORT_STATUS_SQL = _status_sql()

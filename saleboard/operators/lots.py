@@ -96,3 +96,57 @@ def detail_extract(tagged: DataFrame) -> DataFrame:
         "sold_qty",
         "total_value",
     )
+
+
+# Plain-SQL statements (DuckDB dialect, over auction_lots) of the views above.
+_FYEAR_SQL = (
+    "CASE WHEN regexp_full_match(substr(fin_year, 1, 4), '[0-9]{4}') "
+    "AND TRY_CAST(substr(fin_year, 1, 4) AS INTEGER) = season THEN season ELSE 0 END"
+)
+_SEQ_SQL = "CASE WHEN sale_no BETWEEN 1 AND 13 THEN sale_no + 52 ELSE sale_no END"
+
+FISCAL_YEAR_TAG_SQL = f"SELECT lot_id, fin_year, season, CAST({_FYEAR_SQL} AS INTEGER) AS fyear FROM auction_lots"
+
+SALE_SEQUENCE_SQL = f"""
+SELECT lot_id, sale_no, {_SEQ_SQL} AS sale_seq,
+       CASE WHEN {_SEQ_SQL} > 52 THEN {_SEQ_SQL} - 52 ELSE {_SEQ_SQL} END AS shown_sale
+FROM auction_lots
+"""
+
+SALE_WINDOW_SQL = f"SELECT lot_id, season, sale_no, {_SEQ_SQL} AS sale_seq FROM auction_lots WHERE {_SEQ_SQL} BETWEEN 14 AND 21"
+
+SALE_WINDOW_WRAPPED_SQL = (
+    f"SELECT lot_id, season, sale_no, {_SEQ_SQL} AS sale_seq FROM auction_lots WHERE {_SEQ_SQL} BETWEEN 50 AND 54"
+)
+
+FISCAL_CONSISTENCY_SQL = f"""
+SELECT season,
+       COUNT(*) FILTER (WHERE {_FYEAR_SQL} <> 0) AS kept_rows,
+       COUNT(*) FILTER (WHERE {_FYEAR_SQL} = 0) AS dropped_rows,
+       coalesce(SUM(coalesce(total_weight, 0)) FILTER (WHERE {_FYEAR_SQL} <> 0), 0) AS kept_qty
+FROM auction_lots
+GROUP BY season
+"""
+
+ROUND_MEASURES_SQL = """
+SELECT lot_id, unit_price, round_even(unit_price * 100, 0) / 100 + 0.0 AS unit_price_2dp
+FROM (SELECT lot_id, CAST(value AS DOUBLE) / NULLIF(CAST(total_weight AS DOUBLE), 0) + 0.0 AS unit_price
+      FROM auction_lots) AS u
+"""
+
+
+def _detail_sql(where: str) -> str:
+    from saleboard.operators.segments import SPEC_ROWS_BASE_SQL
+
+    return f"""
+    SELECT season AS fyear, centre, season, fin_year, sale_seq, garden, grade, buyer, buyer_group, broker_code,
+           seller_group, category, sub_category, tea_type, sub_tea_type, area, est_blf,
+           SUM(total_weight) AS sold_qty, coalesce(SUM(value), 0) AS total_value
+    FROM ({SPEC_ROWS_BASE_SQL}) AS r
+    WHERE {where}
+    GROUP BY ALL
+    """
+
+
+# The detail extract of definition 2 (AS BLF).
+DETAIL_EXTRACT_SQL = _detail_sql("spec_id = 2")

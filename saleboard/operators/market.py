@@ -127,3 +127,46 @@ def approx_distinct_buyers(lots: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("buyer", DISTINCT_RSD).cast("long").alias("buyers_est"),
     )
+
+
+# Plain-SQL statements (DuckDB dialect, over auction_lots) of the views above.
+_KEPT_SQL = (
+    "SELECT * FROM auction_lots WHERE regexp_full_match(substr(fin_year, 1, 4), '[0-9]{4}') "
+    "AND TRY_CAST(substr(fin_year, 1, 4) AS INTEGER) = season"
+)
+
+CENTRE_SEASON_SUMMARY_SQL = f"""
+SELECT centre, season, COUNT(*) AS lots, SUM(coalesce(total_weight, 0)) AS qty, SUM(coalesce(value, 0)) AS value,
+       CAST(SUM(coalesce(value, 0)) AS DOUBLE) / NULLIF(CAST(SUM(coalesce(total_weight, 0)) AS DOUBLE), 0) + 0.0
+           AS price,
+       COUNT(DISTINCT garden) AS gardens, COUNT(DISTINCT buyer) AS buyers
+FROM ({_KEPT_SQL}) AS k
+GROUP BY centre, season
+"""
+
+SEGMENT_ROLLUP_SQL = f"""
+SELECT season, CAST(3 - grouping(area) - grouping(category) - grouping(est_blf) AS INTEGER) AS level,
+       area, category, est_blf, COUNT(*) AS lots, SUM(coalesce(total_weight, 0)) AS qty,
+       SUM(coalesce(value, 0)) AS value,
+       CAST(SUM(coalesce(value, 0)) AS DOUBLE) / NULLIF(CAST(SUM(coalesce(total_weight, 0)) AS DOUBLE), 0) + 0.0
+           AS price
+FROM ({_KEPT_SQL}) AS k
+WHERE (CASE WHEN sale_no BETWEEN 1 AND 13 THEN sale_no + 52 ELSE sale_no END) BETWEEN 14 AND 21
+GROUP BY GROUPING SETS ((season, area, category, est_blf), (season, area, category), (season, area), (season))
+"""
+
+WEEKLY_PRICE_TREND_SQL = f"""
+WITH s AS (
+    SELECT season, sale_no, centre, category,
+           CASE WHEN sale_no BETWEEN 1 AND 13 THEN sale_no + 52 ELSE sale_no END AS sale_seq,
+           COUNT(*) AS lots, SUM(coalesce(total_weight, 0)) AS qty, SUM(coalesce(value, 0)) AS value,
+           CAST(SUM(coalesce(value, 0)) AS DOUBLE) / NULLIF(CAST(SUM(coalesce(total_weight, 0)) AS DOUBLE), 0) + 0.0
+               AS price
+    FROM ({_KEPT_SQL}) AS k
+    WHERE sale_no IS NOT NULL
+    GROUP BY season, sale_no, centre, category
+)
+SELECT *, lag(price) OVER w AS prev_price, price - lag(price) OVER w AS price_change
+FROM s
+WINDOW w AS (PARTITION BY season, centre, category ORDER BY sale_seq, sale_no)
+"""

@@ -137,3 +137,56 @@ def garden_name_variants(lots: DataFrame) -> DataFrame:
         F.sum("n").alias("rows"),
     )
     return per_key.filter(F.size("spellings") >= 2)
+
+
+# Plain-SQL statements (DuckDB dialect, over auction_lots and sale_calendar)
+# of the checks above.
+LATE_ARRIVALS_SQL = """
+SELECT c.centre, c.season, c.sale_no, c.sale_date, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE (CAST(l.loaded_at AT TIME ZONE 'UTC' AS DATE) - c.sale_date) > 7) AS late_rows,
+       CAST(max(CAST(l.loaded_at AT TIME ZONE 'UTC' AS DATE) - c.sale_date) AS INTEGER) AS max_delay_days
+FROM auction_lots AS l JOIN sale_calendar AS c USING (centre, season, sale_no)
+GROUP BY c.centre, c.season, c.sale_no, c.sale_date
+"""
+
+DUPLICATE_LOT_AUDIT_SQL = """
+SELECT lot_id, c.copies, d.versions, d.versions = 1 AS identical, c.first_loaded, c.last_loaded
+FROM (SELECT lot_id, COUNT(*) AS copies, min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
+      FROM auction_lots GROUP BY lot_id HAVING COUNT(*) > 1) AS c
+JOIN (SELECT lot_id, COUNT(*) AS versions FROM (SELECT DISTINCT * FROM auction_lots) GROUP BY lot_id) AS d
+USING (lot_id)
+"""
+
+GARDEN_NAME_VARIANTS_SQL = """
+SELECT upper(trim(garden, ' ')) AS garden_key, list_sort(list(DISTINCT garden)) AS spellings, COUNT(*) AS rows
+FROM auction_lots
+WHERE garden IS NOT NULL
+GROUP BY 1
+HAVING COUNT(DISTINCT garden) >= 2
+"""
+
+TRANSACTION_QUALITY_SQL = """
+WITH l AS (
+    SELECT a.*, c.sale_date,
+           CAST(a.loaded_at AT TIME ZONE 'UTC' AS DATE) - c.sale_date AS delay_days
+    FROM auction_lots AS a LEFT JOIN sale_calendar AS c USING (centre, season, sale_no)
+), counts AS (
+    SELECT
+        COUNT(*) AS "rows",
+        COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM auction_lots)) AS repeated_row,
+        COUNT(*) FILTER (WHERE garden IS NULL) AS null_garden,
+        COUNT(*) FILTER (WHERE total_weight IS NULL) AS null_weight,
+        COUNT(*) FILTER (WHERE value IS NULL) AS null_value,
+        COUNT(*) FILTER (WHERE total_weight = 0) AS zero_weight,
+        COUNT(*) FILTER (WHERE total_weight < 0) AS negative_weight,
+        COUNT(*) FILTER (WHERE NOT coalesce(regexp_full_match(substr(fin_year, 1, 4), '[0-9]{4}')
+                                   AND TRY_CAST(substr(fin_year, 1, 4) AS INTEGER) = season, false)) AS fy_mismatch,
+        COUNT(*) FILTER (WHERE sale_no IS NULL OR sale_no NOT BETWEEN 1 AND 53) AS bad_sale,
+        COUNT(*) FILTER (WHERE centre IS NOT NULL AND season IS NOT NULL AND sale_no IS NOT NULL
+                           AND sale_date IS NULL) AS unknown_sale,
+        COUNT(*) FILTER (WHERE delay_days > 7) AS late_row
+    FROM l
+)
+SELECT "check", CAST("rows" AS BIGINT) AS "rows", CAST("rows" AS DOUBLE) / (SELECT "rows" FROM counts) AS share
+FROM (UNPIVOT counts ON COLUMNS(*) INTO NAME "check" VALUE "rows")
+"""

@@ -214,3 +214,150 @@ def cumulative_ranking(tagged: DataFrame, seq_lo: int, seq_hi: int, entity: str
         round2("price").alias("cum_price"),
         "cum_rank",
     )
+
+
+# Plain-SQL statements (DuckDB dialect) of the steps above over all report
+# definitions, built on the qualifying rows; the tests compare the Spark
+# plans with them.
+def _summary_sql() -> str:
+    from saleboard.operators.segments import SPEC_ROWS_BASE_SQL
+
+    return f"""
+    SELECT spec_id, cutoff, season, garden,
+           SUM(coalesce(total_weight, 0)) AS qty,
+           SUM(coalesce(value, 0)) AS value,
+           COUNT(*) AS lots
+    FROM ({SPEC_ROWS_BASE_SQL}) AS r
+    WHERE garden IS NOT NULL
+    GROUP BY spec_id, cutoff, season, garden
+    """
+
+
+GARDEN_SUMMARY_SQL = f"SELECT spec_id, season, garden, qty, value, lots FROM ({_summary_sql()}) AS g"
+
+_PRICED_SQL = f"""
+SELECT *, CAST(value AS DOUBLE) / NULLIF(CAST(qty AS DOUBLE), 0) + 0.0 AS price FROM ({_summary_sql()}) AS g
+"""
+
+WEIGHTED_PRICE_SQL = f"SELECT spec_id, season, garden, price FROM ({_PRICED_SQL}) AS p"
+
+_RANKED_SQL = f"""
+SELECT *,
+       CASE WHEN eligible THEN DENSE_RANK() OVER (PARTITION BY spec_id, season, eligible ORDER BY price DESC) END
+           AS rank
+FROM (SELECT *, coalesce(qty >= cutoff AND price IS NOT NULL, false) AS eligible FROM ({_PRICED_SQL}) AS p) AS e
+"""
+
+PRICE_RANK_SQL = f"SELECT spec_id, season, garden, eligible, CAST(rank AS BIGINT) AS rank FROM ({_RANKED_SQL}) AS r"
+
+PRICE_RANK_TIES_SQL = f"""
+SELECT spec_id, season, CAST(rank AS BIGINT) AS rank, min(price) AS price, COUNT(*) AS size,
+       list_sort(list(garden)) AS gardens
+FROM ({_RANKED_SQL}) AS r
+WHERE eligible
+GROUP BY spec_id, season, rank
+HAVING COUNT(*) >= 2
+"""
+
+GRAND_TOTAL_SQL = f"""
+SELECT spec_id, season, CAST(SUM(qty) AS DOUBLE) AS qty,
+       CAST(SUM(CASE WHEN qty <> 0 THEN value END) AS DOUBLE) / NULLIF(CAST(SUM(qty) AS DOUBLE), 0) + 0.0 AS price
+FROM ({_summary_sql()}) AS g
+GROUP BY spec_id, season
+"""
+
+_SIDES_SQL = f"""
+SELECT g.spec_id, g.garden,
+       CAST(max(CASE WHEN g.season = s.cur_season THEN g.qty END) AS DOUBLE) AS cur_qty,
+       max(CASE WHEN g.season = s.cur_season THEN g.price END) AS cur_price,
+       CAST(max(CASE WHEN g.season = s.prev_season THEN g.qty END) AS DOUBLE) AS prev_qty,
+       max(CASE WHEN g.season = s.prev_season THEN g.price END) AS prev_price
+FROM ({_PRICED_SQL}) AS g JOIN report_specs AS s USING (spec_id)
+GROUP BY g.spec_id, g.garden
+"""
+
+SEASON_PIVOT_SQL = _SIDES_SQL
+
+_TOTALS_SQL = f"""
+SELECT t.spec_id, 'total' AS row_kind, 'Grand Total' AS garden,
+       max(CASE WHEN t.season = s.cur_season THEN t.qty END) AS cur_qty,
+       max(CASE WHEN t.season = s.cur_season THEN t.price END) AS cur_price,
+       max(CASE WHEN t.season = s.prev_season THEN t.qty END) AS prev_qty,
+       max(CASE WHEN t.season = s.prev_season THEN t.price END) AS prev_price
+FROM ({GRAND_TOTAL_SQL}) AS t JOIN report_specs AS s USING (spec_id)
+GROUP BY t.spec_id
+"""
+
+WITH_TOTAL_ROW_SQL = f"""
+SELECT spec_id, 'garden' AS row_kind, garden, cur_qty, cur_price, prev_qty, prev_price FROM ({_SIDES_SQL}) AS a
+UNION ALL
+SELECT * FROM ({_TOTALS_SQL}) AS b
+"""
+
+
+def _r2(x: str) -> str:
+    return f"(round_even(({x}) * 100, 0) / 100 + 0.0)"
+
+
+SEASON_DIFF_SQL = f"""
+SELECT spec_id, row_kind, garden,
+       {_r2(_r2('cur_qty') + ' - ' + _r2('prev_qty'))} AS diff_qty,
+       {_r2(_r2('cur_price') + ' - ' + _r2('prev_price'))} AS diff_price
+FROM ({WITH_TOTAL_ROW_SQL}) AS w
+"""
+
+DROP_INACTIVE_SQL = f"""
+SELECT spec_id, row_kind, garden
+FROM ({WITH_TOTAL_ROW_SQL}) AS w
+WHERE coalesce({_r2('cur_qty')}, 0) = 0 AND coalesce({_r2('prev_qty')}, 0) = 0
+"""
+
+GARDEN_SHARE_SQL = f"""
+SELECT spec_id, season, garden,
+       CAST(qty AS DOUBLE) / NULLIF(CAST(SUM(qty) OVER (PARTITION BY spec_id, season) AS DOUBLE), 0) + 0.0 AS qty_share,
+       CAST(value AS DOUBLE) / NULLIF(CAST(SUM(value) OVER (PARTITION BY spec_id, season) AS DOUBLE), 0) + 0.0
+           AS value_share
+FROM ({_summary_sql()}) AS g
+"""
+
+
+def _buyer_reach_sql() -> str:
+    from saleboard.operators.segments import SPEC_ROWS_BASE_SQL
+
+    return f"""
+    WITH per_buyer AS (
+        SELECT spec_id, season, garden, buyer, SUM(coalesce(total_weight, 0)) AS bqty
+        FROM ({SPEC_ROWS_BASE_SQL}) AS r
+        WHERE garden IS NOT NULL
+        GROUP BY spec_id, season, garden, buyer
+    )
+    SELECT spec_id, season, garden, COUNT(buyer) AS buyers,
+           CAST(max(CASE WHEN buyer IS NOT NULL THEN bqty END) AS DOUBLE)
+               / NULLIF(CAST(SUM(bqty) AS DOUBLE), 0) + 0.0 AS top_buyer_share
+    FROM per_buyer
+    GROUP BY spec_id, season, garden
+    """
+
+
+GARDEN_BUYER_REACH_SQL = _buyer_reach_sql()
+
+
+def _league_sql() -> str:
+    from saleboard.plans.sql import load_sql
+
+    return load_sql("report_pack")
+
+
+LEAGUE_ORDER_SQL = f"SELECT spec_id, row_kind, garden, position FROM ({_league_sql()}) AS l"
+
+RANK_CHANGE_SQL = f"""
+SELECT spec_id, garden, cur_rank, prev_rank, prev_rank - cur_rank AS moved,
+       CASE WHEN cur_rank IS NOT NULL AND prev_rank IS NOT NULL THEN 'both'
+            WHEN cur_rank IS NOT NULL THEN 'new' ELSE 'lost' END AS status
+FROM ({_league_sql()}) AS l
+WHERE row_kind <> 'total' AND (cur_rank IS NOT NULL OR prev_rank IS NOT NULL)
+"""
+
+TOP_GARDENS_SQL = f"""
+SELECT spec_id, garden, cur_rank, cur_qty, cur_price FROM ({_league_sql()}) AS l WHERE cur_rank <= 10
+"""

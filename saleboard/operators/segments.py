@@ -176,3 +176,50 @@ def segment_filter(lots: DataFrame, specs: list[ReportSpec]) -> DataFrame:
     return base.join(keys, list(SEGMENT_COLUMNS) + ["season"], "inner").select(
         "spec_id", "lot_id", "season", "sale_no"
     )
+
+
+# Plain-SQL statement (DuckDB dialect, over the tables auction_lots and
+# report_specs) of the rows each definition qualifies, with the columns the
+# later steps need. The tests compare the Spark plans with statements built on it.
+SPEC_ROWS_BASE_SQL = """
+SELECT
+    s.spec_id, s.cur_season, s.prev_season, s.cutoff, s.from_sale,
+    l.season = s.cur_season AS is_cur,
+    l.lot_id, l.season, l.fin_year, l.sale_no,
+    CASE WHEN l.sale_no BETWEEN 1 AND 13 THEN l.sale_no + 52 ELSE l.sale_no END AS sale_seq,
+    l.centre, l.area, l.category, l.est_blf, l.garden, l.grade, l.buyer, l.buyer_group,
+    l.broker_code, l.seller_group, l.sub_category, l.tea_type, l.sub_tea_type,
+    l.total_weight, l.value, l.loaded_at
+FROM auction_lots AS l
+JOIN (
+    SELECT *,
+        CASE WHEN from_sale BETWEEN 1 AND 13 THEN from_sale + 52 ELSE from_sale END AS lo,
+        CASE WHEN to_sale BETWEEN 1 AND 13 THEN to_sale + 52 ELSE to_sale END AS hi
+    FROM report_specs
+) AS s
+  ON list_contains(s.areas, l.area)
+ AND list_contains(s.centres, l.centre)
+ AND list_contains(s.categories, l.category)
+ AND list_contains(s.est_blf, l.est_blf)
+ AND l.season IN (s.cur_season, s.prev_season)
+ AND regexp_full_match(substr(l.fin_year, 1, 4), '[0-9]{4}')
+ AND TRY_CAST(substr(l.fin_year, 1, 4) AS INTEGER) = l.season
+ AND (CASE WHEN l.sale_no BETWEEN 1 AND 13 THEN l.sale_no + 52 ELSE l.sale_no END) BETWEEN s.lo AND s.hi
+"""
+
+SPEC_ROWS_SQL = f"""
+SELECT spec_id, lot_id, season, fin_year, sale_no, sale_seq, centre, area, category, est_blf, garden,
+       total_weight, value
+FROM ({SPEC_ROWS_BASE_SQL}) AS r
+"""
+
+SEGMENT_FILTER_SQL = """
+SELECT s.spec_id, l.lot_id, l.season, l.sale_no
+FROM auction_lots AS l
+JOIN report_specs AS s
+  ON list_contains(s.areas, l.area)
+ AND list_contains(s.centres, l.centre)
+ AND list_contains(s.categories, l.category)
+ AND list_contains(s.est_blf, l.est_blf)
+ AND l.season IN (s.cur_season, s.prev_season)
+"""

@@ -218,3 +218,26 @@ def pack_names(specs: list[ReportSpec]) -> dict[int, tuple[str, int]]:
     ordered = sorted(specs, key=lambda s: s.spec_id)
     names = unique_report_names([s.report_name for s in ordered])
     return {s.spec_id: (n, i + 1) for i, (s, n) in enumerate(zip(ordered, names))}
+
+
+# Plain-SQL statement (DuckDB dialect, over report_specs) of `validate_specs`.
+SPEC_VALIDATION_SQL = """
+SELECT spec_id, report_name, problems, len(problems) = 0 AS valid
+FROM (
+    SELECT spec_id, report_name,
+        list_filter([
+            CASE WHEN cutoff IS NULL OR cutoff < 0 THEN 'cutoff' END,
+            CASE WHEN areas IS NULL OR len(areas) = 0 OR list_contains(list_transform(areas, lambda x: x IS NULL), true)
+                   OR centres IS NULL OR len(centres) = 0 OR list_contains(list_transform(centres, lambda x: x IS NULL), true)
+                   OR categories IS NULL OR len(categories) = 0
+                   OR list_contains(list_transform(categories, lambda x: x IS NULL), true)
+                   OR est_blf IS NULL OR len(est_blf) = 0 OR list_contains(list_transform(est_blf, lambda x: x IS NULL), true)
+                 THEN 'empty_list' END,
+            CASE WHEN report_name IS NULL OR trim(report_name) = '' THEN 'name' END,
+            CASE WHEN from_sale IS NULL OR to_sale IS NULL OR from_sale NOT BETWEEN 1 AND 53
+                   OR to_sale NOT BETWEEN 1 AND 53 THEN 'sale_range' END,
+            CASE WHEN cur_season IS NULL OR prev_season IS NULL OR cur_season = prev_season THEN 'same_season' END
+        ], lambda x: x IS NOT NULL) AS problems
+    FROM report_specs
+) AS p
+"""
