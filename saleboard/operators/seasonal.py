@@ -343,9 +343,10 @@ GARDEN_BUYER_REACH_SQL = _buyer_reach_sql()
 
 
 def _league_sql() -> str:
-    from saleboard.plans.sql import load_sql
+    from saleboard.operators.segments import SPEC_ROWS_BASE_SQL
+    from saleboard.plans.league_sql import league_statement
 
-    return load_sql("report_pack")
+    return league_statement(SPEC_ROWS_BASE_SQL, ["spec_id"])
 
 
 LEAGUE_ORDER_SQL = f"SELECT spec_id, row_kind, garden, position FROM ({_league_sql()}) AS l"

@@ -10,22 +10,3 @@ from importlib import resources
 
 def load_sql(name: str, package: str = "saleboard.plans") -> str:
     return resources.files(package).joinpath(f"{name}.sql").read_text()
-
-
-LEAGUE_COLUMNS = (
-    "report, position, row_kind, garden, cur_qty, cur_price, cur_rank, "
-    "prev_qty, prev_price, prev_rank, diff_qty, diff_price"
-)
-
-
-def report_pack_sql() -> str:
-    return (
-        f"SELECT report_order, {LEAGUE_COLUMNS} FROM ({load_sql('report_pack')}) AS pack"
-    )
-
-
-def single_league_sql(spec_id: int) -> str:
-    """One definition's league table, named by its own report_name."""
-    inner = load_sql("report_pack")
-    cols = LEAGUE_COLUMNS.replace("report, ", "report_name AS report, ", 1)
-    return f"SELECT {cols} FROM ({inner}) AS pack WHERE spec_id = {int(spec_id)}"
