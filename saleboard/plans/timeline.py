@@ -13,10 +13,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saleboard.functions.seasons import sale_sequence_of, sale_window_on_sale_no
 from saleboard.operators.league import TOTAL_LABEL, league_table
-from saleboard.operators.segments import fiscal_agrees, with_sale_fields
-from saleboard.operators.segments import tag_spec_rows
-from saleboard.functions.seasons import sale_window_on_sale_no
+from saleboard.operators.segments import fiscal_agrees, tag_spec_rows, with_sale_fields
 from saleboard.schema import QTY, league_schema
 from saleboard.spec import ReportSpec, require_valid
 
@@ -99,8 +98,6 @@ def all_segments_league(
         & sale_window_on_sale_no("sale_no", from_sale, to_sale)
     )
     rows = with_sale_fields(rows).filter(fiscal_agrees())
-    from saleboard.functions.seasons import sale_sequence_of
-
     rows = rows.filter(F.col("sale_seq").between(sale_sequence_of(from_sale), sale_sequence_of(to_sale)))
     tagged = rows.withColumns(
         {"cutoff": F.lit(cutoff).cast(QTY), "is_cur": F.col("season") == F.lit(cur_season)}

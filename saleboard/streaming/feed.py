@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from saleboard.functions.columns import ratio
 from saleboard.functions.seasons import fiscal_year_tag
-from saleboard.operators.league import league_from_pivot, season_pivot
+from saleboard.operators.league import season_pivot
 from saleboard.operators.quality import CALENDAR_BROADCAST_ROWS, DEFAULT_LAG_DAYS, bounded_broadcast, utc_date
 from saleboard.operators.segments import tag_spec_rows
 from saleboard.plans import reports

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from saleboard import jobs
 from saleboard.operators import market
-from saleboard.schema import LOT_COLUMNS
 from saleboard.spec import AS_BLF
 from saleboard.streaming import feed as stream
 
