@@ -1,10 +1,15 @@
 """Loading the lot feed into a stored transaction table.
 
 Usable rows (financial year agrees with the season, sale number 1-53) are
-stored with their `fyear` and `sale_seq`, partitioned by (season, sale_no), so
-a report's season and sale window prune whole folders. Every other row goes to
-a quarantine table with its reason. Repeated rows are kept: reports count
-them each time. Stored plus quarantined rows equal the feed.
+stored with their `fyear` and `sale_seq`; every other row goes to the
+quarantine with its reason. Repeated rows are kept: reports count them each
+time. Stored plus quarantined rows equal the feed.
+
+Both come from one scan of the feed and one write: rows are labelled with
+their kind and written to one folder partitioned by (kind, season, sale_no).
+The transaction table is the `kind=usable` subfolder and the quarantine the
+`kind=quarantine` one, each read as a table partitioned by (season, sale_no),
+so a report's season and sale window prune whole folders.
 
 Before writing, rows are rebalanced on the partition columns (adaptive
 execution splits a busy sale into several files and merges quiet ones), so
@@ -29,53 +34,73 @@ TRANSACTION_SCHEMA = T.StructType(
 QUARANTINE_SCHEMA = T.StructType(LOT_SCHEMA.fields + [T.StructField("reason", T.StringType())])
 
 
-def _path(store: str, table: str) -> str:
-    return f"{store.rstrip('/')}/{table}"
+USABLE, QUARANTINED = "usable", "quarantine"
+KINDS_PARTITIONS = ["kind", *PARTITIONS]
+STORED_SCHEMA = T.StructType(
+    LOT_SCHEMA.fields
+    + [
+        T.StructField("fyear", T.IntegerType()),
+        T.StructField("sale_seq", T.IntegerType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("kind", T.StringType()),
+    ]
+)
 
 
-def usable(rows: DataFrame) -> DataFrame:
-    tagged = with_sale_fields(rows)
-    ok = (F.col("fyear") != 0) & F.col("sale_no").between(1, 53)
-    return tagged.filter(ok).select(*LOT_COLUMNS, "fyear", F.col("sale_seq").cast("int").alias("sale_seq"))
+def _root(store: str) -> str:
+    return f"{store.rstrip('/')}/lots"
 
 
-def rejected(rows: DataFrame) -> DataFrame:
+def _kind_path(store: str, kind: str) -> str:
+    return f"{_root(store)}/kind={kind}"
+
+
+def labelled(rows: DataFrame) -> DataFrame:
+    """Every lot row with fyear, sale_seq, the reason it cannot be used (null
+    when it can) and its kind."""
     tagged = with_sale_fields(rows)
     reason = F.when(F.col("fyear") == 0, F.lit("fin_year")).when(
         F.col("sale_no").isNull() | ~F.col("sale_no").between(1, 53), F.lit("sale_no")
     )
-    return tagged.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(*LOT_COLUMNS, "reason")
+    out = tagged.withColumn("reason", reason)
+    kind = F.when(F.col("reason").isNull(), F.lit(USABLE)).otherwise(F.lit(QUARANTINED))
+    return out.select(
+        *LOT_COLUMNS, "fyear", F.col("sale_seq").cast("int").alias("sale_seq"), "reason", kind.alias("kind")
+    )
+
+
+def usable(rows: DataFrame) -> DataFrame:
+    return labelled(rows).filter(F.col("kind") == USABLE).select(*[f.name for f in TRANSACTION_SCHEMA.fields])
 
 
-def _write(df: DataFrame, path: str) -> None:
-    write_partitions(df.hint("rebalance", *PARTITIONS), path, PARTITIONS)
+def rejected(rows: DataFrame) -> DataFrame:
+    return labelled(rows).filter(F.col("kind") == QUARANTINED).select(*[f.name for f in QUARANTINE_SCHEMA.fields])
 
 
 def ingest(lots: DataFrame, store: str) -> None:
-    """Write the usable rows and the quarantine, replacing the partitions the
-    feed has (a rerun on the same feed leaves the same stored rows)."""
-    _write(usable(lots), _path(store, "transactions"))
-    _write(rejected(lots), _path(store, "quarantine"))
+    """Write the usable rows and the quarantine in one pass, replacing the
+    partitions the feed has (a rerun on the same feed leaves the same rows)."""
+    write_partitions(labelled(lots).hint("rebalance", *KINDS_PARTITIONS), _root(store), KINDS_PARTITIONS)
 
 
 def read_transactions(spark: SparkSession, store: str) -> DataFrame:
-    return read_stored(spark, _path(store, "transactions"), TRANSACTION_SCHEMA)
+    return read_stored(spark, _kind_path(store, USABLE), TRANSACTION_SCHEMA)
 
 
 def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
-    return read_stored(spark, _path(store, "quarantine"), QUARANTINE_SCHEMA)
+    return read_stored(spark, _kind_path(store, QUARANTINED), QUARANTINE_SCHEMA)
 
 
 def refresh_sale(lots: DataFrame, store: str, season: int, sale_no: int) -> DataFrame:
     """Replace one weekly sale in the stored table (and its quarantined rows)
     with the feed's current rows for it; other sales are untouched. The feed
-    is read with the sale's predicates pushed into the scan."""
+    is read with the sale's predicates pushed into the scan. A static
+    partition overwrite also empties the sale when the feed no longer has any
+    row for it."""
     spark = lots.sparkSession
-    one_sale = lots.filter((F.col("season") == season) & (F.col("sale_no") == sale_no))
-    partition = {"season": season, "sale_no": sale_no}
-    # A static partition overwrite also empties the sale when the feed no
-    # longer has any row for it.
-    replace_partition(usable(one_sale), _path(store, "transactions"), TRANSACTION_SCHEMA, partition)
-    replace_partition(rejected(one_sale), _path(store, "quarantine"), QUARANTINE_SCHEMA, partition)
+    one_sale = labelled(lots.filter((F.col("season") == season) & (F.col("sale_no") == sale_no)))
+    for kind in (USABLE, QUARANTINED):
+        rows = one_sale.filter(F.col("kind") == kind)
+        replace_partition(rows, _root(store), STORED_SCHEMA, {"kind": kind, "season": season, "sale_no": sale_no})
     stored = read_transactions(spark, store)
     return stored.filter((F.col("season") == season) & (F.col("sale_no") == sale_no))
