@@ -146,25 +146,28 @@ def comparison_table(pivot: DataFrame, keys: list[str], entity: str = "garden")
 
 def finish(table: DataFrame, keys: list[str], entity: str = "garden") -> DataFrame:
     """Round, subtract, drop inactive rows and number the rows of each report."""
-    rounded = table.withColumns(
-        {c: round2(c) for side in SEASON_SIDES for c in (f"{side}_qty", f"{side}_price")}
+    r = {c: round2(c) for side in SEASON_SIDES for c in (f"{side}_qty", f"{side}_price")}
+    row_kind = (
+        F.when(F.col("is_total"), F.lit("total"))
+        .when(F.col("cur_rank").isNotNull(), F.lit("ranked"))
+        .otherwise(F.lit("unranked"))
     )
-    rounded = rounded.withColumns(
-        {
-            "diff_qty": round2(F.col("cur_qty") - F.col("prev_qty")),
-            "diff_price": round2(F.col("cur_price") - F.col("prev_price")),
-            "row_kind": F.when(F.col("is_total"), F.lit("total"))
-            .when(F.col("cur_rank").isNotNull(), F.lit("ranked"))
-            .otherwise(F.lit("unranked")),
-        }
+    rounded = table.select(
+        *keys,
+        entity,
+        *[r[c].alias(c) for c in r],
+        "cur_rank",
+        "prev_rank",
+        round2(r["cur_qty"] - r["prev_qty"]).alias("diff_qty"),
+        round2(r["cur_price"] - r["prev_price"]).alias("diff_price"),
+        row_kind.alias("row_kind"),
     )
     inactive = (F.coalesce(F.col("cur_qty"), F.lit(0.0)) == 0) & (F.coalesce(F.col("prev_qty"), F.lit(0.0)) == 0)
-    kept = rounded.filter(~inactive)
     section = F.when(F.col("row_kind") == "ranked", 0).when(F.col("row_kind") == "unranked", 1).otherwise(2)
     order = Window.partitionBy(*keys).orderBy(
         section, F.col("cur_rank").asc(), F.col("cur_price").desc_nulls_last(), F.col(entity).asc()
     )
-    return kept.select(
+    return rounded.filter(~inactive).select(
         *keys,
         F.row_number().over(order).cast("long").alias("position"),
         "row_kind",

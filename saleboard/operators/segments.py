@@ -114,7 +114,7 @@ def _spec_test(spec: ReportSpec, any_season: bool = False) -> Column:
     tests = [F.col(c).isin(list(getattr(spec, _SPEC_LISTS[c]))) for c in SEGMENT_COLUMNS]
     if not any_season:
         tests.append(F.col("season").isin(list(spec.seasons)))
-    tests.append(F.col("sale_seq").between(spec.seq_lo, spec.seq_hi))
+    tests.append(sale_sequence("sale_no").between(spec.seq_lo, spec.seq_hi))
     return reduce(lambda a, b: a & b, tests)
 
 
@@ -130,18 +130,19 @@ def tag_spec_rows(lots: DataFrame, specs: list[ReportSpec], any_season: bool = F
     if not specs:
         raise ValueError("no report definitions given")
     spark = lots.sparkSession
-    base = with_sale_fields(lots.filter(scan_predicate(specs, any_season)))
-    base = base.filter(fiscal_agrees())
+    kept = scan_predicate(specs, any_season) & fiscal_agrees()
+    fields = {"fyear": fiscal_year_tag("fin_year", "season"), "sale_seq": sale_sequence("sale_no")}
     if len(specs) == 1:
         spec = specs[0]
-        tagged = base.filter(_spec_test(spec, any_season)).withColumns(_spec_literals(spec))
-    else:
-        keys = _maybe_broadcast(key_table(spark, specs, any_season), specs, any_season)
-        join_cols = list(SEGMENT_COLUMNS) + ([] if any_season else ["season"])
-        tagged = base.join(keys, join_cols, "inner").filter(F.col("sale_seq").between(F.col("seq_lo"), F.col("seq_hi")))
-        tagged = tagged.drop("seq_lo", "seq_hi")
+        literals = _spec_literals(spec)
+        is_cur = F.lit(None).cast("boolean") if any_season else (F.col("season") == literals["cur_season"])
+        return lots.filter(kept & _spec_test(spec, any_season)).withColumns({**fields, **literals, "is_cur": is_cur})
+    base = lots.filter(kept).withColumns(fields)
+    keys = _maybe_broadcast(key_table(spark, specs, any_season), specs, any_season)
+    join_cols = list(SEGMENT_COLUMNS) + ([] if any_season else ["season"])
+    tagged = base.join(keys, join_cols, "inner").filter(F.col("sale_seq").between(F.col("seq_lo"), F.col("seq_hi")))
     is_cur = F.lit(None).cast("boolean") if any_season else (F.col("season") == F.col("cur_season"))
-    return tagged.withColumn("is_cur", is_cur)
+    return tagged.drop("seq_lo", "seq_hi").withColumn("is_cur", is_cur)
 
 
 def spec_rows(lots: DataFrame, specs: list[ReportSpec]) -> DataFrame:
