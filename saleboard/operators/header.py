@@ -5,9 +5,13 @@ present, the seasons and financial years found, the sale range and the cut-off
 label. It reads every qualifying row, null gardens included. The status says
 whether a report could be produced with both seasons, one, or none.
 
-Both are combined from the per-entity pieces gathered by
-`league.season_pivot(..., keep_null_entity=True, header=True)`, so a report,
-its header and its status come from a single pass over the lot rows.
+`pivot_with_header` computes the per-garden season sums of the league table
+and the header facts in one aggregation over one scan, with two grouping sets:
+(report, garden) for the league and (report, season, fin_year) for the header.
+Every aggregate has a fixed-width buffer (sums, counts, flags), so the
+aggregation stays hash-based with partial aggregation in every task; which of
+the accepted segment values occur is kept as one flag per value, the values
+being known from the report definitions.
 """
 
 from __future__ import annotations
@@ -16,40 +20,81 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleboard.functions.seasons import shown_sale
+from saleboard.operators.league import season_sums
+
+# Header fields listing the segment values present, with their separators.
+HEADER_LISTS = (("areas", "area", ","), ("est_blf", "est_blf", ","), ("centres", "centre", ", "), ("categories", "category", ","))
+
+
+def _byte_order(values) -> list[str]:
+    return sorted(set(values), key=lambda v: v.encode("utf-8"))
+
+
+def _flag(column: str, i: int) -> str:
+    return f"h_{column}_{i}"
+
+
+def pivot_with_header(
+    tagged: DataFrame, keys: list[str], values: dict[str, list[str]], entity: str = "garden"
+) -> DataFrame:
+    """Season sums per (keys, entity) (rows with `is_header` false) and header
+    facts per (keys, season, fin_year) (rows with `is_header` true), from one
+    aggregation. `values` lists, per segment column, every value a qualifying
+    row can hold (the union of the definitions' lists)."""
+    flags = [
+        F.max(F.when(F.col(col) == v, F.lit(1))).alias(_flag(col, i))
+        for _, col, _ in HEADER_LISTS
+        for i, v in enumerate(_byte_order(values[col]))
+    ]
+    sets = [[*keys, "cutoff", entity], [*keys, "season", "fin_year"]]
+    out = tagged.groupingSets(sets, *keys, "cutoff", entity, "season", "fin_year").agg(
+        *season_sums(),
+        *flags,
+        F.max("sale_seq").alias("h_max_seq"),
+        F.count(entity).alias("h_named"),
+        (F.grouping("season") == 0).alias("is_header"),
+    )
+    return out
 
 
-def _joined_set(partial: str, sep: str) -> Column:
-    merged = F.array_distinct(F.flatten(F.collect_list(partial)))
-    return F.array_join(F.array_sort(merged), sep)
-
-
-def header_from_pivot(pivot: DataFrame, keys: list[str]) -> DataFrame:
+def header_from_pivot(pivot: DataFrame, keys: list[str], values: dict[str, list[str]]) -> DataFrame:
     """Per report key: areas, est_blf, centres, categories (distinct values in
     byte order; centres joined by ', ', the rest by ','), the largest and
     smallest season and fin_year present, and the last sale present over both
     seasons as a printed sale number."""
-    return pivot.groupBy(*keys).agg(
-        _joined_set("h_areas", ",").alias("areas"),
-        _joined_set("h_est_blf", ",").alias("est_blf"),
-        _joined_set("h_centres", ", ").alias("centres"),
-        _joined_set("h_categories", ",").alias("categories"),
-        F.max("h_max_season").alias("cur_season"),
-        F.max("h_max_fin_year").alias("cur_fin_year"),
-        F.min("h_min_season").alias("prev_season"),
-        F.min("h_min_fin_year").alias("prev_fin_year"),
+    facts = pivot.filter(F.col("is_header"))
+    lists = {}
+    for field, col, _ in HEADER_LISTS:
+        for i, _v in enumerate(_byte_order(values[col])):
+            lists[_flag(col, i)] = F.max(_flag(col, i)).alias(_flag(col, i))
+    per_key = facts.groupBy(*keys).agg(
+        *lists.values(),
+        F.max("season").alias("cur_season"),
+        F.max("fin_year").alias("cur_fin_year"),
+        F.min("season").alias("prev_season"),
+        F.min("fin_year").alias("prev_fin_year"),
         shown_sale(F.max("h_max_seq")).cast("int").alias("to_sale"),
     )
+    texts = {}
+    for field, col, sep in HEADER_LISTS:
+        present = [F.when(F.col(_flag(col, i)) == 1, F.lit(v)) for i, v in enumerate(_byte_order(values[col]))]
+        texts[field] = F.array_join(F.array(*present), sep) if present else F.lit("")
+    return per_key.select(
+        *keys,
+        *[texts[field].alias(field) for field, _, _ in HEADER_LISTS],
+        "cur_season",
+        "cur_fin_year",
+        "prev_season",
+        "prev_fin_year",
+        "to_sale",
+    )
 
 
-def seasons_present(pivot: DataFrame, keys: list[str], entity: str = "garden") -> DataFrame:
-    """Per report key: how many of the two compared seasons have a row with a
-    non-null entity."""
-    named = pivot.filter(F.col(entity).isNotNull())
-    has_cur = F.max(F.col("cur_lots") > 0)
-    has_prev = F.max(F.col("prev_lots") > 0)
-    return named.groupBy(*keys).agg(
-        (has_cur.cast("int") + has_prev.cast("int")).alias("seasons_present")
-    )
+def seasons_present(pivot: DataFrame, keys: list[str]) -> DataFrame:
+    """Per report key: how many distinct seasons have a row with a non-null
+    entity (the compared seasons are the only ones a qualifying row can have)."""
+    facts = pivot.filter(F.col("is_header") & (F.col("h_named") > 0))
+    return facts.groupBy(*keys).agg(F.count_distinct("season").cast("int").alias("seasons_present"))
 
 
 def status_of(seasons: Column) -> Column:

@@ -32,38 +32,9 @@ def _side_test(side: str) -> Column:
     return F.col("is_cur") if side == "cur" else ~F.col("is_cur")
 
 
-# Per-entity pieces of a report header, combined per report by `header_from_pivot`.
-def _header_partials() -> list[Column]:
-    return [
-        F.collect_set("area").alias("h_areas"),
-        F.collect_set("est_blf").alias("h_est_blf"),
-        F.collect_set("centre").alias("h_centres"),
-        F.collect_set("category").alias("h_categories"),
-        F.max("season").alias("h_max_season"),
-        F.min("season").alias("h_min_season"),
-        F.max("fin_year").alias("h_max_fin_year"),
-        F.min("fin_year").alias("h_min_fin_year"),
-        F.max("sale_seq").alias("h_max_seq"),
-    ]
-
-
-def season_pivot(
-    tagged: DataFrame,
-    keys: list[str],
-    entity: str = "garden",
-    keep_null_entity: bool = False,
-    header: bool = False,
-) -> DataFrame:
-    """Per (keys, entity): quantity, value and lot count of each season.
-
-    `tagged` has the key columns, `cutoff`, `is_cur`, the entity,
-    `total_weight` and `value`. Nulls in the measures count as 0; a season
-    with no rows for the entity leaves its three columns null. Rows with a
-    null entity are dropped unless `keep_null_entity`. With `header`, the
-    per-entity pieces of the report header are gathered in the same pass
-    (the sets are bounded by the definition's lists).
-    """
-    rows = tagged if keep_null_entity else tagged.filter(F.col(entity).isNotNull())
+def season_sums() -> list[Column]:
+    """Quantity, value and lot count of each season; a season with no rows
+    gives nulls. Nulls in the measures count as 0."""
     weight = F.coalesce(F.col("total_weight"), F.lit(0).cast(QTY))
     value = F.coalesce(F.col("value"), F.lit(0).cast(VALUE))
     aggs = []
@@ -74,9 +45,18 @@ def season_pivot(
             F.sum(F.when(test, value)).alias(f"{side}_value"),
             F.count(F.when(test, F.lit(1))).alias(f"{side}_lots"),
         ]
-    if header:
-        aggs += _header_partials()
-    return rows.groupBy(*keys, "cutoff", entity).agg(*aggs)
+    return aggs
+
+
+def season_pivot(tagged: DataFrame, keys: list[str], entity: str = "garden") -> DataFrame:
+    """Per (keys, entity) with a non-null entity: quantity, value and lot
+    count of each season.
+
+    `tagged` has the key columns, `cutoff`, `is_cur`, the entity,
+    `total_weight` and `value`.
+    """
+    rows = tagged.filter(F.col(entity).isNotNull())
+    return rows.groupBy(*keys, "cutoff", entity).agg(*season_sums())
 
 
 def with_prices(pivot: DataFrame) -> DataFrame:

@@ -27,8 +27,7 @@ from pyspark.sql import functions as F
 
 from saleboard.operators import header as hdr
 from saleboard.operators.display import display_rows
-from saleboard.operators.league import league_from_pivot, season_pivot
-from saleboard.operators.segments import tag_spec_rows
+from saleboard.operators.league import league_from_pivot
 from saleboard.plans import reports
 from saleboard.schema import HEADER_LINE_SCHEMA, PACK_SCHEMA, STATUS_SCHEMA, league_schema
 from saleboard.sinks.store import (
@@ -71,10 +70,8 @@ def store_report(lots: DataFrame, spec: ReportSpec, store: str) -> DataFrame:
     (replacing an earlier run of the same report) and return the stored rows."""
     require_valid([spec])
     spark = lots.sparkSession
-    pivot = _frozen(
-        season_pivot(tag_spec_rows(lots, [spec]), reports.KEYS, "garden", keep_null_entity=True, header=True)
-    )
-    league = league_from_pivot(pivot, reports.KEYS).select(
+    pivot = _frozen(reports.pack_pivot(lots, [spec]))
+    league = league_from_pivot(pivot.filter(~F.col("is_header")), reports.KEYS).select(
         F.lit(spec.report_name).alias("report"),
         *[f.name for f in league_schema().fields if f.name != "report"],
     )
@@ -156,7 +153,7 @@ def run_pack(
     pivot = _frozen(reports.pack_pivot(lots, wanted, header=True))
     pack = reports.pack_from_pivot(pivot, specs)
     write_partitions(pack, _path(store, "pack"), ["report"])
-    lines = hdr.header_lines(reports.header_from_specs_pivot(pivot, specs))
+    lines = hdr.header_lines(reports.header_from_specs_pivot(pivot, specs, wanted))
     write_partitions(lines, _path(store, "headers"), ["report"])
     # Reports that now have no rows must not keep rows from an earlier run.
     present = {r["report"] for r in pack.select("report").distinct().collect()}

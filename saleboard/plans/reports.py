@@ -2,8 +2,9 @@
 
 A pack is every report definition produced together: the lot table is read
 once with the union of the definitions' predicates pushed into the scan, each
-row is tagged with every definition it qualifies for, and one aggregation keyed
-by (spec_id, garden) feeds all league tables, headers and statuses.
+row is tagged with every definition it qualifies for, and one aggregation
+(grouping sets over (spec_id, garden) and (spec_id, season, fin_year)) feeds
+all league tables, headers and statuses.
 """
 
 from __future__ import annotations
@@ -35,23 +36,45 @@ def spec_info(spark: SparkSession, specs: list[ReportSpec]) -> DataFrame:
     return F.broadcast(info)
 
 
+def segment_values(specs: list[ReportSpec]) -> dict[str, list[str]]:
+    """Every value a qualifying row can hold in each segment column."""
+    return {
+        "area": [v for s in specs for v in s.areas],
+        "centre": [v for s in specs for v in s.centres],
+        "category": [v for s in specs for v in s.categories],
+        "est_blf": [v for s in specs for v in s.est_blf],
+    }
+
+
 def pack_pivot(lots: DataFrame, specs: list[ReportSpec], entity: str = "garden", header: bool = True) -> DataFrame:
-    """The per-(spec, entity) aggregate behind the pack, null entities kept so
-    headers and statuses can be read from it too."""
+    """The aggregate behind the pack: season sums per (spec, entity) and, with
+    `header`, the header facts per (spec, season, fin_year), from one pass."""
     require_valid(specs)
-    return season_pivot(tag_spec_rows(lots, specs), KEYS, entity, keep_null_entity=True, header=header)
+    tagged = tag_spec_rows(lots, specs)
+    if header:
+        return hdr.pivot_with_header(tagged, KEYS, segment_values(specs), entity)
+    return season_pivot(tagged, KEYS, entity)
+
+
+def _league_rows(pivot: DataFrame) -> DataFrame:
+    return pivot.filter(~F.col("is_header")) if "is_header" in pivot.columns else pivot
 
 
 def pack_from_pivot(pivot: DataFrame, specs: list[ReportSpec], entity: str = "garden") -> DataFrame:
-    league = league_from_pivot(pivot, KEYS, entity)
+    league = league_from_pivot(_league_rows(pivot), KEYS, entity)
     info = spec_info(pivot.sparkSession, specs).select("spec_id", "report", "report_order")
     out = league.join(info, "spec_id").drop("spec_id")
     return out.select(*[f.name for f in league_schema(entity, with_order=True).fields])
 
 
-def header_from_specs_pivot(pivot: DataFrame, specs: list[ReportSpec]) -> DataFrame:
+def header_from_specs_pivot(
+    pivot: DataFrame, specs: list[ReportSpec], pivot_specs: list[ReportSpec] | None = None
+) -> DataFrame:
+    """Headers of the definitions in `pivot` (built from `pivot_specs`, by
+    default `specs`), named and placed as in the pack of `specs`."""
     info = spec_info(pivot.sparkSession, specs)
-    h = hdr.header_from_pivot(pivot, KEYS).join(info, "spec_id")
+    values = segment_values(pivot_specs if pivot_specs is not None else specs)
+    h = hdr.header_from_pivot(pivot, KEYS, values).join(info, "spec_id")
     return h.select(*[f.name for f in HEADER_SCHEMA.fields])
 
 
@@ -69,7 +92,7 @@ def report_pack(lots: DataFrame, specs: list[ReportSpec]) -> DataFrame:
 
 
 def report_status(lots: DataFrame, specs: list[ReportSpec]) -> DataFrame:
-    return status_from_pivot(pack_pivot(lots, specs, header=False), specs)
+    return status_from_pivot(pack_pivot(lots, specs), specs)
 
 
 def report_header(lots: DataFrame, specs: list[ReportSpec]) -> DataFrame:
