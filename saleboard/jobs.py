@@ -11,6 +11,7 @@ store results place them under the session's shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from saleboard import spec as sp
 from saleboard.operators import display as disp
@@ -41,7 +42,10 @@ def calendar_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _spec(spark: SparkSession, folder: str, spec_id: int) -> sp.ReportSpec:
-    return reports.find_spec(specs_of(spark, folder), spec_id)
+    """The definition `spec_id`, checked before any lot row is read."""
+    spec = reports.find_spec(specs_of(spark, folder), spec_id)
+    sp.require_valid([spec])
+    return spec
 
 
 # ------------------------------------------------------------ reading and tagging
@@ -173,15 +177,25 @@ def garden_buyer_reach(spark: SparkSession, folder: str) -> DataFrame:
     return seasonal.buyer_reach(_tagged_all(spark, folder))
 
 
+def price_band_distribution(spark: SparkSession, folder: str, width: int = 50) -> DataFrame:
+    return seasonal.price_bands(_tagged_all(spark, folder), width)
+
+
+def garden_sale_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    return seasonal.sale_consistency(_tagged_all(spark, folder))
+
+
 # ------------------------------------------------------------ league tables
 
 
 def league_table(spark: SparkSession, folder: str, spec_id: int = DEFAULT_SPEC_ID) -> DataFrame:
-    return reports.league_table(lots_of(spark, folder), _spec(spark, folder, spec_id))
+    spec = _spec(spark, folder, spec_id)
+    return reports.league_table(lots_of(spark, folder), spec)
 
 
 def _entity_league(spark: SparkSession, folder: str, entity: str, spec_id: int) -> DataFrame:
-    return reports.league_table(lots_of(spark, folder), _spec(spark, folder, spec_id), entity=entity)
+    spec = _spec(spark, folder, spec_id)
+    return reports.league_table(lots_of(spark, folder), spec, entity=entity)
 
 
 def buyer_league_table(spark: SparkSession, folder: str, spec_id: int = DEFAULT_SPEC_ID) -> DataFrame:
@@ -196,6 +210,10 @@ def grade_league_table(spark: SparkSession, folder: str, spec_id: int = DEFAULT_
     return _entity_league(spark, folder, "grade", spec_id)
 
 
+def buyer_group_league_table(spark: SparkSession, folder: str, spec_id: int = DEFAULT_SPEC_ID) -> DataFrame:
+    return _entity_league(spark, folder, "buyer_group", spec_id)
+
+
 def seller_group_league_table(spark: SparkSession, folder: str, spec_id: int = DEFAULT_SPEC_ID) -> DataFrame:
     return _entity_league(spark, folder, "seller_group", spec_id)
 
@@ -231,7 +249,15 @@ def report_as_orth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_pack(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_pack(lots_of(spark, folder), specs_of(spark, folder))
+    """Produce every definition's report in one pass over the lots, store the
+    pack (with header lines and statuses) partitioned by report, replacing
+    only these reports, and return them as stored."""
+    specs = specs_of(spark, folder)
+    sp.require_valid(specs)
+    store = store_for(spark, folder)
+    publish.run_pack(lots_of(spark, folder), specs, store)
+    names = [name for name, _ in sp.pack_names(specs).values()]
+    return publish.read_pack(spark, store).filter(F.col("report").isin(names))
 
 
 def report_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,7 +294,7 @@ def display_format(spark: SparkSession, folder: str, spec_id: int = DEFAULT_SPEC
 
 
 def whole_number_display(spark: SparkSession, folder: str) -> DataFrame:
-    return disp.whole_number_rows(report_pack(spark, folder))
+    return disp.whole_number_rows(reports.report_pack(lots_of(spark, folder), specs_of(spark, folder)))
 
 
 def parse_numbers(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,13 +315,11 @@ def all_segments_league(spark: SparkSession, folder: str) -> DataFrame:
 
 def multi_season_history(spark: SparkSession, folder: str, spec_id: int = DEFAULT_SPEC_ID) -> DataFrame:
     spec = _spec(spark, folder, spec_id)
-    sp.require_valid([spec])
     return seasonal.history(tag_spec_rows(lots_of(spark, folder), [spec], any_season=True))
 
 
 def sale_by_sale_ranking(spark: SparkSession, folder: str, spec_id: int = DEFAULT_SPEC_ID) -> DataFrame:
     spec = _spec(spark, folder, spec_id)
-    sp.require_valid([spec])
     tagged = tag_spec_rows(lots_of(spark, folder), [spec])
     return seasonal.cumulative_ranking(tagged, spec.seq_lo, spec.seq_hi)
 
@@ -310,7 +334,8 @@ DEFAULT_T2 = "2026-01-01 00:00:00"
 def as_of_league_table(
     spark: SparkSession, folder: str, spec_id: int = DEFAULT_SPEC_ID, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:
-    return timeline.as_of_league_table(lots_of(spark, folder), _spec(spark, folder, spec_id), as_of)
+    spec = _spec(spark, folder, spec_id)
+    return timeline.as_of_league_table(lots_of(spark, folder), spec, as_of)
 
 
 def restatement_diff(
@@ -320,7 +345,8 @@ def restatement_diff(
     t1: str = DEFAULT_T1,
     t2: str = DEFAULT_T2,
 ) -> DataFrame:
-    return timeline.restatement_diff(lots_of(spark, folder), _spec(spark, folder, spec_id), t1, t2)
+    spec = _spec(spark, folder, spec_id)
+    return timeline.restatement_diff(lots_of(spark, folder), spec, t1, t2)
 
 
 # ------------------------------------------------------------ feed quality and market

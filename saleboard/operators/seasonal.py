@@ -216,6 +216,48 @@ def cumulative_ranking(tagged: DataFrame, seq_lo: int, seq_hi: int, entity: str
     )
 
 
+def price_bands(tagged: DataFrame, width: int = 50) -> DataFrame:
+    """Where each report's volume clears: per (spec_id, season, price band of
+    `width` rupees per kg), the lots and quantity sold in the band and the
+    band's share of the season's priced quantity. Only lots with a positive
+    weight and a value have a unit price."""
+    priced = tagged.filter((F.col("total_weight") > 0) & F.col("value").isNotNull())
+    unit = F.col("value").cast("double") / F.col("total_weight").cast("double")
+    band = (F.floor(unit / width) * width).cast("long")
+    per_band = priced.groupBy("spec_id", "season", band.alias("band_from")).agg(
+        F.count(F.lit(1)).alias("lots"), F.sum("total_weight").alias("qty")
+    )
+    w = Window.partitionBy("spec_id", "season")
+    return per_band.select(
+        "spec_id",
+        "season",
+        "band_from",
+        (F.col("band_from") + width).alias("band_to"),
+        "lots",
+        "qty",
+        ratio(F.col("qty"), F.sum("qty").over(w)).alias("qty_share"),
+    )
+
+
+def sale_consistency(tagged: DataFrame, entity: str = "garden") -> DataFrame:
+    """How steadily each entity sold through a report's window: per (spec_id,
+    season, entity), the number of sales it sold at and the lowest, highest
+    and spread (population standard deviation) of its sale-by-sale weighted
+    prices. Lot rows are summed per sale first, then per entity."""
+    rows = tagged.filter(F.col(entity).isNotNull())
+    per_sale = rows.groupBy("spec_id", "season", entity, "sale_seq").agg(
+        F.sum(F.coalesce("total_weight", F.lit(0).cast(QTY))).alias("qty"),
+        F.sum(F.coalesce("value", F.lit(0).cast(VALUE))).alias("value"),
+    )
+    per_sale = per_sale.withColumn("price", ratio("value", "qty"))
+    return per_sale.groupBy("spec_id", "season", entity).agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.stddev_pop("price").alias("price_spread"),
+    )
+
+
 # Plain-SQL statements (DuckDB dialect) of the steps above over all report
 # definitions, built on the qualifying rows; the tests compare the Spark
 # plans with them.
@@ -233,6 +275,14 @@ def _summary_sql() -> str:
     """
 
 
+def _spec_rows_ref() -> str:
+    from saleboard.operators.segments import SPEC_ROWS_BASE_SQL
+
+    return SPEC_ROWS_BASE_SQL
+
+
+SPEC_ROWS_BASE_SQL_REF = _spec_rows_ref()
+
 GARDEN_SUMMARY_SQL = f"SELECT spec_id, season, garden, qty, value, lots FROM ({_summary_sql()}) AS g"
 
 _PRICED_SQL = f"""
@@ -362,3 +412,34 @@ WHERE row_kind <> 'total' AND (cur_rank IS NOT NULL OR prev_rank IS NOT NULL)
 TOP_GARDENS_SQL = f"""
 SELECT spec_id, garden, cur_rank, cur_qty, cur_price FROM ({_league_sql()}) AS l WHERE cur_rank <= 10
 """
+
+
+PRICE_BANDS_SQL = f"""
+WITH b AS (
+    SELECT spec_id, season,
+           CAST(floor(CAST(value AS DOUBLE) / CAST(total_weight AS DOUBLE) / 50) * 50 AS BIGINT) AS band_from,
+           COUNT(*) AS lots, SUM(total_weight) AS qty
+    FROM ({SPEC_ROWS_BASE_SQL_REF}) AS r
+    WHERE total_weight > 0 AND value IS NOT NULL
+    GROUP BY ALL
+)
+SELECT spec_id, season, band_from, band_from + 50 AS band_to, lots, qty,
+       CAST(qty AS DOUBLE) / NULLIF(CAST(SUM(qty) OVER (PARTITION BY spec_id, season) AS DOUBLE), 0) + 0.0
+           AS qty_share
+FROM b
+"""
+
+SALE_CONSISTENCY_SQL = f"""
+WITH s AS (
+    SELECT spec_id, season, garden, sale_seq,
+           CAST(SUM(coalesce(value, 0)) AS DOUBLE) / NULLIF(CAST(SUM(coalesce(total_weight, 0)) AS DOUBLE), 0) + 0.0
+               AS price
+    FROM ({SPEC_ROWS_BASE_SQL_REF}) AS r
+    WHERE garden IS NOT NULL
+    GROUP BY ALL
+)
+SELECT spec_id, season, garden, COUNT(*) AS sales, min(price) AS min_price, max(price) AS max_price,
+       stddev_pop(price) AS price_spread
+FROM s
+GROUP BY spec_id, season, garden
+"""

@@ -130,6 +130,7 @@ BUYER_LEAGUE_TABLE_SQL = single_report_sql(2, "buyer")
 BROKER_LEAGUE_TABLE_SQL = single_report_sql(2, "broker_code")
 GRADE_LEAGUE_TABLE_SQL = single_report_sql(2, "grade")
 SELLER_GROUP_LEAGUE_TABLE_SQL = single_report_sql(2, "seller_group")
+BUYER_GROUP_LEAGUE_TABLE_SQL = single_report_sql(2, "buyer_group")
 # Definition 2 as it stood at the load moment 2025-09-01 00:00 UTC.
 AS_OF_LEAGUE_TABLE_SQL = single_report_sql(2, where="loaded_at <= TIMESTAMPTZ '2025-09-01 00:00:00+00'")
 
