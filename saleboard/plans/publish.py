@@ -77,11 +77,21 @@ def store_report(lots: DataFrame, spec: ReportSpec, store: str) -> DataFrame:
     )
     lines = hdr.header_lines(reports.header_from_specs_pivot(pivot, [spec]).withColumn("report", F.lit(spec.report_name)))
     partition = {"report": spec.report_name}
-    replace_partition(league, _path(store, "reports"), league_schema(), partition)
-    replace_partition(lines, _path(store, "report_headers"), HEADER_LINE_SCHEMA, partition)
+    _replace(league, _path(store, "reports"), league_schema(), partition)
+    _replace(lines, _path(store, "report_headers"), HEADER_LINE_SCHEMA, partition)
     return read_report(spark, store, spec.report_name)
 
 
+def _replace(rows: DataFrame, path: str, schema, partition: dict) -> None:
+    """Replace one report's partition. Rows computed from a frozen, small
+    intermediate are checked for emptiness first: a non-empty partition is
+    swapped in by a dynamic overwrite, an emptied one by a static overwrite."""
+    if rows.limit(1).count() > 0:
+        write_partitions(rows, path, list(partition))
+    else:
+        replace_partition(rows, path, schema, partition)
+
+
 def read_report(spark: SparkSession, store: str, name: str) -> DataFrame:
     return read_stored(spark, _path(store, "reports"), league_schema()).filter(F.col("report") == name)
 
