@@ -117,3 +117,26 @@ def test_streaming_sale_totals_and_alerts_match_batch(spark, odd_lots, data_dir,
     late = jobs.late_arrivals(spark, folder).agg(F.sum("late_rows")).first()[0]
     assert alerts.count() == late
     assert alerts.filter(F.col("delay_days") <= 7).count() == 0
+
+
+def test_alerts_once_across_restart(spark, odd_lots, data_dir, scratch):
+    incoming = os.path.join(scratch, "incoming")
+    os.makedirs(incoming)
+    staged = _split_feed(spark, odd_lots, os.path.join(scratch, "staged"), 3)
+    calendar = jobs.calendar_of(spark, f"{data_dir}/odd")
+    out, ckpt = os.path.join(scratch, "alerts"), os.path.join(scratch, "ckpt")
+    for i, path in enumerate(staged):
+        name = [f for f in os.listdir(path) if f.endswith(".parquet")][0]
+        os.link(os.path.join(path, name), os.path.join(incoming, f"part-{i:03d}.parquet"))
+        # One run per arriving file: each restart continues from the checkpoint.
+        stream.late_row_alerts_stream(stream.read_feed(spark, incoming), calendar, out, ckpt)
+    alerts = stream.read_alerts(spark, out)
+    late = jobs.late_arrivals(spark, f"{data_dir}/odd").agg(F.sum("late_rows")).first()[0]
+    assert alerts.count() == late
+    batch = (
+        odd_lots.join(calendar, ["centre", "season", "sale_no"])
+        .withColumn("delay_days", F.datediff(F.to_date("loaded_at"), "sale_date"))
+        .filter(F.col("delay_days") > 7)
+        .select(*stream.ALERT_COLUMNS)
+    )
+    assert sorted(alerts.collect(), key=repr) == sorted(batch.collect(), key=repr)
