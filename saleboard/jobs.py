@@ -185,6 +185,14 @@ def garden_sale_consistency(spark: SparkSession, folder: str) -> DataFrame:
     return seasonal.sale_consistency(_tagged_all(spark, folder))
 
 
+def buyer_concentration(spark: SparkSession, folder: str, top: int = 5) -> DataFrame:
+    return seasonal.buyer_concentration(_tagged_all(spark, folder), top)
+
+
+def grade_mix_shift(spark: SparkSession, folder: str) -> DataFrame:
+    return seasonal.grade_mix(_tagged_all(spark, folder))
+
+
 # ------------------------------------------------------------ league tables
 
 

@@ -258,6 +258,46 @@ def sale_consistency(tagged: DataFrame, entity: str = "garden") -> DataFrame:
     )
 
 
+def buyer_concentration(tagged: DataFrame, top: int = 5) -> DataFrame:
+    """How concentrated each report's buying is: per (spec_id, season), the
+    number of buyers, the share of quantity taken by the `top` largest buyers
+    (ties broken by buyer name) and the Herfindahl index of buyer shares.
+    Rows without a buyer are left out; shares are null when the quantity is 0.
+    Lot rows are summed per buyer first (map-side), so only one row per buyer
+    reaches the window that orders them."""
+    rows = tagged.filter(F.col("buyer").isNotNull())
+    per_buyer = rows.groupBy("spec_id", "season", "buyer").agg(
+        F.sum(F.coalesce("total_weight", F.lit(0).cast(QTY))).alias("qty")
+    )
+    order = Window.partitionBy("spec_id", "season").orderBy(F.col("qty").desc(), F.col("buyer").asc())
+    whole = Window.partitionBy("spec_id", "season")
+    ranked = per_buyer.select(
+        "spec_id",
+        "season",
+        "qty",
+        F.row_number().over(order).alias("place"),
+        F.sum("qty").over(whole).alias("total"),
+    )
+    share = ratio("qty", "total")
+    return ranked.groupBy("spec_id", "season").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.sum(F.when(F.col("place") <= top, share)).alias("top_share"),
+        F.sum(share * share).alias("hhi"),
+    )
+
+
+def grade_mix(tagged: DataFrame, entity: str = "grade") -> DataFrame:
+    """Each grade's share of a report's quantity in the current and previous
+    season and the change. A grade absent from a season that has quantity
+    has share 0; a season without quantity gives null shares."""
+    pivot = lg.season_pivot(tagged, KEYS, entity)
+    w = Window.partitionBy(*KEYS)
+    cur = ratio(F.coalesce(F.col("cur_qty"), F.lit(0)), F.sum("cur_qty").over(w))
+    prev = ratio(F.coalesce(F.col("prev_qty"), F.lit(0)), F.sum("prev_qty").over(w))
+    out = pivot.select("spec_id", entity, cur.alias("cur_share"), prev.alias("prev_share"))
+    return out.withColumn("share_change", F.col("cur_share") - F.col("prev_share"))
+
+
 # Plain-SQL statements (DuckDB dialect) of the steps above over all report
 # definitions, built on the qualifying rows; the tests compare the Spark
 # plans with them.
@@ -443,3 +483,41 @@ SELECT spec_id, season, garden, COUNT(*) AS sales, min(price) AS min_price, max(
 FROM s
 GROUP BY spec_id, season, garden
 """
+
+
+BUYER_CONCENTRATION_SQL = f"""
+WITH b AS (
+    SELECT spec_id, season, buyer, SUM(coalesce(total_weight, 0)) AS qty
+    FROM ({SPEC_ROWS_BASE_SQL_REF}) AS r
+    WHERE buyer IS NOT NULL
+    GROUP BY ALL
+), r AS (
+    SELECT *, row_number() OVER (PARTITION BY spec_id, season ORDER BY qty DESC, buyer) AS place,
+           CAST(qty AS DOUBLE) / NULLIF(CAST(SUM(qty) OVER (PARTITION BY spec_id, season) AS DOUBLE), 0) + 0.0
+               AS share
+    FROM b
+)
+SELECT spec_id, season, COUNT(*) AS buyers, SUM(CASE WHEN place <= 5 THEN share END) AS top_share,
+       SUM(share * share) AS hhi
+FROM r
+GROUP BY spec_id, season
+"""
+
+GRADE_MIX_SHIFT_SQL = f"""
+WITH g AS (
+    SELECT spec_id, grade,
+           SUM(CASE WHEN is_cur THEN coalesce(total_weight, 0) END) AS cur_qty,
+           SUM(CASE WHEN NOT is_cur THEN coalesce(total_weight, 0) END) AS prev_qty
+    FROM ({SPEC_ROWS_BASE_SQL_REF}) AS r
+    WHERE grade IS NOT NULL
+    GROUP BY spec_id, grade
+), s AS (
+    SELECT spec_id, grade,
+           CAST(coalesce(cur_qty, 0) AS DOUBLE)
+               / NULLIF(CAST(SUM(cur_qty) OVER (PARTITION BY spec_id) AS DOUBLE), 0) + 0.0 AS cur_share,
+           CAST(coalesce(prev_qty, 0) AS DOUBLE)
+               / NULLIF(CAST(SUM(prev_qty) OVER (PARTITION BY spec_id) AS DOUBLE), 0) + 0.0 AS prev_share
+    FROM g
+)
+SELECT spec_id, grade, cur_share, prev_share, cur_share - prev_share AS share_change FROM s
+"""

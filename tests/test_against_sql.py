@@ -52,6 +52,8 @@ CASES = {
     "buyer_group_league_table": (jobs.buyer_group_league_table, league_sql.BUYER_GROUP_LEAGUE_TABLE_SQL),
     "price_band_distribution": (jobs.price_band_distribution, seasonal.PRICE_BANDS_SQL),
     "garden_sale_consistency": (jobs.garden_sale_consistency, seasonal.SALE_CONSISTENCY_SQL),
+    "buyer_concentration": (jobs.buyer_concentration, seasonal.BUYER_CONCENTRATION_SQL),
+    "grade_mix_shift": (jobs.grade_mix_shift, seasonal.GRADE_MIX_SHIFT_SQL),
     "restatement_diff": (jobs.restatement_diff, league_sql.RESTATEMENT_DIFF_SQL),
     "multi_season_history": (jobs.multi_season_history, league_sql.MULTI_SEASON_HISTORY_SQL),
     "sale_by_sale_ranking": (jobs.sale_by_sale_ranking, league_sql.SALE_BY_SALE_RANKING_SQL),
