@@ -193,6 +193,10 @@ def grade_mix_shift(spark: SparkSession, folder: str) -> DataFrame:
     return seasonal.grade_mix(_tagged_all(spark, folder))
 
 
+def centre_price_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return seasonal.centre_price_gap(_tagged_all(spark, folder))
+
+
 # ------------------------------------------------------------ league tables
 
 
@@ -357,6 +361,12 @@ def restatement_diff(
     return timeline.restatement_diff(lots_of(spark, folder), spec, t1, t2)
 
 
+def late_restatement_impact(spark: SparkSession, folder: str) -> DataFrame:
+    specs = specs_of(spark, folder)
+    sp.require_valid(specs)
+    return timeline.late_restatement_impact(lots_of(spark, folder), calendar_of(spark, folder), specs)
+
+
 # ------------------------------------------------------------ feed quality and market
 
 

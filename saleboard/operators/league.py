@@ -124,6 +124,11 @@ def comparison_table(pivot: DataFrame, keys: list[str], entity: str = "garden")
     return ranked.unionByName(total_rows(pivot, keys, entity))
 
 
+def is_inactive(cur_qty: Column, prev_qty: Column) -> Column:
+    """Neither season has a quantity once rounded: the table leaves the row out."""
+    return (F.coalesce(cur_qty, F.lit(0.0)) == 0) & (F.coalesce(prev_qty, F.lit(0.0)) == 0)
+
+
 def finish(table: DataFrame, keys: list[str], entity: str = "garden") -> DataFrame:
     """Round, subtract, drop inactive rows and number the rows of each report."""
     r = {c: round2(c) for side in SEASON_SIDES for c in (f"{side}_qty", f"{side}_price")}
@@ -142,7 +147,7 @@ def finish(table: DataFrame, keys: list[str], entity: str = "garden") -> DataFra
         round2(r["cur_price"] - r["prev_price"]).alias("diff_price"),
         row_kind.alias("row_kind"),
     )
-    inactive = (F.coalesce(F.col("cur_qty"), F.lit(0.0)) == 0) & (F.coalesce(F.col("prev_qty"), F.lit(0.0)) == 0)
+    inactive = is_inactive(F.col("cur_qty"), F.col("prev_qty"))
     section = F.when(F.col("row_kind") == "ranked", 0).when(F.col("row_kind") == "unranked", 1).otherwise(2)
     order = Window.partitionBy(*keys).orderBy(
         section, F.col("cur_rank").asc(), F.col("cur_price").desc_nulls_last(), F.col(entity).asc()

@@ -298,6 +298,39 @@ def grade_mix(tagged: DataFrame, entity: str = "grade") -> DataFrame:
     return out.withColumn("share_change", F.col("cur_share") - F.col("prev_share"))
 
 
+def centre_price_gap(tagged: DataFrame, entity: str = "garden") -> DataFrame:
+    """Where an entity fetched more at one auction centre than at another: per
+    (spec_id, season, entity) priced at two or more centres, the number of
+    such centres, the best and worst centre with their weighted prices and
+    the gap between them. Ties go to the centre name that sorts first.
+
+    Lot rows are summed per centre first; the second aggregate then sees one
+    row per (entity, centre), and picks best and worst with struct minima
+    (no window, no sort of lot rows)."""
+    rows = tagged.filter(F.col(entity).isNotNull() & F.col("centre").isNotNull())
+    per_centre = rows.groupBy("spec_id", "season", entity, "centre").agg(
+        F.sum(F.coalesce("total_weight", F.lit(0).cast(QTY))).alias("qty"),
+        F.sum(F.coalesce("value", F.lit(0).cast(VALUE))).alias("value"),
+    )
+    priced = per_centre.withColumn("price", ratio("value", "qty")).filter(F.col("price").isNotNull())
+    per_entity = priced.groupBy("spec_id", "season", entity).agg(
+        F.count(F.lit(1)).alias("centres"),
+        F.min(F.struct((-F.col("price")).alias("k"), F.col("centre").alias("c"))).alias("best"),
+        F.min(F.struct(F.col("price").alias("k"), F.col("centre").alias("c"))).alias("worst"),
+    )
+    return per_entity.filter(F.col("centres") >= 2).select(
+        "spec_id",
+        "season",
+        entity,
+        "centres",
+        F.col("best.c").alias("best_centre"),
+        (-F.col("best.k")).alias("best_price"),
+        F.col("worst.c").alias("worst_centre"),
+        F.col("worst.k").alias("worst_price"),
+        (-F.col("best.k") - F.col("worst.k")).alias("price_gap"),
+    )
+
+
 # Plain-SQL statements (DuckDB dialect) of the steps above over all report
 # definitions, built on the qualifying rows; the tests compare the Spark
 # plans with them.
@@ -521,3 +554,27 @@ WITH g AS (
 )
 SELECT spec_id, grade, cur_share, prev_share, cur_share - prev_share AS share_change FROM s
 """
+
+CENTRE_PRICE_GAP_SQL = f"""
+WITH c AS (
+    SELECT spec_id, season, garden, centre,
+           CAST(SUM(coalesce(value, 0)) AS DOUBLE) / NULLIF(CAST(SUM(coalesce(total_weight, 0)) AS DOUBLE), 0) + 0.0
+               AS price
+    FROM ({SPEC_ROWS_BASE_SQL_REF}) AS r
+    WHERE garden IS NOT NULL AND centre IS NOT NULL
+    GROUP BY ALL
+), p AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY spec_id, season, garden ORDER BY price DESC, centre) AS best_place,
+           row_number() OVER (PARTITION BY spec_id, season, garden ORDER BY price ASC, centre) AS worst_place,
+           COUNT(*) OVER (PARTITION BY spec_id, season, garden) AS centres
+    FROM c
+    WHERE price IS NOT NULL
+)
+SELECT b.spec_id, b.season, b.garden, b.centres,
+       b.centre AS best_centre, b.price AS best_price,
+       w.centre AS worst_centre, w.price AS worst_price,
+       b.price - w.price AS price_gap
+FROM p AS b JOIN p AS w USING (spec_id, season, garden)
+WHERE b.best_place = 1 AND w.worst_place = 1 AND b.centres >= 2
+"""

@@ -234,3 +234,46 @@ SELECT CAST(2 AS INTEGER) AS spec_id, CAST(through_seq AS INTEGER) AS through_se
             AS BIGINT) AS cum_rank
 FROM e
 """
+
+
+# Per definition: current-season rows delivered more than 7 days after their
+# auction (UTC dates), and how many garden ranks differ between the league
+# without them and the league with them.
+_LATE_ROWS_SQL = f"""
+SELECT b.*,
+       coalesce((CAST(b.loaded_at AT TIME ZONE 'UTC' AS DATE) - c.sale_date) > 7, false) AS late
+FROM ({SPEC_ROWS_BASE_SQL}) AS b
+LEFT JOIN sale_calendar AS c ON b.centre = c.centre AND b.season = c.season AND b.sale_no = c.sale_no
+WHERE b.garden IS NOT NULL
+"""
+
+_VIEWED_ROWS_SQL = f"""
+SELECT *, 'final' AS view FROM ({_LATE_ROWS_SQL}) AS a
+UNION ALL
+SELECT *, 'on_time' AS view FROM ({_LATE_ROWS_SQL}) AS a WHERE NOT late
+"""
+
+LATE_RESTATEMENT_IMPACT_SQL = f"""
+WITH l AS ({league_statement(_VIEWED_ROWS_SQL, ["spec_id", "view"])}),
+ranks AS (
+    SELECT spec_id, garden,
+           max(CASE WHEN view = 'on_time' THEN cur_rank END) AS r0,
+           max(CASE WHEN view = 'final' THEN cur_rank END) AS r1
+    FROM l WHERE row_kind <> 'total'
+    GROUP BY spec_id, garden
+),
+ch AS (
+    SELECT spec_id, COUNT(*) FILTER (WHERE r0 IS DISTINCT FROM r1) AS ranks_changed FROM ranks GROUP BY spec_id
+),
+s AS (
+    SELECT spec_id,
+           COUNT(*) FILTER (WHERE late AND is_cur) AS late_rows,
+           SUM(CASE WHEN late AND is_cur THEN coalesce(total_weight, 0) END) AS q,
+           COUNT(DISTINCT CASE WHEN late AND is_cur THEN garden END) AS late_gardens
+    FROM ({_LATE_ROWS_SQL}) AS a
+    GROUP BY spec_id
+)
+SELECT s.spec_id, s.late_rows, coalesce({_r2('s.q')}, 0.0) AS late_qty, s.late_gardens,
+       CAST(coalesce(ch.ranks_changed, 0) AS BIGINT) AS ranks_changed
+FROM s LEFT JOIN ch USING (spec_id)
+"""

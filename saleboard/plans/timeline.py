@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleboard.functions.seasons import sale_sequence_of, sale_window_on_sale_no
-from saleboard.operators.league import TOTAL_LABEL, league_table
+from saleboard.functions.rounding import round2
+from saleboard.operators.league import TOTAL_LABEL, is_inactive, league_table, season_sums, with_prices, with_ranks
+from saleboard.operators.quality import DEFAULT_LAG_DAYS, with_calendar
 from saleboard.operators.segments import fiscal_agrees, tag_spec_rows, with_sale_fields
 from saleboard.schema import QTY, league_schema
 from saleboard.spec import ReportSpec, require_valid
@@ -77,6 +79,66 @@ def restatement_diff(lots: DataFrame, spec: ReportSpec, t1: str | datetime, t2:
     )
 
 
+def late_restatement_impact(
+    lots: DataFrame, calendar: DataFrame, specs: list[ReportSpec], lag_days: int = DEFAULT_LAG_DAYS
+) -> DataFrame:
+    """What rows delivered late changed in each report's current season.
+
+    A lot row is late when it was loaded more than `lag_days` days (UTC dates)
+    after its auction's date in the calendar; rows of auctions missing from
+    the calendar count as on time. Two views of every report come out of one
+    pass: 'on_time' (late rows left out) and 'final' (all rows). A late row
+    is tagged for the final view only, any other row for both; gardens are
+    summed and ranked per (spec_id, view) with the league's own steps, and
+    the late-row counts ride along in the same per-garden rows, so the lot
+    rows are scanned and shuffled once.
+
+    One row per report definition with a garden row: late_rows and late_qty
+    (current-season rows with a garden that came late, and their quantity
+    with nulls as 0), late_gardens (gardens with such a row) and
+    ranks_changed (gardens whose current rank in the table differs between
+    the views, counting a rank that appears or disappears).
+    """
+    require_valid(specs)
+    tagged = with_calendar(tag_spec_rows(lots, specs), calendar)
+    late = F.coalesce(F.col("delay_days") > F.lit(lag_days), F.lit(False))
+    views = F.when(late, F.array(F.lit("final"))).otherwise(F.array(F.lit("on_time"), F.lit("final")))
+    rows = tagged.filter(F.col("garden").isNotNull()).withColumn("late", late).withColumn("view", F.explode(views))
+    counted = F.col("late") & F.col("is_cur") & (F.col("view") == "final")
+    keys = ["spec_id", "view"]
+    pivot = rows.groupBy(*keys, "cutoff", "garden").agg(
+        *season_sums(),
+        F.count(F.when(counted, F.lit(1))).alias("late_rows"),
+        F.sum(F.when(counted, F.coalesce(F.col("total_weight"), F.lit(0).cast(QTY)))).alias("late_qty"),
+    )
+    ranked = with_ranks(with_prices(pivot), keys)
+    shown_rank = F.when(~is_inactive(round2("cur_qty"), round2("prev_qty")), F.col("cur_rank"))
+
+    def rank_in(view: str):
+        return F.max(F.when(F.col("view") == view, shown_rank))
+
+    per_garden = ranked.groupBy("spec_id", "garden").agg(
+        rank_in("on_time").alias("rank_on_time"),
+        rank_in("final").alias("rank_final"),
+        F.sum("late_rows").alias("late_rows"),
+        F.sum("late_qty").alias("late_qty"),
+    )
+    changed = ~F.col("rank_on_time").eqNullSafe(F.col("rank_final"))
+    per_spec = per_garden.groupBy("spec_id").agg(
+        F.sum("late_rows").alias("late_rows"),
+        F.sum("late_qty").alias("late_qty"),
+        F.count(F.when(F.col("late_rows") > 0, F.lit(1))).alias("late_gardens"),
+        F.count(F.when(changed, F.lit(1))).alias("ranks_changed"),
+    )
+    return per_spec.select(
+        "spec_id",
+        "late_rows",
+        F.coalesce(round2("late_qty"), F.lit(0.0)).alias("late_qty"),
+        "late_gardens",
+        "ranks_changed",
+    )
+
+
 SEGMENT_KEYS = ["area", "category", "est_blf"]
 
 
@@ -110,4 +172,10 @@ def all_segments_league(
     )
 
 
-__all__ = ["TOTAL_LABEL", "all_segments_league", "as_of_league_table", "restatement_diff"]
+__all__ = [
+    "TOTAL_LABEL",
+    "all_segments_league",
+    "as_of_league_table",
+    "late_restatement_impact",
+    "restatement_diff",
+]

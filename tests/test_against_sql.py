@@ -54,6 +54,8 @@ CASES = {
     "garden_sale_consistency": (jobs.garden_sale_consistency, seasonal.SALE_CONSISTENCY_SQL),
     "buyer_concentration": (jobs.buyer_concentration, seasonal.BUYER_CONCENTRATION_SQL),
     "grade_mix_shift": (jobs.grade_mix_shift, seasonal.GRADE_MIX_SHIFT_SQL),
+    "centre_price_gap": (jobs.centre_price_gap, seasonal.CENTRE_PRICE_GAP_SQL),
+    "late_restatement_impact": (jobs.late_restatement_impact, league_sql.LATE_RESTATEMENT_IMPACT_SQL),
     "restatement_diff": (jobs.restatement_diff, league_sql.RESTATEMENT_DIFF_SQL),
     "multi_season_history": (jobs.multi_season_history, league_sql.MULTI_SEASON_HISTORY_SQL),
     "sale_by_sale_ranking": (jobs.sale_by_sale_ranking, league_sql.SALE_BY_SALE_RANKING_SQL),
