@@ -38,7 +38,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 def store_for(spark: SparkSession, source: str) -> str:
     """A stable store folder for the reports computed from one source folder."""
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    # A URI (s3://, hdfs://, file:/...) is taken as written; a plain path is made absolute.
+    key = source if "://" in source or source.startswith("file:") else os.path.abspath(source)
+    digest = hashlib.sha1(key.encode()).hexdigest()[:12]
     base = os.path.basename(source.rstrip("/")) or "root"
     return f"{shared_folder(spark)}/saleboard/{base}-{digest}"
 
