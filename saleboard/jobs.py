@@ -197,6 +197,10 @@ def centre_price_gap(spark: SparkSession, folder: str) -> DataFrame:
     return seasonal.centre_price_gap(_tagged_all(spark, folder))
 
 
+def garden_top_buyer(spark: SparkSession, folder: str) -> DataFrame:
+    return seasonal.garden_top_buyer(_tagged_all(spark, folder))
+
+
 # ------------------------------------------------------------ league tables
 
 

@@ -9,7 +9,7 @@ table uses, so they agree with it by construction.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleboard.functions.columns import ratio
@@ -331,6 +331,45 @@ def centre_price_gap(tagged: DataFrame, entity: str = "garden") -> DataFrame:
     )
 
 
+def garden_top_buyer(tagged: DataFrame, entity: str = "garden") -> DataFrame:
+    """Each entity's main buyer in the current and the previous season: per
+    (spec_id, entity), the buyer who took the most quantity in each season
+    (ties go to the buyer name that sorts first), that quantity and its share
+    of the entity's quantity with a buyer, and whether the main buyer changed
+    (null when a season has no buyer). Rows without a buyer are left out.
+
+    Lot rows are summed per (entity, buyer) with both seasons as conditional
+    sums; the second aggregate picks each season's top buyer with a struct
+    minimum, so no window sorts buyer rows."""
+    rows = tagged.filter(F.col(entity).isNotNull() & F.col("buyer").isNotNull())
+    weight = F.coalesce(F.col("total_weight"), F.lit(0).cast(QTY))
+    per_buyer = rows.groupBy("spec_id", entity, "buyer").agg(
+        F.sum(F.when(F.col("is_cur"), weight)).alias("cur_qty"),
+        F.sum(F.when(~F.col("is_cur"), weight)).alias("prev_qty"),
+    )
+
+    def top(side: str) -> Column:
+        qty = F.col(f"{side}_qty")
+        return F.min(F.when(qty.isNotNull(), F.struct((-qty).alias("k"), F.col("buyer").alias("b"))))
+
+    per_entity = per_buyer.groupBy("spec_id", entity).agg(
+        top("cur").alias("cur_top"),
+        F.sum("cur_qty").alias("cur_total"),
+        top("prev").alias("prev_top"),
+        F.sum("prev_qty").alias("prev_total"),
+    )
+    cols = []
+    for side in ("cur", "prev"):
+        qty = -F.col(f"{side}_top.k")
+        cols += [
+            F.col(f"{side}_top.b").alias(f"{side}_top_buyer"),
+            qty.alias(f"{side}_top_qty"),
+            ratio(qty, F.col(f"{side}_total")).alias(f"{side}_top_share"),
+        ]
+    out = per_entity.select("spec_id", entity, *cols)
+    return out.withColumn("buyer_changed", F.col("cur_top_buyer") != F.col("prev_top_buyer"))
+
+
 # Plain-SQL statements (DuckDB dialect) of the steps above over all report
 # definitions, built on the qualifying rows; the tests compare the Spark
 # plans with them.
@@ -578,3 +617,29 @@ SELECT b.spec_id, b.season, b.garden, b.centres,
 FROM p AS b JOIN p AS w USING (spec_id, season, garden)
 WHERE b.best_place = 1 AND w.worst_place = 1 AND b.centres >= 2
 """
+
+GARDEN_TOP_BUYER_SQL = f"""
+WITH b AS (
+    SELECT spec_id, garden, buyer,
+           SUM(CASE WHEN is_cur THEN coalesce(total_weight, 0) END) AS cur_qty,
+           SUM(CASE WHEN NOT is_cur THEN coalesce(total_weight, 0) END) AS prev_qty
+    FROM ({SPEC_ROWS_BASE_SQL_REF}) AS r
+    WHERE garden IS NOT NULL AND buyer IS NOT NULL
+    GROUP BY ALL
+), t AS (
+    SELECT spec_id, garden,
+           arg_min(buyer, (-cur_qty, buyer)) FILTER (WHERE cur_qty IS NOT NULL) AS cur_top_buyer,
+           max(cur_qty) AS cur_top_qty, SUM(cur_qty) AS cur_total,
+           arg_min(buyer, (-prev_qty, buyer)) FILTER (WHERE prev_qty IS NOT NULL) AS prev_top_buyer,
+           max(prev_qty) AS prev_top_qty, SUM(prev_qty) AS prev_total
+    FROM b
+    GROUP BY spec_id, garden
+)
+SELECT spec_id, garden,
+       cur_top_buyer, cur_top_qty,
+       CAST(cur_top_qty AS DOUBLE) / NULLIF(CAST(cur_total AS DOUBLE), 0) + 0.0 AS cur_top_share,
+       prev_top_buyer, prev_top_qty,
+       CAST(prev_top_qty AS DOUBLE) / NULLIF(CAST(prev_total AS DOUBLE), 0) + 0.0 AS prev_top_share,
+       cur_top_buyer <> prev_top_buyer AS buyer_changed
+FROM t
+"""

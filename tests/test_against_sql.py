@@ -55,6 +55,7 @@ CASES = {
     "buyer_concentration": (jobs.buyer_concentration, seasonal.BUYER_CONCENTRATION_SQL),
     "grade_mix_shift": (jobs.grade_mix_shift, seasonal.GRADE_MIX_SHIFT_SQL),
     "centre_price_gap": (jobs.centre_price_gap, seasonal.CENTRE_PRICE_GAP_SQL),
+    "garden_top_buyer": (jobs.garden_top_buyer, seasonal.GARDEN_TOP_BUYER_SQL),
     "late_restatement_impact": (jobs.late_restatement_impact, league_sql.LATE_RESTATEMENT_IMPACT_SQL),
     "restatement_diff": (jobs.restatement_diff, league_sql.RESTATEMENT_DIFF_SQL),
     "multi_season_history": (jobs.multi_season_history, league_sql.MULTI_SEASON_HISTORY_SQL),
