@@ -201,6 +201,14 @@ def garden_top_buyer(spark: SparkSession, folder: str) -> DataFrame:
     return seasonal.garden_top_buyer(_tagged_all(spark, folder))
 
 
+def sale_price_momentum(spark: SparkSession, folder: str) -> DataFrame:
+    return seasonal.sale_price_momentum(_tagged_all(spark, folder))
+
+
+def garden_attendance_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return seasonal.garden_attendance_gap(_tagged_all(spark, folder))
+
+
 # ------------------------------------------------------------ league tables
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from saleboard.functions.columns import ratio
 from saleboard.functions.rounding import round2
+from saleboard.functions.seasons import shown_sale
 from saleboard.operators import league as lg
 from saleboard.schema import QTY, VALUE
 
@@ -370,6 +371,48 @@ def garden_top_buyer(tagged: DataFrame, entity: str = "garden") -> DataFrame:
     return out.withColumn("buyer_changed", F.col("cur_top_buyer") != F.col("prev_top_buyer"))
 
 
+def sale_price_momentum(tagged: DataFrame) -> DataFrame:
+    """Price direction through each report's sale window: per (spec_id,
+    season, sale), the lots, quantity and weighted price of the sale and the
+    change from the report's previous sale with rows in that season (null for
+    the first). Sales are in season order (closing sales 1-13 last).
+
+    Lot rows are summed per sale first; the lag window then runs over at most
+    one row per sale of a season."""
+    per_sale = tagged.groupBy("spec_id", "season", "sale_seq").agg(
+        F.count(F.lit(1)).alias("lots"),
+        F.sum(F.coalesce("total_weight", F.lit(0).cast(QTY))).alias("qty"),
+        F.sum(F.coalesce("value", F.lit(0).cast(VALUE))).alias("value"),
+    )
+    priced = per_sale.withColumn("price", ratio("value", "qty"))
+    w = Window.partitionBy("spec_id", "season").orderBy("sale_seq")
+    return priced.select(
+        "spec_id",
+        "season",
+        shown_sale("sale_seq").alias("sale_no"),
+        "sale_seq",
+        "lots",
+        "qty",
+        "price",
+        (F.col("price") - F.lag("price").over(w)).alias("price_change"),
+    )
+
+
+def garden_attendance_gap(tagged: DataFrame, entity: str = "garden") -> DataFrame:
+    """Gardens that sold in only one of a report's two seasons: 'dropped'
+    when they sold in the previous season's window but not the current one,
+    'new' for the reverse, with the quantity of the season they sold in."""
+    pivot = lg.season_pivot(tagged, KEYS, entity)
+    cur, prev = F.col("cur_lots") > 0, F.col("prev_lots") > 0
+    status = F.when(prev & ~cur, F.lit("dropped")).when(cur & ~prev, F.lit("new"))
+    return pivot.select(
+        "spec_id",
+        entity,
+        status.alias("status"),
+        F.when(cur, F.col("cur_qty")).otherwise(F.col("prev_qty")).alias("qty"),
+    ).filter(F.col("status").isNotNull())
+
+
 # Plain-SQL statements (DuckDB dialect) of the steps above over all report
 # definitions, built on the qualifying rows; the tests compare the Spark
 # plans with them.
@@ -643,3 +686,34 @@ SELECT spec_id, garden,
        cur_top_buyer <> prev_top_buyer AS buyer_changed
 FROM t
 """
+
+SALE_PRICE_MOMENTUM_SQL = f"""
+WITH s AS (
+    SELECT spec_id, season, sale_seq, COUNT(*) AS lots,
+           SUM(coalesce(total_weight, 0)) AS qty,
+           CAST(SUM(coalesce(value, 0)) AS DOUBLE) / NULLIF(CAST(SUM(coalesce(total_weight, 0)) AS DOUBLE), 0) + 0.0
+               AS price
+    FROM ({SPEC_ROWS_BASE_SQL_REF}) AS r
+    GROUP BY spec_id, season, sale_seq
+)
+SELECT spec_id, season, CASE WHEN sale_seq > 52 THEN sale_seq - 52 ELSE sale_seq END AS sale_no, sale_seq,
+       lots, qty, price,
+       price - lag(price) OVER (PARTITION BY spec_id, season ORDER BY sale_seq) AS price_change
+FROM s
+"""
+
+GARDEN_ATTENDANCE_GAP_SQL = f"""
+WITH g AS (
+    SELECT spec_id, garden,
+           COUNT(*) FILTER (WHERE is_cur) AS cur_lots, COUNT(*) FILTER (WHERE NOT is_cur) AS prev_lots,
+           SUM(CASE WHEN is_cur THEN coalesce(total_weight, 0) END) AS cur_qty,
+           SUM(CASE WHEN NOT is_cur THEN coalesce(total_weight, 0) END) AS prev_qty
+    FROM ({SPEC_ROWS_BASE_SQL_REF}) AS r
+    WHERE garden IS NOT NULL
+    GROUP BY spec_id, garden
+)
+SELECT spec_id, garden, CASE WHEN cur_lots > 0 THEN 'new' ELSE 'dropped' END AS status,
+       CASE WHEN cur_lots > 0 THEN cur_qty ELSE prev_qty END AS qty
+FROM g
+WHERE (cur_lots > 0) <> (prev_lots > 0)
+"""
