@@ -5,6 +5,7 @@ back to the same numbers."""
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 from decimal import Decimal
 
@@ -112,3 +113,67 @@ def test_printed_figures_read_back(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double").select(round2("x").alias("x"))
     back = df.select("x", parse_cleaned(display_number("x"), signed=True).alias("y")).collect()
     assert all(r.x == r.y for r in back)
+
+
+def _close(a, b) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    return math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12)
+
+
+def _price(value, qty):
+    return None if qty == 0 else float(value) / float(qty) + 0.0
+
+
+@SETTINGS
+@given(lot_tables())
+def test_top_buyer_matches_brute_force(spark, rows):
+    tagged = tag_spec_rows(lots_frame(spark, rows), [AS_BLF])
+    sums = {}
+    for r in tagged.select("is_cur", "garden", "buyer", "total_weight").collect():
+        if r.garden is None or r.buyer is None:
+            continue
+        per_buyer = sums.setdefault((r.garden, "cur" if r.is_cur else "prev"), {})
+        per_buyer[r.buyer] = per_buyer.get(r.buyer, Decimal(0)) + (r.total_weight or Decimal(0))
+    expected = {}
+    for (garden, side), per_buyer in sums.items():
+        buyer, qty = min(per_buyer.items(), key=lambda kv: (-kv[1], kv[0]))
+        expected.setdefault(garden, {})[side] = (buyer, qty, _price(qty, sum(per_buyer.values())))
+    got = {r.garden: r for r in seasonal.garden_top_buyer(tagged).collect()}
+    assert set(got) == set(expected)
+    for garden, r in got.items():
+        for side in ("cur", "prev"):
+            buyer, qty, share = expected[garden].get(side, (None, None, None))
+            assert getattr(r, f"{side}_top_buyer") == buyer
+            assert getattr(r, f"{side}_top_qty") == qty
+            assert _close(getattr(r, f"{side}_top_share"), share)
+
+
+@SETTINGS
+@given(lot_tables())
+def test_centre_price_gap_matches_brute_force(spark, rows):
+    tagged = tag_spec_rows(lots_frame(spark, rows), [AS_BLF])
+    sums = {}
+    for r in tagged.select("season", "garden", "centre", "total_weight", "value").collect():
+        if r.garden is None or r.centre is None:
+            continue
+        q, v = sums.get((r.season, r.garden, r.centre), (Decimal(0), Decimal(0)))
+        sums[(r.season, r.garden, r.centre)] = (q + (r.total_weight or 0), v + (r.value or 0))
+    priced = {}
+    for (season, garden, centre), (q, v) in sums.items():
+        p = _price(v, q)
+        if p is not None:
+            priced.setdefault((season, garden), []).append((p, centre))
+    expected = {}
+    for key, centres in priced.items():
+        if len(centres) >= 2:
+            best = min(centres, key=lambda pc: (-pc[0], pc[1]))
+            worst = min(centres)
+            expected[key] = (len(centres), best[1], best[0], worst[1], worst[0])
+    got = {(r.season, r.garden): r for r in seasonal.centre_price_gap(tagged).collect()}
+    assert set(got) == set(expected)
+    for key, r in got.items():
+        n, best_c, best_p, worst_c, worst_p = expected[key]
+        assert (r.centres, r.best_centre, r.worst_centre) == (n, best_c, worst_c)
+        assert _close(r.best_price, best_p) and _close(r.worst_price, worst_p)
+        assert _close(r.price_gap, best_p - worst_p)
