@@ -209,6 +209,10 @@ def garden_attendance_gap(spark: SparkSession, folder: str) -> DataFrame:
     return seasonal.garden_attendance_gap(_tagged_all(spark, folder))
 
 
+def buyer_switching(spark: SparkSession, folder: str) -> DataFrame:
+    return seasonal.buyer_switching(_tagged_all(spark, folder))
+
+
 # ------------------------------------------------------------ league tables
 
 

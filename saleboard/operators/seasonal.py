@@ -413,6 +413,34 @@ def garden_attendance_gap(tagged: DataFrame, entity: str = "garden") -> DataFram
     ).filter(F.col("status").isNotNull())
 
 
+def buyer_switching(tagged: DataFrame, entity: str = "garden") -> DataFrame:
+    """Which buyers moved between gardens: per (spec_id, buyer), the gardens
+    it bought in both seasons, the gardens it bought in the previous season
+    only (lost) with the quantity it took from them then, and the gardens it
+    bought in the current season only (gained) with the quantity it takes
+    now. Rows without a buyer or a garden are left out.
+
+    Lot rows are summed per (buyer, garden) with both seasons as conditional
+    sums; the second aggregate counts and sums those rows per buyer."""
+    rows = tagged.filter(F.col(entity).isNotNull() & F.col("buyer").isNotNull())
+    per_pair = rows.groupBy("spec_id", "buyer", entity).agg(
+        F.count(F.when(F.col("is_cur"), F.lit(1))).alias("cur_lots"),
+        F.count(F.when(~F.col("is_cur"), F.lit(1))).alias("prev_lots"),
+        F.sum(F.when(F.col("is_cur"), F.coalesce("total_weight", F.lit(0).cast(QTY)))).alias("cur_qty"),
+        F.sum(F.when(~F.col("is_cur"), F.coalesce("total_weight", F.lit(0).cast(QTY)))).alias("prev_qty"),
+    )
+    cur, prev = F.col("cur_lots") > 0, F.col("prev_lots") > 0
+    lost, gained = prev & ~cur, cur & ~prev
+    zero = F.lit(0).cast(QTY)
+    return per_pair.groupBy("spec_id", "buyer").agg(
+        F.count(F.when(cur & prev, F.lit(1))).alias("kept_gardens"),
+        F.count(F.when(lost, F.lit(1))).alias("lost_gardens"),
+        F.coalesce(F.sum(F.when(lost, F.col("prev_qty"))), zero).alias("lost_qty"),
+        F.count(F.when(gained, F.lit(1))).alias("gained_gardens"),
+        F.coalesce(F.sum(F.when(gained, F.col("cur_qty"))), zero).alias("gained_qty"),
+    )
+
+
 # Plain-SQL statements (DuckDB dialect) of the steps above over all report
 # definitions, built on the qualifying rows; the tests compare the Spark
 # plans with them.
@@ -717,3 +745,23 @@ SELECT spec_id, garden, CASE WHEN cur_lots > 0 THEN 'new' ELSE 'dropped' END AS
 FROM g
 WHERE (cur_lots > 0) <> (prev_lots > 0)
 """
+
+BUYER_SWITCHING_SQL = f"""
+WITH p AS (
+    SELECT spec_id, buyer, garden,
+           COUNT(*) FILTER (WHERE is_cur) > 0 AS cur, COUNT(*) FILTER (WHERE NOT is_cur) > 0 AS prev,
+           SUM(CASE WHEN is_cur THEN coalesce(total_weight, 0) END) AS cur_qty,
+           SUM(CASE WHEN NOT is_cur THEN coalesce(total_weight, 0) END) AS prev_qty
+    FROM ({SPEC_ROWS_BASE_SQL_REF}) AS r
+    WHERE garden IS NOT NULL AND buyer IS NOT NULL
+    GROUP BY spec_id, buyer, garden
+)
+SELECT spec_id, buyer,
+       COUNT(*) FILTER (WHERE cur AND prev) AS kept_gardens,
+       COUNT(*) FILTER (WHERE prev AND NOT cur) AS lost_gardens,
+       coalesce(SUM(CASE WHEN prev AND NOT cur THEN prev_qty END), 0) AS lost_qty,
+       COUNT(*) FILTER (WHERE cur AND NOT prev) AS gained_gardens,
+       coalesce(SUM(CASE WHEN cur AND NOT prev THEN cur_qty END), 0) AS gained_qty
+FROM p
+GROUP BY spec_id, buyer
+"""
