@@ -213,6 +213,12 @@ def buyer_switching(spark: SparkSession, folder: str) -> DataFrame:
     return seasonal.buyer_switching(_tagged_all(spark, folder))
 
 
+def garden_price_trend(spark: SparkSession, folder: str) -> DataFrame:
+    specs = specs_of(spark, folder)
+    sp.require_valid(specs)
+    return seasonal.garden_price_trend(tag_spec_rows(lots_of(spark, folder), specs, any_season=True))
+
+
 # ------------------------------------------------------------ league tables
 
 

@@ -441,6 +441,33 @@ def buyer_switching(tagged: DataFrame, entity: str = "garden") -> DataFrame:
     )
 
 
+def garden_price_trend(tagged_any_season: DataFrame, entity: str = "garden") -> DataFrame:
+    """Long-run price direction: per (spec_id, entity) over every season on
+    record in the definition's segment and sale window, the number of seasons
+    with a price, the first and last such season with their weighted prices,
+    and the average change per season between them (null with one season).
+
+    Lot rows are summed per (entity, season); the first and last seasons are
+    then picked with struct minima and maxima, so no window sorts seasons."""
+    per_season = garden_summary(tagged_any_season, entity)
+    priced = per_season.withColumn("price", ratio("value", "qty")).filter(F.col("price").isNotNull())
+    point = F.struct(F.col("season").alias("s"), F.col("price").alias("p"))
+    per_entity = priced.groupBy("spec_id", entity).agg(
+        F.count(F.lit(1)).alias("seasons"), F.min(point).alias("first"), F.max(point).alias("last")
+    )
+    span = F.col("last.s") - F.col("first.s")
+    return per_entity.select(
+        "spec_id",
+        entity,
+        "seasons",
+        F.col("first.s").alias("first_season"),
+        F.col("first.p").alias("first_price"),
+        F.col("last.s").alias("last_season"),
+        F.col("last.p").alias("last_price"),
+        F.when(span > 0, (F.col("last.p") - F.col("first.p")) / span).alias("change_per_season"),
+    )
+
+
 # Plain-SQL statements (DuckDB dialect) of the steps above over all report
 # definitions, built on the qualifying rows; the tests compare the Spark
 # plans with them.
@@ -765,3 +792,46 @@ SELECT spec_id, buyer,
 FROM p
 GROUP BY spec_id, buyer
 """
+
+# Qualifying rows of every definition in any season (the segment, window and
+# financial-year tests, without the two-season test).
+SPEC_ROWS_ANY_SEASON_SQL = """
+SELECT s.spec_id, l.season, l.garden, l.total_weight, l.value
+FROM auction_lots AS l
+JOIN (
+    SELECT *,
+        CASE WHEN from_sale BETWEEN 1 AND 13 THEN from_sale + 52 ELSE from_sale END AS lo,
+        CASE WHEN to_sale BETWEEN 1 AND 13 THEN to_sale + 52 ELSE to_sale END AS hi
+    FROM report_specs
+) AS s
+  ON list_contains(s.areas, l.area)
+ AND list_contains(s.centres, l.centre)
+ AND list_contains(s.categories, l.category)
+ AND list_contains(s.est_blf, l.est_blf)
+ AND regexp_full_match(substr(l.fin_year, 1, 4), '[0-9]{4}')
+ AND TRY_CAST(substr(l.fin_year, 1, 4) AS INTEGER) = l.season
+ AND (CASE WHEN l.sale_no BETWEEN 1 AND 13 THEN l.sale_no + 52 ELSE l.sale_no END) BETWEEN s.lo AND s.hi
+"""
+
+GARDEN_PRICE_TREND_SQL = f"""
+WITH g AS (
+    SELECT spec_id, garden, season,
+           CAST(SUM(coalesce(value, 0)) AS DOUBLE) / NULLIF(CAST(SUM(coalesce(total_weight, 0)) AS DOUBLE), 0) + 0.0
+               AS price
+    FROM ({SPEC_ROWS_ANY_SEASON_SQL}) AS r
+    WHERE garden IS NOT NULL
+    GROUP BY spec_id, garden, season
+), p AS (
+    SELECT * FROM g WHERE price IS NOT NULL
+), t AS (
+    SELECT spec_id, garden, COUNT(*) AS seasons,
+           min(season) AS first_season, arg_min(price, season) AS first_price,
+           max(season) AS last_season, arg_max(price, season) AS last_price
+    FROM p
+    GROUP BY spec_id, garden
+)
+SELECT spec_id, garden, seasons, first_season, first_price, last_season, last_price,
+       CASE WHEN last_season > first_season
+            THEN (last_price - first_price) / (last_season - first_season) END AS change_per_season
+FROM t
+"""

@@ -59,6 +59,7 @@ CASES = {
     "sale_price_momentum": (jobs.sale_price_momentum, seasonal.SALE_PRICE_MOMENTUM_SQL),
     "garden_attendance_gap": (jobs.garden_attendance_gap, seasonal.GARDEN_ATTENDANCE_GAP_SQL),
     "buyer_switching": (jobs.buyer_switching, seasonal.BUYER_SWITCHING_SQL),
+    "garden_price_trend": (jobs.garden_price_trend, seasonal.GARDEN_PRICE_TREND_SQL),
     "late_restatement_impact": (jobs.late_restatement_impact, league_sql.LATE_RESTATEMENT_IMPACT_SQL),
     "restatement_diff": (jobs.restatement_diff, league_sql.RESTATEMENT_DIFF_SQL),
     "multi_season_history": (jobs.multi_season_history, league_sql.MULTI_SEASON_HISTORY_SQL),

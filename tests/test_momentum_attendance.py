@@ -1,12 +1,13 @@
-"""Sale-by-sale price direction and gardens present in only one season, on
-small hand-made tables (a window running into the closing sales, a sale with
-no weight, a garden in both seasons, one only now and one only before)."""
+"""Price direction sale by sale and season by season, and gardens present in
+only one season, on small hand-made tables (a window running into the closing
+sales, a sale with no weight, a season without a price, a gap between seasons,
+a garden in both seasons, one only now and one only before)."""
 
 from __future__ import annotations
 
 from dataclasses import replace
 
-from saleboard.operators.seasonal import garden_attendance_gap, sale_price_momentum
+from saleboard.operators.seasonal import garden_attendance_gap, garden_price_trend, sale_price_momentum
 from saleboard.operators.segments import tag_spec_rows
 from saleboard.spec import AS_BLF
 from tests.conftest import lot, lots_frame
@@ -50,3 +51,20 @@ def test_attendance_gap(spark):
     out = garden_attendance_gap(tag_spec_rows(lots_frame(spark, rows), [AS_BLF])).collect()
     got = {r.garden: (r.status, float(r.qty)) for r in out}
     assert got == {"NEW": ("new", 30.0), "GONE": ("dropped", 70.0)}
+
+
+def test_price_trend_over_seasons_on_record(spark):
+    rows = [
+        row("A", 2021, 15, 100, 200),  # price 2
+        row("A", 2023, 15, 0, 500),  # no price: not a season on record
+        row("A", 2025, 15, 100, 600),  # price 6, four seasons after 2021
+        row("B", 2024, 15, 100, 300),
+        row("A", 2026, 30, 100, 900),  # outside the sale window
+    ]
+    tagged = tag_spec_rows(lots_frame(spark, rows), [AS_BLF], any_season=True)
+    got = {r.garden: r for r in garden_price_trend(tagged).collect()}
+    a = got["A"]
+    assert (a.seasons, a.first_season, a.first_price, a.last_season, a.last_price) == (2, 2021, 2.0, 2025, 6.0)
+    assert a.change_per_season == 1.0
+    b = got["B"]
+    assert (b.seasons, b.first_season, b.last_season, b.change_per_season) == (1, 2024, 2024, None)
