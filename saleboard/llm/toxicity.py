@@ -8,8 +8,10 @@ and a Viterbi search takes the path through this lattice that is likeliest
 under a character model of the corpus. Plain words are left as they are.
 
 Which words are toxic is learned from labelled texts: words whose share of
-toxic texts is too high to be chance get a weight, and a text's score adds up
-the weights of those it has, in plain or restored form.
+toxic texts is too high to be chance get a weight. The weights of those that a
+text has, in plain or restored form, are added up, and a logistic curve fitted
+to the labelled texts turns the sum into a probability: harmless texts too hold
+such a word now and then.
 
 A null or empty text has no words and gets the score of a text without toxic
 words.
@@ -175,6 +177,7 @@ class Lexicon(NamedTuple):
     words: np.ndarray  #: sorted hashes
     weights: np.ndarray
     base: float  #: log odds of a text without any of them
+    slope: float = 1.0  #: how much the log odds rise with the sum of weights
 
 
 def learn(labelled: DataFrame, model: np.ndarray) -> Lexicon:
@@ -200,19 +203,34 @@ def learn(labelled: DataFrame, model: np.ndarray) -> Lexicon:
     best = best.sort_values("word")
     ones, zeros = best["toxic"].to_numpy(float), (best["texts"] - best["toxic"]).to_numpy(float)
     weights = np.log((ones + 0.5) / (toxic + 1)) - np.log((zeros + 0.5) / (clean + 1))
-    return Lexicon(best["word"].to_numpy(np.int64).astype(U64), weights, base)
+    return calibrated(labelled, model, Lexicon(best["word"].to_numpy(np.int64).astype(U64), weights, base))
 
 
-def _scored(batches: Iterable[pa.RecordBatch], model: np.ndarray, lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
+def calibrated(labelled: DataFrame, model: np.ndarray, lexicon: Lexicon) -> Lexicon:
+    """The lexicon with the logistic curve that fits rows (text, label) best."""
+    if not len(lexicon.words):
+        return lexicon
+    sums = labelled.mapInArrow(lambda x: _scored(x, model, lexicon._replace(base=0.0), raw=True), "label long, score double")
+    seen = sums.groupBy(F.round("score", 1).alias("sum")).agg(F.sum("label").alias("ones"), F.count("*").alias("n")).toPandas()
+    x = np.stack([np.ones(len(seen)), seen["sum"].to_numpy(float)], axis=1)
+    ones, n, fit = seen["ones"].to_numpy(float), seen["n"].to_numpy(float), np.array([lexicon.base, 1.0])
+    for _ in range(50):  # Newton steps, with a slight pull towards the start
+        p = 1 / (1 + np.exp(-np.clip(x @ fit, -30, 30)))
+        slope = x.T @ (n * p - ones) + 0.1 * (fit - [lexicon.base, 1.0])
+        fit = fit - np.clip(np.linalg.solve((x * (n * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), slope), -1, 1)
+    return lexicon._replace(base=float(fit[0]), slope=float(fit[1]))
+
+
+def _scored(batches: Iterable[pa.RecordBatch], model: np.ndarray, lexicon: Lexicon, raw: bool = False) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches):
-        total = np.full(batch.num_rows, lexicon.base)
+        total = np.zeros(batch.num_rows)
         if len(lexicon.words):
             text, words = word_sets(batch.column("text"), model)
             place = np.minimum(np.searchsorted(lexicon.words, words), len(lexicon.words) - 1)
             there = lexicon.words[place] == words
             total += np.bincount(text[there], lexicon.weights[place[there]], minlength=batch.num_rows)
         rest = [c for c in batch.schema.names if c != "text"]
-        scores = pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+        scores = pa.array(total if raw else 1 / (1 + np.exp(-np.clip(lexicon.base + lexicon.slope * total, -30, 30))))
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), scores], [*rest, "score"])
 
 
