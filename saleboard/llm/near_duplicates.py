@@ -13,10 +13,11 @@ whole band of registers are compared exactly, and texts at or above the
 threshold are linked. Groups are the connected parts of these links.
 
 Equal texts are one node from the start. A large bucket is never expanded into
-all its pairs: its texts are first compared with one of them, and later steps
-compare only texts that are not yet in the same group. No candidate is capped
-or dropped. With 32 bands of 7 registers, two texts of likeness 0.8 share a
-band with a probability of 0.9995, of 0.85 with more than 0.99999.
+all its pairs: its texts are first compared with one of them, and those that
+stay apart from others are compared block by block inside the tasks, which
+return only links that join groups. No candidate is capped. With 32 bands of 7
+registers, two texts of likeness 0.8 share a band with a probability of 0.9995,
+of 0.85 with more than 0.99999.
 
 A null text counts as empty; texts without any word are grouped only with
 equal texts. A text of one to four words is one shingle.
@@ -25,6 +26,7 @@ equal texts. A text of one to four words is one shingle.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,11 @@ from saleboard.llm.words import U64, mix, pieces, shingles, split
 
 THRESHOLD = 0.8
 BANDS, ROWS = 32, 7
+#: How far the share of equal registers may fall below the likeness: over five
+#: standard errors of 224 registers.
+MARGIN = 0.15
+#: Texts of a bucket that are compared with as many others at a time, about.
+BLOCK = 512
 
 
 def weighted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -137,26 +144,82 @@ def text_groups(documents: DataFrame, threshold: float = THRESHOLD, bands: int =
     # Each text with the lowest text that it shares a band with.
     pairs = members.groupBy(F.col("key").alias("a")).agg(F.min("low").alias("b")).where("a > b")
     links = _links(pairs, texts, threshold)
-    parts = components(links)
-
-    # Those that stay apart from a bucket mate, with the highest text of each bucket.
-    def labelled(keys: DataFrame, key: str, part: str) -> DataFrame:
-        own = parts.select(F.col("key").alias(key), F.col("part").alias(part))
-        return keys.join(own, key, "left").withColumn(part, F.coalesce(part, key))
-
-    pairs = labelled(labelled(members.where("key < high").select("key", "high").distinct(), "key", "part"), "high", "other")
-    links = links.unionByName(_links(pairs.where("part != other").select(F.col("key").alias("a"), F.col("high").alias("b")), texts, threshold))
-    parts = components(links)
-
-    # What is then left in a bucket outside its largest group, with all the others there.
-    placed = stored(labelled(members.select("key", "band"), "key", "part"), "placed")
-    sizes = placed.groupBy("band", "part").count()
-    largest = sizes.groupBy("band").agg(F.max_by("part", F.struct("count", "part")).alias("largest"), F.count("*").alias("n")).where("n > 1")
-    open_buckets = placed.join(largest, "band")
-    few = open_buckets.where("part != largest").select("band", F.col("key").alias("a"), F.col("part").alias("part_a"))
-    many = open_buckets.select("band", F.col("key").alias("b"), F.col("part").alias("part_b"), "largest")
-    pairs = few.join(many, "band").where("part_a != part_b and (part_b = largest or a < b)").select("a", "b").distinct()
-    return components(links.unionByName(_links(pairs, texts, threshold)))
+    # Then bucket mates that are still apart.
+    signed = texts.mapInArrow(lambda x: _signed(x, bands * rows), "key long, text string, signature binary")
+    more = _mates(members.select("key", "band"), components(links), signed).mapInArrow(lambda x: _linked(x, threshold), "a long, b long")
+    return components(links.unionByName(stored(more, "links")))
+
+
+def _signed(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for batch in pieces(batches):
+        found = signatures(batch.num_rows, *weighted_shingles(batch.column("text")), size)
+        rows = pa.array([x.tobytes() for x in found.astype(np.uint8)], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("text"), rows], ["key", "text", "signature"])
+
+
+def _mates(members: DataFrame, parts: DataFrame, signed: DataFrame) -> DataFrame:
+    """The texts of buckets that hold several parts, sorted for `_linked`. A
+    bucket is split into blocks, and any two of its blocks meet in one place, so
+    that a large bucket spreads over many tasks."""
+    placed = stored(members.join(parts, "key", "left").withColumn("part", F.coalesce("part", "key")), "placed")
+    buckets = placed.groupBy("band").agg(F.count("*").alias("n"), F.min("part").alias("one"), F.max("part").alias("other")).where("one < other")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")
+    split_up = placed.join(buckets.select("band", blocks), "band").withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
+    met = split_up.select("key", "part", "band", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
+    met = met.select("key", "part", "band", "block", F.least("block", "with").alias("x"), F.greatest("block", "with").alias("y"))
+    return met.join(signed, "key").repartition("band", "x", "y").sortWithinPartitions("band", "x", "y", "block")
+
+
+def _linked(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """Links that connect the parts of each two blocks as far as their texts are
+    alike. The rows come sorted; the last two blocks wait for their other rows."""
+    waiting = None
+    for batch in chain(batches, [None]):
+        some = [x for x in (waiting, batch) if x is not None and x.num_rows]
+        if not some:
+            continue
+        table = pa.Table.from_batches(some).combine_chunks()
+        band, x, y = (table.column(c).to_numpy() for c in ("band", "x", "y"))
+        new = np.flatnonzero((np.diff(band) != 0) | (np.diff(x) != 0) | (np.diff(y) != 0)) + 1
+        bounds = [0, *new.tolist(), table.num_rows]
+        if batch is not None:
+            bounds.pop()
+            waiting = table.slice(bounds[-1]).to_batches()[0]
+        links = [pair for lo, hi in zip(bounds, bounds[1:]) for pair in _connect(table.slice(lo, hi - lo), threshold)]
+        a, b = zip(*links) if links else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _connect(rows: pa.Table, threshold: float) -> list[tuple[int, int]]:
+    """Links between the parts of two blocks, or within one: the likeliest pairs
+    by signature are compared first, and only while their parts are apart."""
+    x, y, block, key, part = (rows.column(c).to_numpy() for c in ("x", "y", "block", "key", "part"))
+    found = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint8).reshape(len(key), -1)
+    middle = 0 if x[0] == y[0] else int(np.searchsorted(block, y[0]))
+    pairs = []
+    for i in range(middle or len(key)):
+        first = max(i + 1, middle)
+        alike = (found[first:] == found[i]).mean(axis=1)
+        pairs += [(-alike[j], i, first + j) for j in np.flatnonzero((alike >= threshold - MARGIN) & (part[first:] != part[i])).tolist()]
+    if not pairs:
+        return []
+    text, shingle, count = weighted_shingles(rows.column("text").chunk(0))
+    bounds = np.searchsorted(text, np.arange(len(key) + 1))
+    sets = [(shingle[lo:hi], count[lo:hi]) for lo, hi in zip(bounds, bounds[1:])]
+    leader, links = {p: p for p in part.tolist()}, []
+
+    def lead(p: int) -> int:
+        while leader[p] != p:
+            leader[p] = leader[leader[p]]
+            p = leader[p]
+        return p
+
+    for _, i, j in sorted(pairs):
+        one, other = lead(int(part[i])), lead(int(part[j]))
+        if one != other and likeness(*sets[i], *sets[j]) >= threshold:
+            leader[one] = other
+            links.append((int(key[i]), int(key[j])))
+    return links
 
 
 def with_groups(documents: DataFrame, parts: DataFrame) -> DataFrame:

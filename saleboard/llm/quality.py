@@ -107,7 +107,8 @@ def fit(x: np.ndarray, y: np.ndarray, rounds: int = 40, batch: int = 256, decay:
     logistic loss. With one label only, every score is near it."""
     random = np.random.default_rng(seed)
     mean, scale = np.zeros(x.shape[1], np.float32), np.full(x.shape[1], 0.1, np.float32)
-    mean[-STATISTICS:], scale[-STATISTICS:] = x[:, -STATISTICS:].mean(axis=0), x[:, -STATISTICS:].std(axis=0) + 0.05
+    if len(y):
+        mean[-STATISTICS:], scale[-STATISTICS:] = x[:, -STATISTICS:].mean(axis=0), x[:, -STATISTICS:].std(axis=0) + 0.05
     x = (x - mean) / scale
     share = (y.sum() + 1) / (len(y) + 2)
     parts = [np.array([np.log(share / (1 - share))]), np.zeros(x.shape[1]), random.normal(0, 0.01, (x.shape[1], RANK))]
@@ -140,8 +141,9 @@ def _vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_documents(labelled: DataFrame, sample: int = SAMPLE) -> Model:
-    """Fit to rows (doc_id, text, label). Of more than `sample` rows those are
-    taken whose hashed ids are smallest; rows without a label are left out."""
+    """Fit to rows (doc_id, text, label). Of more than `sample` rows as many
+    are taken, chosen by their hashed ids; rows without a label are left out.
+    Without any row, every text scores a half."""
     chosen = labelled.where("label in (0, 1)").select("doc_id", "label", "text")
     total = chosen.count()
     # A share of the hashed ids a little above the need, so that only few texts are sorted.
