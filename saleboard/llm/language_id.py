@@ -89,7 +89,7 @@ def _evidence(batches: Iterable[pa.RecordBatch], table: np.ndarray) -> Iterator[
     for batch in pieces(batches):
         text, bucket = trigrams(batch.column("text"))
         n = np.bincount(text, minlength=batch.num_rows)
-        sums = np.stack([np.bincount(text, row[bucket], minlength=batch.num_rows) for row in table], axis=1)
+        sums = np.stack([np.bincount(text, row[bucket], minlength=batch.num_rows) for row in table], axis=1).astype(float)
         sums *= (SATURATION / (SATURATION + n))[:, None]
         sums[:, -1] -= RARE
         sums[n == 0, :-1] = -1e3
