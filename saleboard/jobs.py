@@ -10,6 +10,8 @@ store results place them under the session's shared folder
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -287,10 +289,9 @@ def report_pack(spark: SparkSession, folder: str) -> DataFrame:
     pack (with header lines and statuses) partitioned by report, replacing
     only these reports, and return them as stored."""
     specs = specs_of(spark, folder)
-    sp.require_valid(specs)
     store = store_for(spark, folder)
     publish.run_pack(lots_of(spark, folder), specs, store)
-    names = [name for name, _ in sp.pack_names(specs).values()]
+    names = [name for name, _ in sp.pack_names(sp.runnable(specs)[0]).values()]
     return publish.read_pack(spark, store).filter(F.col("report").isin(names))
 
 
@@ -303,12 +304,14 @@ def report_header(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_header_wrapped(spark: SparkSession, folder: str) -> DataFrame:
-    wrapped = [s for s in specs_of(spark, folder) if s.wraps]
+    specs = specs_of(spark, folder)
+    wrapped = [s for s in specs if s.wraps]
     if not wrapped:
         from saleboard.schema import HEADER_SCHEMA
 
         return small_frame(spark, [], HEADER_SCHEMA)
-    return reports.report_header(lots_of(spark, folder), wrapped)
+    # Named as in the pack of all definitions.
+    return reports.header_from_specs_pivot(reports.pack_pivot(lots_of(spark, folder), wrapped), specs, wrapped)
 
 
 def header_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -439,32 +442,46 @@ def report_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_publish(spark: SparkSession, folder: str) -> DataFrame:
-    store = fresh_folder(spark, "publish")
-    return publish.publish_pack(lots_of(spark, folder), specs_of(spark, folder), store)
+    return publish.publish_pack(lots_of(spark, folder), specs_of(spark, folder), store_for(spark, folder))
+
+
+RUN_MOMENTS = ("2025-06-01 00:00:00", "2025-07-01 00:00:00", "2025-08-01 00:00:00")
+
+
+def pack_change_log(spark: SparkSession, folder: str, run_moments: tuple[str, ...] = RUN_MOMENTS) -> DataFrame:
+    """Store the pack as it stood at each load moment (UTC), one run after the
+    other, and list what moved between each report's two latest runs."""
+    store, specs, lots = fresh_folder(spark, "changes"), specs_of(spark, folder), lots_of(spark, folder)
+    for moment in run_moments:
+        publish.run_pack(timeline.loaded_by(lots, moment), specs, store)
+    return publish.pack_changes(spark, store)
 
 
 def ingest_transactions(spark: SparkSession, folder: str) -> DataFrame:
     from saleboard.plans import ingest
 
-    store = fresh_folder(spark, "ingest")
+    store = f"{store_for(spark, folder)}/transactions"
     ingest.ingest(lots_of(spark, folder), store)
     return ingest.read_transactions(spark, store)
 
 
+# ------------------------------------------------------------ streaming
 
 
-# ------------------------------------------------------------ streaming
+def _digest(spec: sp.ReportSpec) -> str:
+    """Names the state that belongs to a definition as it is now."""
+    return hashlib.sha1(repr(spec).encode()).hexdigest()[:12]
 
 
 def streaming_league_table(spark: SparkSession, folder: str, spec_id: int = DEFAULT_SPEC_ID) -> DataFrame:
-    """Run the feed through the streaming league table until it is drained and
-    return the maintained table."""
+    """Take what is new in the feed into the streaming league table and return
+    the maintained table. Progress is kept for each feed and definition."""
     from saleboard.schema import league_schema
     from saleboard.streaming import feed as stream
 
     spec = _spec(spark, folder, spec_id)
-    work = fresh_folder(spark, "stream-league")
-    source = stream.read_feed(spark, folder, "auction_lots.parquet")
+    work = f"{store_for(spark, folder)}/stream-league-{_digest(spec)}"
+    source = stream.stream_table(spark, table_path(folder, "auction_lots"))
     stream.league_stream(source, [spec], f"{work}/league", f"{work}/checkpoint")
     return stream.read_league(spark, f"{work}/league").select(*[f.name for f in league_schema().fields])
 
@@ -472,8 +489,8 @@ def streaming_league_table(spark: SparkSession, folder: str, spec_id: int = DEFA
 def streaming_sale_totals(spark: SparkSession, folder: str) -> DataFrame:
     from saleboard.streaming import feed as stream
 
-    work = fresh_folder(spark, "stream-sales")
-    source = stream.read_feed(spark, folder, "auction_lots.parquet")
+    work = f"{store_for(spark, folder)}/stream-sales"
+    source = stream.stream_table(spark, table_path(folder, "auction_lots"))
     stream.sale_totals_stream(source, f"{work}/totals", f"{work}/checkpoint")
     return spark.read.schema(stream.SALE_TOTALS_SCHEMA).parquet(f"{work}/totals")
 
@@ -481,7 +498,7 @@ def streaming_sale_totals(spark: SparkSession, folder: str) -> DataFrame:
 def late_row_alerts(spark: SparkSession, folder: str) -> DataFrame:
     from saleboard.streaming import feed as stream
 
-    work = fresh_folder(spark, "stream-alerts")
-    source = stream.read_feed(spark, folder, "auction_lots.parquet")
+    work = f"{store_for(spark, folder)}/stream-alerts"
+    source = stream.stream_table(spark, table_path(folder, "auction_lots"))
     stream.late_row_alerts_stream(source, calendar_of(spark, folder), f"{work}/alerts", f"{work}/checkpoint")
     return stream.read_alerts(spark, f"{work}/alerts")

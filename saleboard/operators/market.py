@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleboard.functions.columns import ratio
-from saleboard.functions.seasons import fiscal_year_tag, sale_sequence
+from saleboard.functions.seasons import fiscal_year_tag, sale_sequence, sale_window_on_sale_no
 from saleboard.schema import QTY, VALUE
 
 def _w0():
@@ -40,10 +40,10 @@ def centre_season_summary(lots: DataFrame) -> DataFrame:
     return out.select("centre", "season", "lots", "qty", "value", ratio("value", "qty").alias("price"), "gardens", "buyers")
 
 
-def segment_rollup(lots: DataFrame, seq_lo: int = 14, seq_hi: int = 21) -> DataFrame:
+def segment_rollup(lots: DataFrame, from_sale: int = 14, to_sale: int = 21) -> DataFrame:
     """Per season, sums at four levels: (area, category, est_blf), (area,
     category), (area) and all, by grouping sets in one aggregation."""
-    rows = _kept(lots).filter(sale_sequence("sale_no").between(seq_lo, seq_hi))
+    rows = _kept(lots).filter(sale_window_on_sale_no("sale_no", from_sale, to_sale))
     sets = [
         ["season", "area", "category", "est_blf"],
         ["season", "area", "category"],

@@ -73,19 +73,16 @@ QUALITY_CHECKS = (
 def transaction_quality(lots: DataFrame, calendar: DataFrame, lag_days: int = DEFAULT_LAG_DAYS) -> DataFrame:
     """One row per check: how many lot rows fail it, and their share of all rows.
 
-    Identical rows are first collapsed with their multiplicity (the only wide
-    shuffle); every check is then a weighted count over the distinct rows."""
-    distinct = lots.groupBy(*LOT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    rows = with_calendar(distinct, calendar)
-    n = F.col("n")
+    The checks of single rows are counted in one pass within the tasks. Repeats
+    are counted apart, among the rows whose lot id occurs more than once."""
+    rows = with_calendar(lots, calendar)
 
     def weighted(cond: Column) -> Column:
-        return F.sum(F.when(cond, n).otherwise(F.lit(0)))
+        return F.count(F.when(cond, F.lit(1)))
 
     all_set = F.col("centre").isNotNull() & F.col("season").isNotNull() & F.col("sale_no").isNotNull()
     counts = {
-        "rows": F.sum(n),
-        "repeated_row": F.sum(n - 1),
+        "rows": F.count(F.lit(1)),
         "null_garden": weighted(F.col("garden").isNull()),
         "null_weight": weighted(F.col("total_weight").isNull()),
         "null_value": weighted(F.col("value").isNull()),
@@ -96,7 +93,10 @@ def transaction_quality(lots: DataFrame, calendar: DataFrame, lag_days: int = DE
         "unknown_sale": weighted(all_set & F.col("sale_date").isNull()),
         "late_row": weighted(F.col("delay_days") > lag_days),
     }
-    totals = rows.agg(*[F.coalesce(c, F.lit(0)).cast("long").alias(k) for k, c in counts.items()])
+    totals = rows.agg(*[c.alias(k) for k, c in counts.items()])
+    repeated = versions_of_repeated(lots).agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("repeated_row"))
+    # Both have one row.
+    totals = totals.withColumn("one", F.lit(1)).join(repeated.withColumn("one", F.lit(1)), "one")
     stacked = F.explode(
         F.array(*[F.struct(F.lit(k).alias("check"), F.col(k).alias("rows")) for k in QUALITY_CHECKS])
     )
@@ -108,17 +108,24 @@ def transaction_quality(lots: DataFrame, calendar: DataFrame, lag_days: int = DE
     )
 
 
+def versions_of_repeated(lots: DataFrame) -> DataFrame:
+    """The distinct rows, with their number `n`, of lot ids that occur more than
+    once. Only ids are counted over the whole feed; full rows are compared for
+    the few that repeat."""
+    ids = lots.groupBy("lot_id").count().where("count > 1").select("lot_id")
+    return lots.join(ids, "lot_id", "left_semi").groupBy(*LOT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+
+
 def duplicate_lots(lots: DataFrame) -> DataFrame:
     """Lot ids delivered more than once: copies, distinct versions (rows equal
     in every column, nulls equal), whether the copies agree, first and last load."""
-    versions = lots.groupBy(*LOT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    per_lot = versions.groupBy("lot_id").agg(
+    per_lot = versions_of_repeated(lots).groupBy("lot_id").agg(
         F.sum("n").alias("copies"),
         F.count(F.lit(1)).alias("versions"),
         F.min("loaded_at").alias("first_loaded"),
         F.max("loaded_at").alias("last_loaded"),
     )
-    return per_lot.filter(F.col("copies") > 1).select(
+    return per_lot.select(
         "lot_id",
         "copies",
         "versions",

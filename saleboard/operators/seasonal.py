@@ -246,7 +246,7 @@ def sale_consistency(tagged: DataFrame, entity: str = "garden") -> DataFrame:
     and spread (population standard deviation) of its sale-by-sale weighted
     prices. Lot rows are summed per sale first, then per entity."""
     rows = tagged.filter(F.col(entity).isNotNull())
-    per_sale = rows.groupBy("spec_id", "season", entity, "sale_seq").agg(
+    per_sale = rows.groupBy("spec_id", "season", entity, "sale_seq", "sale_no").agg(
         F.sum(F.coalesce("total_weight", F.lit(0).cast(QTY))).alias("qty"),
         F.sum(F.coalesce("value", F.lit(0).cast(VALUE))).alias("value"),
     )
@@ -379,17 +379,17 @@ def sale_price_momentum(tagged: DataFrame) -> DataFrame:
 
     Lot rows are summed per sale first; the lag window then runs over at most
     one row per sale of a season."""
-    per_sale = tagged.groupBy("spec_id", "season", "sale_seq").agg(
+    per_sale = tagged.groupBy("spec_id", "season", "sale_seq", "sale_no").agg(
         F.count(F.lit(1)).alias("lots"),
         F.sum(F.coalesce("total_weight", F.lit(0).cast(QTY))).alias("qty"),
         F.sum(F.coalesce("value", F.lit(0).cast(VALUE))).alias("value"),
     )
     priced = per_sale.withColumn("price", ratio("value", "qty"))
-    w = Window.partitionBy("spec_id", "season").orderBy("sale_seq")
+    w = Window.partitionBy("spec_id", "season").orderBy("sale_seq", "sale_no")
     return priced.select(
         "spec_id",
         "season",
-        shown_sale("sale_seq").alias("sale_no"),
+        "sale_no",
         "sale_seq",
         "lots",
         "qty",
@@ -641,7 +641,7 @@ FROM b
 
 SALE_CONSISTENCY_SQL = f"""
 WITH s AS (
-    SELECT spec_id, season, garden, sale_seq,
+    SELECT spec_id, season, garden, sale_seq, sale_no,
            CAST(SUM(coalesce(value, 0)) AS DOUBLE) / NULLIF(CAST(SUM(coalesce(total_weight, 0)) AS DOUBLE), 0) + 0.0
                AS price
     FROM ({SPEC_ROWS_BASE_SQL_REF}) AS r
@@ -744,16 +744,16 @@ FROM t
 
 SALE_PRICE_MOMENTUM_SQL = f"""
 WITH s AS (
-    SELECT spec_id, season, sale_seq, COUNT(*) AS lots,
+    SELECT spec_id, season, sale_seq, sale_no, COUNT(*) AS lots,
            SUM(coalesce(total_weight, 0)) AS qty,
            CAST(SUM(coalesce(value, 0)) AS DOUBLE) / NULLIF(CAST(SUM(coalesce(total_weight, 0)) AS DOUBLE), 0) + 0.0
                AS price
     FROM ({SPEC_ROWS_BASE_SQL_REF}) AS r
-    GROUP BY spec_id, season, sale_seq
+    GROUP BY spec_id, season, sale_seq, sale_no
 )
-SELECT spec_id, season, CASE WHEN sale_seq > 52 THEN sale_seq - 52 ELSE sale_seq END AS sale_no, sale_seq,
+SELECT spec_id, season, sale_no, sale_seq,
        lots, qty, price,
-       price - lag(price) OVER (PARTITION BY spec_id, season ORDER BY sale_seq) AS price_change
+       price - lag(price) OVER (PARTITION BY spec_id, season ORDER BY sale_seq, sale_no) AS price_change
 FROM s
 """
 

@@ -1,15 +1,14 @@
 """The detail extract taken from SQL text with bound parameters.
 
-The statement is fixed text (detail_extract.sql); a report definition only
-supplies parameter values, never spliced text. The sale window is passed twice:
-as the season-order bounds that define it, and as two plain ranges on the raw
-sale number that Spark can push into the scan.
+A report definition supplies parameter values, never text: the statement
+(detail_extract.sql) only has one parameter name for each value of its lists.
+The sale window is two plain ranges on the raw sale number, which Spark can push
+into the scan.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from saleboard.functions.seasons import LAST_CLOSING_SALE, SEASON_LENGTH
 from saleboard.plans.sql import load_sql
@@ -26,20 +25,16 @@ def _raw_ranges(lo: int, hi: int) -> list[tuple[int, int]]:
     return [closing if closing[0] <= closing[1] else (1, 0), ordinary]
 
 
-def extract_parameters(spec: ReportSpec) -> dict:
-    def arr(values):
-        return F.array(*[F.lit(v) for v in values])
+LISTS = ("areas", "centres", "categories", "est_blf")
+
 
+def extract_parameters(spec: ReportSpec) -> dict:
+    """The definition's constants by parameter name, each list value on its own."""
     (lo1, hi1), (lo2, hi2) = _raw_ranges(spec.seq_lo, spec.seq_hi)
-    return {
-        "areas": arr(spec.areas),
-        "centres": arr(spec.centres),
-        "categories": arr(spec.categories),
-        "est_blf": arr(spec.est_blf),
+    listed = {f"{name}_{k}": value for name in LISTS for k, value in enumerate(getattr(spec, name))}
+    return listed | {
         "cur_season": spec.cur_season,
         "prev_season": spec.prev_season,
-        "seq_lo": spec.seq_lo,
-        "seq_hi": spec.seq_hi,
         "raw_lo_1": lo1,
         "raw_hi_1": hi1,
         "raw_lo_2": lo2,
@@ -49,6 +44,8 @@ def extract_parameters(spec: ReportSpec) -> dict:
 
 def sql_extract(lots: DataFrame, spec: ReportSpec, statement: str | None = None) -> DataFrame:
     """Run the extract statement over `lots` with the definition's constants
-    bound as named parameters."""
+    bound as named parameters. The statement gets only the parameters' names."""
     text = statement if statement is not None else load_sql("detail_extract")
+    for name in LISTS:
+        text = text.replace(f"{{{name}}}", ", ".join(f":{name}_{k}" for k in range(len(getattr(spec, name)))))
     return lots.sparkSession.sql(text, args=extract_parameters(spec), lots=lots)

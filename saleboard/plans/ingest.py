@@ -94,13 +94,16 @@ def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
 def refresh_sale(lots: DataFrame, store: str, season: int, sale_no: int) -> DataFrame:
     """Replace one weekly sale in the stored table (and its quarantined rows)
     with the feed's current rows for it; other sales are untouched. The feed
-    is read with the sale's predicates pushed into the scan. A static
-    partition overwrite also empties the sale when the feed no longer has any
-    row for it."""
+    is read with the sale's predicates pushed into the scan. New rows are
+    swapped in when their write has committed, so a refresh that fails leaves
+    the stored sale as it was. What the feed no longer has is emptied last."""
     spark = lots.sparkSession
     one_sale = labelled(lots.filter((F.col("season") == season) & (F.col("sale_no") == sale_no)))
-    for kind in (USABLE, QUARANTINED):
-        rows = one_sale.filter(F.col("kind") == kind)
-        replace_partition(rows, _root(store), STORED_SCHEMA, {"kind": kind, "season": season, "sale_no": sale_no})
+    present = {r["kind"] for r in one_sale.select("kind").distinct().collect()}
+    if present:
+        write_partitions(one_sale, _root(store), KINDS_PARTITIONS)
+    for kind in {USABLE, QUARANTINED} - present:
+        empty = one_sale.limit(0)
+        replace_partition(empty, _root(store), STORED_SCHEMA, {"kind": kind, "season": season, "sale_no": sale_no})
     stored = read_transactions(spark, store)
     return stored.filter((F.col("season") == season) & (F.col("sale_no") == sale_no))

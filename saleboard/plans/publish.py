@@ -4,17 +4,18 @@ Layout of a store folder:
 
     reports/        single league tables, partitioned by report
     report_headers/ their header lines, partitioned by report
-    pack/           the pack's numeric rows, partitioned by report
-    headers/        header lines of the pack's reports, partitioned by report
-    status/         report_status rows of the pack, partitioned by report
-    display/        the published display text, partitioned by report
-    pack_log/       one row per report stored completely, appended after commit
-
-A report becomes visible in the pack only once its row is in `pack_log`, which
-is appended after the job that wrote the report has committed. A stopped run
-restarted with the same run id skips the reports already logged and rewrites
-the rest, whose partitions are replaced as a whole, so no report is ever
-partial or doubled.
+    pack/           the pack's numeric rows, partitioned by report and run
+    headers/        header lines of the pack's reports, likewise
+    status/         report_status rows of the pack, likewise
+    display/        the published display text, likewise
+    rejected/       definitions that a run left out, with their problems, by run
+    pack_log/       one row per report and run stored completely
+
+A run's reports become visible only once they are in `pack_log`, which is
+appended after everything else of the run has been written; until then readers
+see the whole of the run before it. Earlier runs are kept, so that they can be
+compared. A stopped run restarted with the same run id skips the reports already
+logged and rewrites the rest, whose partitions are replaced as a whole.
 """
 
 from __future__ import annotations
@@ -22,11 +23,12 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from saleboard.operators import header as hdr
-from saleboard.operators.display import display_rows
+from saleboard.operators.display import DISPLAY_SCHEMA, display_rows
 from saleboard.operators.league import league_from_pivot
 from saleboard.plans import reports
 from saleboard.schema import HEADER_LINE_SCHEMA, PACK_SCHEMA, STATUS_SCHEMA, league_schema
@@ -39,9 +41,10 @@ from saleboard.sinks.store import (
     write_partitions,
 )
 from saleboard.sources.local import small_frame
-from saleboard.spec import ReportSpec, pack_names, require_valid
+from saleboard.spec import ReportSpec, pack_names, require_valid, runnable
 
 LOG_SCHEMA = "report string, report_order int, run_id string, committed_at timestamp"
+REJECTED_SCHEMA = "spec_id int, report_name string, problems array<string>, run_id string"
 
 
 def _path(store: str, table: str) -> str:
@@ -55,13 +58,6 @@ def _frozen(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _clear(spark: SparkSession, store: str, table: str, schema, report: str) -> None:
-    """Empty one report's partition of a stored table, if the table exists."""
-    path = _path(store, table)
-    if table_exists(spark, path):
-        replace_partition(small_frame(spark, [], schema), path, schema, {"report": report})
-
-
 # ---------------------------------------------------------------- single reports
 
 
@@ -114,27 +110,78 @@ def logged_reports(spark: SparkSession, store: str, run_id: str | None = None) -
     return log.select("report").distinct()
 
 
+def complete_runs(spark: SparkSession, store: str) -> DataFrame:
+    """(report, run_id, age): the runs in which each report was stored
+    completely, the latest with age 1. Rows are reports of runs, not lots."""
+    path = _path(store, "pack_log")
+    log = spark.read.schema(LOG_SCHEMA).parquet(path) if table_exists(spark, path) else small_frame(spark, [], LOG_SCHEMA)
+    runs = log.groupBy("report", "run_id").agg(F.max("committed_at").alias("committed_at"))
+    latest = Window.partitionBy("report").orderBy(F.desc("committed_at"), F.desc("run_id"))
+    return runs.select("report", "run_id", F.row_number().over(latest).alias("age"))
+
+
+def _with_run(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("run_id", T.StringType())])
+
+
+def _latest(spark: SparkSession, store: str, table: str, schema: T.StructType) -> DataFrame:
+    rows = read_stored(spark, _path(store, table), _with_run(schema))
+    runs = complete_runs(spark, store).filter(F.col("age") == 1).select("report", "run_id")
+    return rows.join(runs, ["report", "run_id"], "left_semi").select(*[f.name for f in schema.fields])
+
+
 def read_pack(spark: SparkSession, store: str) -> DataFrame:
-    """The stored pack, limited to reports whose storing completed."""
-    pack = read_stored(spark, _path(store, "pack"), PACK_SCHEMA)
-    done = F.broadcast(logged_reports(spark, store))
-    return pack.join(done, "report", "left_semi").select(*[f.name for f in PACK_SCHEMA.fields])
+    """The stored pack: each report from its latest complete run."""
+    return _latest(spark, store, "pack", PACK_SCHEMA)
 
 
 def read_status(spark: SparkSession, store: str) -> DataFrame:
-    status = read_stored(spark, _path(store, "status"), STATUS_SCHEMA)
-    done = F.broadcast(logged_reports(spark, store))
-    return status.join(done, "report", "left_semi").select(*[f.name for f in STATUS_SCHEMA.fields])
+    return _latest(spark, store, "status", STATUS_SCHEMA)
 
 
 def read_headers(spark: SparkSession, store: str) -> DataFrame:
-    return read_stored(spark, _path(store, "headers"), HEADER_LINE_SCHEMA)
+    return _latest(spark, store, "headers", HEADER_LINE_SCHEMA)
 
 
 def read_display(spark: SparkSession, store: str) -> DataFrame:
-    from saleboard.operators.display import DISPLAY_SCHEMA
-
-    return read_stored(spark, _path(store, "display"), DISPLAY_SCHEMA)
+    return _latest(spark, store, "display", DISPLAY_SCHEMA)
+
+
+def read_rejected(spark: SparkSession, store: str, run_id: str) -> DataFrame:
+    """The definitions that a run left out, and why."""
+    path = _path(store, "rejected")
+    found = spark.read.schema(REJECTED_SCHEMA).parquet(path) if table_exists(spark, path) else small_frame(spark, [], REJECTED_SCHEMA)
+    return found.filter(F.col("run_id") == run_id).drop("run_id")
+
+
+FIGURES = ("cur_qty", "cur_price", "cur_rank", "prev_qty", "prev_price", "prev_rank")
+
+
+def pack_changes(spark: SparkSession, store: str) -> DataFrame:
+    """The rows of each report whose figures or ranks differ between its two
+    latest complete runs, with both values. Gardens pair up by their exact name,
+    total rows only with each other. A row that only one run has is listed with
+    nulls for the other; a report stored once has no changes."""
+    runs = complete_runs(spark, store).filter(F.col("age") <= 2)
+    compared = runs.filter(F.col("age") == 2).select("report")
+    rows = read_stored(spark, _path(store, "pack"), _with_run(PACK_SCHEMA)).join(runs, ["report", "run_id"])
+    rows = rows.join(compared, "report", "left_semi").withColumn("total", F.col("row_kind") == "total")
+
+    def side(age: int, name: str) -> DataFrame:
+        values = [F.col(c).alias(f"{name}_{c}") for c in FIGURES]
+        return rows.filter(F.col("age") == age).select("report", "garden", "total", F.col("row_kind").alias(f"{name}_kind"), *values)
+
+    old, new = side(2, "old").alias("o"), side(1, "new").alias("n")
+    same = (F.col("o.report") == F.col("n.report")) & (F.col("o.total") == F.col("n.total")) & (F.col("o.total") | F.col("o.garden").eqNullSafe(F.col("n.garden")))
+    moved = F.col("old_kind").isNull() | F.col("new_kind").isNull()
+    for c in FIGURES:
+        moved |= ~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+    return old.join(new, same, "full").filter(moved).select(
+        F.coalesce("n.report", "o.report").alias("report"),
+        F.coalesce("new_kind", "old_kind").alias("row_kind"),
+        F.coalesce("n.garden", "o.garden").alias("garden"),
+        *[f"{side}_{c}" for c in FIGURES for side in ("old", "new")],
+    )
 
 
 def run_pack(
@@ -149,10 +196,14 @@ def run_pack(
     """Produce and store the pack (or the named reports of it) in one pass over
     the lots: numeric rows, header lines and statuses, and with `display` the
     published text. Returns the run id. With `resume`, reports already logged
-    under `run_id` are skipped."""
+    under `run_id` are skipped. Definitions that cannot run are left out and
+    stored with their problems (`read_rejected`); the others are produced."""
     spark = lots.sparkSession
-    require_valid(specs)
     run_id = run_id or uuid.uuid4().hex
+    specs, rejected = runnable(specs)
+    if rejected:
+        rows = small_frame(spark, [(*r, run_id) for r in rejected], REJECTED_SCHEMA)
+        write_partitions(rows, _path(store, "rejected"), ["run_id"])
     names = pack_names(specs)
     wanted = [s for s in specs if only is None or names[s.spec_id][0] in set(only)]
     if resume:
@@ -162,30 +213,19 @@ def run_pack(
         return run_id
     pivot = _frozen(reports.pack_pivot(lots, wanted, header=True))
     pack = reports.pack_from_pivot(pivot, specs)
-    write_partitions(pack, _path(store, "pack"), ["report"])
+
+    def write(rows: DataFrame, table: str) -> None:
+        write_partitions(rows.withColumn("run_id", F.lit(run_id)), _path(store, table), ["report", "run_id"])
+
+    write(pack, "pack")
     lines = hdr.header_lines(reports.header_from_specs_pivot(pivot, specs, wanted))
-    write_partitions(lines, _path(store, "headers"), ["report"])
-    # Reports that now have no rows must not keep rows from an earlier run.
-    present = {r["report"] for r in pack.select("report").distinct().collect()}
-    emptied = [names[s.spec_id][0] for s in wanted if names[s.spec_id][0] not in present]
-    for name in emptied:
-        _clear(spark, store, "pack", PACK_SCHEMA, name)
-        _clear(spark, store, "headers", HEADER_LINE_SCHEMA, name)
+    write(lines, "headers")
     status = reports.status_from_pivot(pivot, specs).join(
         F.broadcast(small_frame(spark, [(names[s.spec_id][0],) for s in wanted], "report string")), "report"
     )
-    write_partitions(status.select(*[f.name for f in STATUS_SCHEMA.fields]), _path(store, "status"), ["report"])
+    write(status.select(*[f.name for f in STATUS_SCHEMA.fields]), "status")
     if display:
-        stored = read_stored(spark, _path(store, "pack"), PACK_SCHEMA).join(
-            F.broadcast(small_frame(spark, [(names[s.spec_id][0],) for s in wanted], "report string")),
-            "report",
-            "left_semi",
-        )
-        write_partitions(display_rows(stored), _path(store, "display"), ["report"])
-        from saleboard.operators.display import DISPLAY_SCHEMA
-
-        for name in emptied:
-            _clear(spark, store, "display", DISPLAY_SCHEMA, name)
+        write(display_rows(pack), "display")
     now = datetime.now(timezone.utc)
     log = small_frame(
         spark,
@@ -199,7 +239,8 @@ def publish_pack(lots: DataFrame, specs: list[ReportSpec], store: str) -> DataFr
     """Store the whole pack with its headers, statuses and display text, and
     return the display rows in pack order."""
     run_pack(lots, specs, store, display=True)
-    return read_display(lots.sparkSession, store).orderBy("report_order", "position")
+    names = [name for name, _ in pack_names(runnable(specs)[0]).values()]
+    return read_display(lots.sparkSession, store).filter(F.col("report").isin(names)).orderBy("report_order", "position")
 
 
 def refresh_report(lots: DataFrame, specs: list[ReportSpec], spec_id: int, store: str) -> DataFrame:

@@ -8,7 +8,7 @@ category, est_blf) for segments. Several keys are computed in one pass.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +23,20 @@ from saleboard.spec import ReportSpec, require_valid
 
 
 def _ts(value: str | datetime):
-    return F.lit(value).cast("timestamp")
+    """A load moment; text without a zone is UTC, as load times are."""
+    moment = datetime.fromisoformat(value) if isinstance(value, str) else value
+    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc))
+
+
+def loaded_by(lots: DataFrame, moment: str | datetime) -> DataFrame:
+    """The lot rows that had reached the feed at a moment."""
+    return lots.filter(F.col("loaded_at") <= _ts(moment))
 
 
 def as_of_league_table(lots: DataFrame, spec: ReportSpec, as_of: str | datetime) -> DataFrame:
     """The report as it stood at `as_of`: only lot rows loaded by then count."""
     require_valid([spec])
-    loaded = lots.filter(F.col("loaded_at") <= _ts(as_of))
+    loaded = loaded_by(lots, as_of)
     league = league_table(tag_spec_rows(loaded, [spec]), ["spec_id"])
     return league.select(F.lit(spec.report_name).alias("report"), *[f.name for f in league_schema().fields][1:])
 

@@ -1,6 +1,6 @@
 """Readers for the input tables, each with a declared schema.
 
-The file schema is checked against the declared one before any row is read: a
+The schema of every file is checked against the declared one before any row is read: a
 missing column, or one whose stored type cannot be read as the declared type,
 fails the read with the column's name. Extra columns are ignored. Rows are then
 read with the declared schema, so Spark prunes columns and pushes filters into
@@ -9,6 +9,9 @@ the Parquet scan as usual.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -49,13 +52,25 @@ def check_schema(stored: T.StructType, declared: T.StructType, table: str) -> No
             )
 
 
+def file_schemas(spark: SparkSession, path: str) -> list[T.StructType]:
+    """The schemas of a table's files, from their footers. Spark takes one
+    file's schema for the whole table, and would read a column that another
+    file lacks as nulls. The footers are read by small jobs side by side."""
+    table = spark.read.parquet(path)
+    files = table.inputFiles()
+    if len(files) < 2:
+        return [table.schema]
+    reader = spark.read.option("basePath", path)  # keeps partition columns
+    with ThreadPoolExecutor(16) as pool:
+        return list(pool.map(lambda file: reader.parquet(unquote(file)).schema, files))
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, table: str) -> DataFrame:
     """Read a Parquet table with a declared schema after checking the stored one."""
-    stored = spark.read.parquet(path).schema  # footer metadata only
-    check_schema(stored, schema, table)
-    exact = all(
-        {f.name: f.dataType for f in stored.fields}[d.name] == d.dataType for d in schema.fields
-    )
+    found = file_schemas(spark, path)
+    for stored in found:
+        check_schema(stored, schema, table)
+    exact = all({f.name: f.dataType for f in x.fields}[d.name] == d.dataType for x in found for d in schema.fields)
     if exact:
         return spark.read.schema(schema).parquet(path)
     # Narrower stored types are read as stored and widened by a projection.

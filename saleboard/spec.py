@@ -18,13 +18,6 @@ from saleboard.functions.seasons import sale_sequence_of
 from saleboard.schema import SPEC_SCHEMA
 from saleboard.sources.local import small_frame
 
-# Upper bound on the number of report definitions handled in one run. The
-# definitions are configuration, read once on the driver to build literal scan
-# predicates and broadcast as a lookup; beyond this bound a run is refused
-# rather than broadcasting an unchecked table.
-MAX_SPECS = 10_000
-
-
 @dataclass(frozen=True)
 class ReportSpec:
     spec_id: int
@@ -108,13 +101,11 @@ def specs_frame(spark: SparkSession, specs: list[ReportSpec] | tuple[ReportSpec,
     return small_frame(spark, [s.as_row() for s in specs], SPEC_SCHEMA)
 
 
-def collect_specs(specs: DataFrame, limit: int = MAX_SPECS) -> list[ReportSpec]:
-    """Bring a (small, bounded) definitions table to the driver, in spec_id order."""
-    rows = specs.orderBy("spec_id").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} report definitions; refusing to broadcast them")
+def collect_specs(specs: DataFrame) -> list[ReportSpec]:
+    """The report definitions in spec_id order. They are configuration, written
+    by people, and become literal conditions of the lot scan."""
     out = []
-    for r in rows:
+    for r in specs.orderBy("spec_id").collect():
         out.append(
             ReportSpec(
                 spec_id=r["spec_id"],
@@ -199,6 +190,13 @@ def require_valid(specs: list[ReportSpec]) -> None:
         raise ValueError(f"invalid report definitions: {bad}")
 
 
+def runnable(specs: list[ReportSpec]) -> tuple[list[ReportSpec], list[tuple[int, str, list[str]]]]:
+    """The definitions that can run, and (spec_id, report_name, problem codes)
+    of the others."""
+    bad = [(s.spec_id, s.report_name, found) for s in specs if (found := problems_of(s))]
+    return [s for s in specs if not problems_of(s)], bad
+
+
 def unique_report_names(names: list[str]) -> list[str]:
     """Pack names in spec order: a name already taken gets '_copy' appended,
     repeatedly, until it differs from every name assigned before it."""

@@ -46,6 +46,15 @@ def read_feed(
     return reader.parquet(folder)
 
 
+def stream_table(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table as a stream: all files of its folder, or the one file."""
+    name = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = name.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(name).isDirectory():
+        return read_feed(spark, path)
+    return read_feed(spark, str(name.getParent().toString()), name.getName())
+
+
 def _run(writer, available_now: bool = True):
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:

@@ -69,7 +69,7 @@ def test_resume_after_stop_mid_write(spark, scratch):
     # A writer stopped half-way left one stray row in the last report's folder.
     reports.report_pack(lots, specs).filter(F.col("report") == "SECOND").limit(1).drop("report").write.mode(
         "append"
-    ).parquet(f"{scratch}/pack/report=SECOND")
+    ).parquet(f"{scratch}/pack/report=SECOND/run_id=run-1")
     assert "SECOND" not in {r.report for r in publish.read_pack(spark, scratch).collect()}
     publish.run_pack(lots, specs, scratch, run_id="run-1", resume=True)
     assert sorted(publish.read_pack(spark, scratch).collect()) == sorted(reports.report_pack(lots, specs).collect())
