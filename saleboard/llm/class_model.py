@@ -95,6 +95,11 @@ def _xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
+def _by_class(bigrams: np.ndarray, own: np.ndarray, classes: int) -> np.ndarray:
+    """Each element's followers, counted by class."""
+    return np.stack([np.bincount(own, row, classes) for row in bigrams])
+
+
 def cluster(bigrams: np.ndarray, classes: int = CLASSES, rounds: int = 12) -> np.ndarray:
     """The class of each element, by the exchange algorithm. `bigrams` counts
     pairs (previous, next); the last element, the end, keeps a class of its
@@ -106,7 +111,7 @@ def cluster(bigrams: np.ndarray, classes: int = CLASSES, rounds: int = 12) -> np
     own[order] = np.arange(size - 1) % (classes - 1)
     own[-1] = classes - 1
     table = np.zeros((classes, classes))
-    np.add.at(table, (own[:, None], own[None, :]), bigrams)
+    np.add.at(table, own, _by_class(bigrams, own, classes))
     for _ in range(rounds):
         moved = 0
         for x in order:
@@ -153,14 +158,14 @@ def learn(texts: DataFrame) -> Model:
     """Count and cluster the words of all `texts`."""
     found = texts.select("text").mapInArrow(_word_counts, "word long, ending long, n long")
     counts = stored(found.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")), "words")
-    endings = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
+    endings = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow().to_pandas()
     ends = texts.count()
     tokens, distinct = int(endings["n"].sum()) + ends, int(endings["words"].sum()) + (ends > 0)
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow().to_pandas()
 
     elements = Elements(np.sort(top["word"].to_numpy(np.int64)[:OWN].view(U64)))
     pairs = texts.select("text").mapInArrow(lambda x: _bigrams(x, elements), "pair long, n long")
-    pairs = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    pairs = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     bigrams = np.zeros(elements.size**2)
     bigrams[pairs["pair"].to_numpy(np.int64)] = pairs["n"]
     bigrams = bigrams.reshape(elements.size, -1)
@@ -172,7 +177,7 @@ def learn(texts: DataFrame) -> Model:
     np.subtract.at(words, top["ending"].to_numpy(np.int64)[:OWN], 1)
     words[ENDINGS:] = 1
     table = np.zeros((CLASSES, CLASSES))
-    np.add.at(table, (own[:, None], own[None, :]), bigrams)
+    np.add.at(table, own, _by_class(bigrams, own, CLASSES))
     size, width = table.sum(axis=0), np.bincount(own, words, CLASSES)
     overall = (size + 1) / (size + 1).sum()
     transition = (table + overall) / (table.sum(axis=1, keepdims=True) + 1)

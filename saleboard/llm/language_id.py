@@ -80,7 +80,7 @@ def learn(documents: DataFrame) -> tuple[list[str], np.ndarray]:
     table = np.full((len(labels) + 1, TRIGRAMS), 0.5)
     if labels:
         cells = labelled.where(F.col("lang").isin(labels)).mapInArrow(lambda x: _trigram_counts(x, labels), "cell long, n long")
-        found = cells.groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+        found = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow().to_pandas()
         table.ravel()[found["cell"].to_numpy(np.int64)] += found["n"].to_numpy(np.float64)
     return [*labels, UNDETERMINED], np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
 

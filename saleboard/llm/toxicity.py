@@ -72,7 +72,7 @@ def _character_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def character_model(documents: DataFrame) -> np.ndarray:
     """log P(character | the three before it in its word), from every text."""
-    found = documents.select("text").mapInArrow(_character_counts, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toPandas()
+    found = documents.select("text").mapInArrow(_character_counts, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     four = np.zeros(SYMBOLS**4)
     four[found["code"].to_numpy(np.int64)] = found["n"]
     return smoothed(four.reshape((SYMBOLS,) * 4))
@@ -199,7 +199,7 @@ def learn(labelled: DataFrame, model: np.ndarray) -> Lexicon:
         + F.when(rest > 0, rest * F.log(rest / (F.col("texts") * F.lit(max(1 - share, 1e-9))))).otherwise(0.0)
     )
     least = 2 * float(np.log(max(counts.count(), 2)))
-    best = found.withColumn("evidence", ratio).where(F.col("evidence") > least).orderBy(F.desc("evidence"), "word").limit(LEXICON).toPandas()
+    best = found.withColumn("evidence", ratio).where(F.col("evidence") > least).orderBy(F.desc("evidence"), "word").limit(LEXICON).toArrow().to_pandas()
     best = best.sort_values("word")
     ones, zeros = best["toxic"].to_numpy(float), (best["texts"] - best["toxic"]).to_numpy(float)
     weights = np.log((ones + 0.5) / (toxic + 1)) - np.log((zeros + 0.5) / (clean + 1))
@@ -211,7 +211,7 @@ def calibrated(labelled: DataFrame, model: np.ndarray, lexicon: Lexicon) -> Lexi
     if not len(lexicon.words):
         return lexicon
     sums = labelled.mapInArrow(lambda x: _scored(x, model, lexicon._replace(base=0.0), raw=True), "label long, score double")
-    seen = sums.groupBy(F.round("score", 1).alias("sum")).agg(F.sum("label").alias("ones"), F.count("*").alias("n")).toPandas()
+    seen = sums.groupBy(F.round("score", 1).alias("sum")).agg(F.sum("label").alias("ones"), F.count("*").alias("n")).toArrow().to_pandas()
     x = np.stack([np.ones(len(seen)), seen["sum"].to_numpy(float)], axis=1)
     ones, n, fit = seen["ones"].to_numpy(float), seen["n"].to_numpy(float), np.array([lexicon.base, 1.0])
     for _ in range(50):  # Newton steps, with a slight pull towards the start
