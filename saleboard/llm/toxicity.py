@@ -33,9 +33,22 @@ from saleboard.llm.words import NOT_SPACE, U64, hash_of, pieces, split
 
 #: Letters that a character may stand for.
 LOOKALIKES = {
-    "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
-    "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c",
-}
+    "0": "o",
+    "1": "il",
+    "3": "e",
+    "4": "a",
+    "5": "s",
+    "6": "g",
+    "7": "t",
+    "8": "b",
+    "9": "g",
+    "@": "a",
+    "$": "s",
+    "!": "i",
+    "|": "il",
+    "+": "t",
+    "(": "c",
+}
 #: Costs of reading a character as other than itself (natural log).
 SWAP, DROP_REPEATED, DROP_BETWEEN = 0.7, 0.7, 0.5
 #: States of the character model: word border, a-z, anything else.
