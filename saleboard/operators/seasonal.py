@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from saleboard.functions.columns import ratio
 from saleboard.functions.rounding import round2
-from saleboard.functions.seasons import shown_sale
 from saleboard.operators import league as lg
 from saleboard.schema import QTY, VALUE
 
