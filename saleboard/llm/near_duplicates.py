@@ -145,8 +145,8 @@ def text_groups(documents: DataFrame, threshold: float = THRESHOLD, bands: int =
     pairs = members.groupBy(F.col("key").alias("a")).agg(F.min("low").alias("b")).where("a > b")
     links = _links(pairs, texts, threshold)
     # Then bucket mates that are still apart.
-    signed = texts.mapInArrow(lambda x: _signed(x, bands * rows), "key long, text string, signature binary")
-    more = _mates(members.select("key", "band"), components(links), signed).mapInArrow(lambda x: _linked(x, threshold), "a long, b long")
+    mates = _mates(members.select("key", "band"), components(links), texts, bands * rows)
+    more = mates.mapInArrow(lambda x: _linked(x, threshold), "a long, b long")
     return components(links.unionByName(stored(more, "links")))
 
 
@@ -157,8 +157,9 @@ def _signed(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("text"), rows], ["key", "text", "signature"])
 
 
-def _mates(members: DataFrame, parts: DataFrame, signed: DataFrame) -> DataFrame:
-    """The texts of buckets that hold several parts, sorted for `_linked`. A
+def _mates(members: DataFrame, parts: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """The texts of buckets that hold several parts, with signatures of `size`
+    registers, sorted for `_linked`. Other texts get no second signature. A
     bucket is split into blocks, and any two of its blocks meet in one place, so
     that a large bucket spreads over many tasks."""
     placed = stored(members.join(parts, "key", "left").withColumn("part", F.coalesce("part", "key")), "placed")
@@ -166,7 +167,9 @@ def _mates(members: DataFrame, parts: DataFrame, signed: DataFrame) -> DataFrame
     blocks = F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")
     split_up = placed.join(buckets.select("band", blocks), "band").withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
     met = split_up.select("key", "part", "band", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
-    met = met.select("key", "part", "band", "block", F.least("block", "with").alias("x"), F.greatest("block", "with").alias("y"))
+    met = stored(met.select("key", "part", "band", "block", F.least("block", "with").alias("x"), F.greatest("block", "with").alias("y")), "met")
+    apart = texts.join(met.select("key").distinct(), "key", "left_semi")
+    signed = apart.mapInArrow(lambda x: _signed(x, size), "key long, text string, signature binary")
     return met.join(signed, "key").repartition("band", "x", "y").sortWithinPartitions("band", "x", "y", "block")
 
 
