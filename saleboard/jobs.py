@@ -311,7 +311,7 @@ def report_header_wrapped(spark: SparkSession, folder: str) -> DataFrame:
 
         return small_frame(spark, [], HEADER_SCHEMA)
     # Named as in the pack of all definitions.
-    return reports.header_from_specs_pivot(reports.pack_pivot(lots_of(spark, folder), wrapped), specs, wrapped)
+    return reports.header_from_specs_pivot(reports.header_pivot(lots_of(spark, folder), wrapped), specs, wrapped)
 
 
 def header_lines(spark: SparkSession, folder: str) -> DataFrame:

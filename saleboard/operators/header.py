@@ -34,6 +34,21 @@ def _flag(column: str, i: int) -> str:
     return f"h_{column}_{i}"
 
 
+def _facts(values: dict[str, list[str]], entity: str) -> list[Column]:
+    flags = [
+        F.max(F.when(F.col(col) == v, F.lit(1))).alias(_flag(col, i))
+        for _, col, _ in HEADER_LISTS
+        for i, v in enumerate(_byte_order(values[col]))
+    ]
+    return [*flags, F.max("sale_seq").alias("h_max_seq"), F.count(entity).alias("h_named")]
+
+
+def header_facts(tagged: DataFrame, keys: list[str], values: dict[str, list[str]], entity: str = "garden") -> DataFrame:
+    """The header facts of `pivot_with_header` alone, for jobs that need no
+    league table: each row is aggregated once, not once per grouping set."""
+    return tagged.groupBy(*keys, "season", "fin_year").agg(*_facts(values, entity)).withColumn("is_header", F.lit(True))
+
+
 def pivot_with_header(
     tagged: DataFrame, keys: list[str], values: dict[str, list[str]], entity: str = "garden"
 ) -> DataFrame:
@@ -41,17 +56,10 @@ def pivot_with_header(
     facts per (keys, season, fin_year) (rows with `is_header` true), from one
     aggregation. `values` lists, per segment column, every value a qualifying
     row can hold (the union of the definitions' lists)."""
-    flags = [
-        F.max(F.when(F.col(col) == v, F.lit(1))).alias(_flag(col, i))
-        for _, col, _ in HEADER_LISTS
-        for i, v in enumerate(_byte_order(values[col]))
-    ]
     sets = [[*keys, "cutoff", entity], [*keys, "season", "fin_year"]]
     out = tagged.groupingSets(sets, *keys, "cutoff", entity, "season", "fin_year").agg(
         *season_sums(),
-        *flags,
-        F.max("sale_seq").alias("h_max_seq"),
-        F.count(entity).alias("h_named"),
+        *_facts(values, entity),
         (F.grouping("season") == 0).alias("is_header"),
     )
     return out

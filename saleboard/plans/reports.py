@@ -56,6 +56,12 @@ def pack_pivot(lots: DataFrame, specs: list[ReportSpec], entity: str = "garden",
     return season_pivot(tagged, KEYS, entity)
 
 
+def header_pivot(lots: DataFrame, specs: list[ReportSpec]) -> DataFrame:
+    """The header facts per (spec, season, fin_year), without season sums."""
+    require_valid(specs)
+    return hdr.header_facts(tag_spec_rows(lots, specs), KEYS, segment_values(specs))
+
+
 def _league_rows(pivot: DataFrame) -> DataFrame:
     return pivot.filter(~F.col("is_header")) if "is_header" in pivot.columns else pivot
 
@@ -92,11 +98,11 @@ def report_pack(lots: DataFrame, specs: list[ReportSpec]) -> DataFrame:
 
 
 def report_status(lots: DataFrame, specs: list[ReportSpec]) -> DataFrame:
-    return status_from_pivot(pack_pivot(lots, specs), specs)
+    return status_from_pivot(header_pivot(lots, specs), specs)
 
 
 def report_header(lots: DataFrame, specs: list[ReportSpec]) -> DataFrame:
-    return header_from_specs_pivot(pack_pivot(lots, specs), specs)
+    return header_from_specs_pivot(header_pivot(lots, specs), specs)
 
 
 def report_header_lines(lots: DataFrame, specs: list[ReportSpec]) -> DataFrame:
@@ -127,6 +133,7 @@ __all__ = [
     "STATUS_SCHEMA",
     "find_spec",
     "header_from_specs_pivot",
+    "header_pivot",
     "league_table",
     "pack_from_pivot",
     "pack_pivot",

@@ -77,8 +77,12 @@ def league_stream(
     pivot = season_pivot(tag_spec_rows(feed, specs), reports.KEYS)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        league = reports.pack_from_pivot(batch, specs)
-        league.write.mode("overwrite").parquet(output)
+        # The table reads the sums twice, for its rows and its totals.
+        batch.persist()
+        try:
+            reports.pack_from_pivot(batch, specs).write.mode("overwrite").parquet(output)
+        finally:
+            batch.unpersist()
 
     writer = (
         pivot.writeStream.outputMode("complete")

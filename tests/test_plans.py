@@ -88,3 +88,8 @@ def test_no_python_in_the_row_path(spark, folder, job):
     plan = final_plan(job(spark, folder))
     for marker in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in plan
+
+
+@pytest.mark.parametrize("job", [jobs.report_status, jobs.report_header, jobs.report_header_wrapped])
+def test_headers_and_statuses_aggregate_each_row_once(spark, folder, job):
+    assert "Expand" not in final_plan(job(spark, folder))
