@@ -30,15 +30,17 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        (self.mark_id,) = self._encode([MARK])[0]
+        (self.mark_id,) = self._encode([MARK])[0].tolist()
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[int, int] = {}
         self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text. The library's own results are much larger than
+        the ids, so each is dropped before the next text is encoded."""
+        return [np.array(self.tokenizer.encode_batch_fast([x], add_special_tokens=False)[0].ids, np.uint32) for x in texts]
 
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each piece, and all ids. A call has a high fixed
@@ -46,7 +48,7 @@ class Encoder:
         alone = {k: x for k, x in enumerate(pieces) if MARK in x}
         joined = ["" if k in alone else x for k, x in enumerate(pieces)]
         runs = [f" {MARK} ".join([*joined[k : k + TOGETHER], ""]) for k in range(0, len(joined), TOGETHER)]
-        ids = np.array([i for x in self._encode(runs) for i in x], np.uint32)
+        ids = np.concatenate(self._encode(runs))
         marks = np.flatnonzero(ids == self.mark_id)
         lengths = np.diff(marks, prepend=-1) - 1
         ids = np.delete(ids, marks)
