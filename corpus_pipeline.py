@@ -14,7 +14,7 @@ from saleboard.llm.decontamination import without_benchmark
 from saleboard.llm.encoding import vocabulary_file
 from saleboard.llm.language_id import in_known_language
 from saleboard.llm.near_duplicates import one_per_group
-from saleboard.llm.packing import digest, pack
+from saleboard.llm.packing import pack
 from saleboard.llm.quality import of_good_quality
 from saleboard.llm.tables import read, stored
 
@@ -40,8 +40,8 @@ def benchmark_removed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' pieces, packed into sequences."""
-    return digest(pack(docs, vocabulary_file()))
+    """The documents' pieces with their token ids, packed into sequences."""
+    return pack(docs, vocabulary_file())
 
 
 STAGES = [

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
+import corpus_pipeline
 from saleboard.llm import decontamination as overlap
 from saleboard.llm import fingerprints, license_scan, packing, token_lengths
 from saleboard.llm.encoding import Encoder, vocabulary_file
@@ -87,6 +88,14 @@ def test_packing_is_complete_and_leaves_no_padding(odd_documents, no_documents,
     assert odd.count() == 10 and packing.pack(no_documents, vocabulary_file()).count() == 0
 
 
+def test_the_last_stage_keeps_the_token_ids(spark, texts_frame):
+    text = "a text to train on"
+    name, stage = corpus_pipeline.STAGES[-1]
+    pieces = sorted(stage(spark, texts_frame([text]), "").collect(), key=lambda r: r.start)
+    ids = np.frombuffer(b"".join(r.ids for r in pieces), "<u4").tolist()
+    assert name == "packing" and ids == [*Encoder(vocabulary_file()).tokenizer.encode(text, add_special_tokens=False).ids, 1]
+
+
 def test_the_closest_fill_equals_a_search_of_all_subsets():
     random = np.random.default_rng(2)
     for _ in range(30):
