@@ -475,13 +475,15 @@ def _digest(spec: sp.ReportSpec) -> str:
 
 def streaming_league_table(spark: SparkSession, folder: str, spec_id: int = DEFAULT_SPEC_ID) -> DataFrame:
     """Take what is new in the feed into the streaming league table and return
-    the maintained table. Progress is kept for each feed and definition."""
+    the maintained table. Progress is kept for each feed and definition; a feed
+    of one file that was replaced is read afresh."""
     from saleboard.schema import league_schema
     from saleboard.streaming import feed as stream
 
     spec = _spec(spark, folder, spec_id)
-    work = f"{store_for(spark, folder)}/stream-league-{_digest(spec)}"
-    source = stream.stream_table(spark, table_path(folder, "auction_lots"))
+    path = table_path(folder, "auction_lots")
+    work = f"{store_for(spark, folder)}/stream-league-{_digest(spec)}{stream.file_version(spark, path)}"
+    source = stream.stream_table(spark, path)
     stream.league_stream(source, [spec], f"{work}/league", f"{work}/checkpoint")
     return stream.read_league(spark, f"{work}/league").select(*[f.name for f in league_schema().fields])
 
@@ -489,8 +491,9 @@ def streaming_league_table(spark: SparkSession, folder: str, spec_id: int = DEFA
 def streaming_sale_totals(spark: SparkSession, folder: str) -> DataFrame:
     from saleboard.streaming import feed as stream
 
-    work = f"{store_for(spark, folder)}/stream-sales"
-    source = stream.stream_table(spark, table_path(folder, "auction_lots"))
+    path = table_path(folder, "auction_lots")
+    work = f"{store_for(spark, folder)}/stream-sales{stream.file_version(spark, path)}"
+    source = stream.stream_table(spark, path)
     stream.sale_totals_stream(source, f"{work}/totals", f"{work}/checkpoint")
     return spark.read.schema(stream.SALE_TOTALS_SCHEMA).parquet(f"{work}/totals")
 
@@ -498,7 +501,8 @@ def streaming_sale_totals(spark: SparkSession, folder: str) -> DataFrame:
 def late_row_alerts(spark: SparkSession, folder: str) -> DataFrame:
     from saleboard.streaming import feed as stream
 
-    work = f"{store_for(spark, folder)}/stream-alerts"
-    source = stream.stream_table(spark, table_path(folder, "auction_lots"))
+    path = table_path(folder, "auction_lots")
+    work = f"{store_for(spark, folder)}/stream-alerts{stream.file_version(spark, path)}"
+    source = stream.stream_table(spark, path)
     stream.late_row_alerts_stream(source, calendar_of(spark, folder), f"{work}/alerts", f"{work}/checkpoint")
     return stream.read_alerts(spark, f"{work}/alerts")

@@ -55,6 +55,15 @@ def stream_table(spark: SparkSession, path: str) -> DataFrame:
     return read_feed(spark, str(name.getParent().toString()), name.getName())
 
 
+def file_version(spark: SparkSession, path: str) -> str:
+    """Tells a table that is one file from an earlier file of the same name, by
+    modification time and length. Empty for a folder, whose files are only
+    added to: a file stream takes each path once."""
+    name = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = name.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(name)
+    return "" if status.isDirectory() else f"-{status.getModificationTime()}-{status.getLen()}"
+
+
 def _run(writer, available_now: bool = True):
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:

@@ -40,6 +40,14 @@ def test_streams_take_all_files_of_a_folder_and_only_new_ones_later(spark, scrat
     assert totals() == [(10, Decimal("950.000"))]
 
 
+def test_a_replaced_file_is_read_afresh(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "store_for", lambda *_: f"{scratch}/store")
+    for weights in ([100, 200], [50, 60, 70]):
+        lots_frame(spark, [sold(i, "A", x, 1000) for i, x in enumerate(weights)]).toPandas().to_parquet(f"{scratch}/auction_lots.parquet")
+        for _ in range(2):
+            assert [(r.lots, r.qty) for r in jobs.streaming_sale_totals(spark, scratch).collect()] == [(len(weights), sum(weights))]
+
+
 def test_a_column_missing_from_one_file_fails_by_name(spark, scratch):
     rows = lots_frame(spark, [sold(1, "A", 1, 1)])
     rows.write.parquet(f"{scratch}/lots")
