@@ -25,8 +25,11 @@ from saleboard.llm.tables import read, small, stored
 from saleboard.llm.words import ALPHANUMERIC, pieces
 
 TRIGRAMS = 1 << 14
-#: A label is a language if at least this share of the labelled texts has it.
-LEAST_SHARE = 0.001
+#: A label is a language if its texts have at least this many trigrams, about
+#: ten sentences, however many texts have other labels.
+LEAST_TRIGRAMS = 500
+#: Added to each trigram's count.
+ADDED = 0.5
 #: Trigrams after which more text adds little certainty: neighbours depend on each other.
 SATURATION = 200
 #: Pseudo-counts with which a host leans on its domain, and a domain on all.
@@ -69,19 +72,33 @@ def _trigram_counts(batches: Iterable[pa.RecordBatch], labels: list[str]) -> Ite
     yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["cell", "n"])
 
 
+def _smoothed(table: np.ndarray) -> np.ndarray:
+    """Counts by language and trigram with `ADDED` for each trigram. A language
+    with fewer trigrams than that adds up to gets only as many as it has, and
+    these lean on all languages' counts, so that it attracts neither short texts
+    of a large one nor texts of no language."""
+    own, every = table.sum(axis=1, keepdims=True), table.sum(axis=0) + ADDED
+    added = np.minimum(own, ADDED * TRIGRAMS)
+    even = added / (ADDED * TRIGRAMS)
+    return table + added * (even / TRIGRAMS + (1 - even) * every / every.sum())
+
+
 def learn(documents: DataFrame) -> tuple[list[str], np.ndarray]:
     """The languages, `und` last, and the log-probability of each trigram
     bucket in each. `documents` has `text` and the label `lang`; rows without
     a label are left out. Without any label, all texts are undetermined."""
     labelled = documents.select("text", "lang").where("lang is not null and text is not null")
-    counts = labelled.groupBy("lang").count()
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    labels = sorted(r[0] for r in counts.where(F.col("count") >= LEAST_SHARE * total).collect())
-    table = np.full((len(labels) + 1, TRIGRAMS), 0.5)
+    sizes = labelled.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size"))  # no text has more trigrams than bytes
+    labels = sorted(r[0] for r in sizes.where(F.col("size") >= LEAST_TRIGRAMS).collect())
+    table = np.zeros((len(labels), TRIGRAMS))
     if labels:
         cells = labelled.where(F.col("lang").isin(labels)).mapInArrow(lambda x: _trigram_counts(x, labels), "cell long, n long")
         found = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow().to_pandas()
-        table.ravel()[found["cell"].to_numpy(np.int64)] += found["n"].to_numpy(np.float64)
+        table.ravel()[found["cell"].to_numpy(np.int64)] = found["n"].to_numpy(np.float64)
+    own = table.sum(axis=1)
+    enough = own >= LEAST_TRIGRAMS
+    labels = [x for x, some in zip(labels, enough) if some]
+    table = np.concatenate([_smoothed(table[enough]), np.ones((1, TRIGRAMS))])
     return [*labels, UNDETERMINED], np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
 
 

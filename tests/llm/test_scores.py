@@ -103,6 +103,17 @@ def test_languages_from_texts_and_markup(spark, odd_documents, no_documents):
     assert language_id.in_known_language(no_documents).count() == 0
 
 
+def test_a_rare_language_stays_among_many_texts(spark):
+    english, welsh = "the weather is nice and the children play in the garden", "mae'r tywydd yn braf ac mae'r plant yn chwarae yn yr ardd"
+    rows = [(english, "en")] * 15_000 + [(" ".join([welsh] * 5), "cy")] * 3 + [("hello", "typo")]
+    documents = spark.createDataFrame([(*r, "a") for r in rows], "text string, lang string, source string")
+    languages, table = language_id.learn(documents)
+    assert languages == ["cy", "en", "und"]
+    texts = spark.createDataFrame([(1, "mae'r plant yn yr ardd"), (2, "the children in the garden"), (3, "zxqj vkqz wqxj " * 9)], "id long, text string")
+    found = {r.id: languages[int(np.argmax(r.evidence))] for r in language_id.text_evidence(texts, table).collect()}
+    assert found == {1: "cy", 2: "en", 3: "und"}
+
+
 def test_held_out_rows_follow_the_checksum_of_the_id(spark):
     rows = spark.range(50).select("id", quality.is_held_out("id").alias("held_out")).collect()
     assert all(r.held_out == (zlib.crc32(str(r.id).encode()) % 3 == 1) for r in rows)
