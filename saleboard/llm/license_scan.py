@@ -11,7 +11,13 @@ ordered by how many blocks of the whole corpus hold them, rarest first, and
 - position filter: if the first shared word stands late in the template's
   order, too few words are left to reach the threshold.
 
-The pairs that remain are compared word by word. Fixed phrases, whose words
+The pairs that remain are compared word by word.
+
+A notice may also be wrapped over several lines. Lines next to each other can
+hold the same words by chance, so there the template's words must stand close
+together and in its order. Matches of one label that overlap are reported once.
+
+Fixed phrases, whose words
 must stand next to each other, are reported beside the templates.
 
 Words are runs of ASCII digits and letters and of characters beyond ASCII, with
@@ -20,6 +26,7 @@ A-Z lower-cased. A null text counts as empty.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -59,6 +66,8 @@ class Template(NamedTuple):
     label: str
     words: np.ndarray  #: distinct hashes, the rarest in the corpus first
     needed: int  #: how many of them a block must have
+    ordered: np.ndarray  #: the same hashes as they first stand in the template
+    reach: int  #: words within which a wrapped notice must stand
 
     @property
     def prefix(self) -> np.ndarray:
@@ -91,16 +100,17 @@ def _frequencies(batches: Iterable[pa.RecordBatch], known: np.ndarray) -> Iterat
 def ordered_templates(documents: DataFrame, templates: Iterable[tuple[str, str]] = TEMPLATES, containment: float = CONTAINMENT) -> list[Template]:
     """The templates with their words in the order of the corpus, counted over
     the blocks of all documents. Templates without words are left out."""
-    hashes = [(label, np.unique(split(pa.array([text])).hash)) for label, text in templates]
-    hashes = [(label, x) for label, x in hashes if len(x)]
-    known = np.unique(np.concatenate([np.zeros(0, U64), *(x for _, x in hashes)]))
+    texts = [(label, split(pa.array([text])).hash) for label, text in templates]
+    hashes = [(label, *np.unique(x, return_index=True), len(x)) for label, x in texts if len(x)]
+    known = np.unique(np.concatenate([np.zeros(0, U64), *(x for _, x, _, _ in hashes)]))
     if not len(known):
         return []
     counts = documents.select("text").mapInArrow(lambda x: _frequencies(x, known), "word long, blocks long")
     blocks = {r[0]: r[1] for r in counts.groupBy("word").agg(F.sum("blocks")).collect()}
     seen = np.array([blocks.get(x, 0) for x in known.view(np.int64).tolist()])
     return [
-        Template(label, x[np.lexsort((x, seen[np.searchsorted(known, x)]))], int(np.ceil(containment * len(x) - 1e-9))) for label, x in hashes
+        Template(label, x[np.lexsort((x, seen[np.searchsorted(known, x)]))], int(np.ceil(containment * len(x) - 1e-9)), x[np.argsort(first)], int(n / containment))
+        for label, x, first, n in hashes
     ]
 
 
@@ -117,7 +127,7 @@ def template_matches(words: Words, templates: list[Template]) -> list[tuple[int,
     for number in np.unique(block[hit]).tolist():
         lo, hi = np.searchsorted(block, [number, number + 1])
         own = set(words.hash[lo:hi].tolist())
-        for label, order, needed in templates:
+        for label, order, needed, *_ in templates:
             if len(own) < needed:
                 continue
             order = order.tolist()
@@ -132,6 +142,50 @@ def template_matches(words: Words, templates: list[Template]) -> list[tuple[int,
     return found
 
 
+def wrapped_matches(words: Words, templates: list[Template]) -> list[tuple[int, int, int, str, float]]:
+    """The same for notices that go on over line breaks."""
+    if not templates or not len(words.hash):
+        return []
+    block, found = _blocks(words), []
+    known = np.unique(np.concatenate([t.ordered for t in templates]))
+    place = _known(words.hash, known)
+    some = np.flatnonzero(place >= 0)
+    for label, _, needed, ordered, reach in templates:
+        rank = np.full(len(known), -1)
+        rank[np.searchsorted(known, ordered)] = np.arange(len(ordered))
+        ranks = rank[place[some]]
+        at, ranks = some[ranks >= 0], ranks[ranks >= 0]
+        first, last = at[: max(len(at) - needed + 1, 0)], at[needed - 1 :]
+        near = (last - first < reach) & (words.text[first] == words.text[last])
+        stops = np.minimum(first + reach, words.first[words.text[first] + 1])
+        near &= block[first] != block[stops - 1]
+        for k in np.flatnonzero(near).tolist():
+            # The longest run of rising ranks is what stands in the template's order.
+            tails: list[int] = []
+            end = k
+            for i in range(k, int(np.searchsorted(at, stops[k]))):
+                j = bisect_left(tails, ranks[i])
+                if j == len(tails):
+                    end = i
+                tails[j : j + 1] = [ranks[i]]
+            if len(tails) >= needed and block[at[k]] != block[at[end]]:
+                text = int(words.text[at[k]])
+                found.append((text, int(at[k] - words.first[text]), int(at[end] - words.first[text]), label, len(tails) / len(ordered)))
+    return found
+
+
+def without_overlaps(matches: list[tuple[int, int, int, str, float]]) -> list[tuple[int, int, int, str, float]]:
+    """Of matches with the same text and label that share words, the fullest
+    one, and of these the shortest."""
+    kept: dict[tuple[int, str], list[tuple[int, int, tuple]]] = {}
+    for match in sorted(matches, key=lambda x: (-x[4], x[2] - x[1], x)):
+        others = kept.setdefault((match[0], match[3]), [])
+        k = bisect_left(others, (match[1],))
+        if (k == 0 or others[k - 1][1] < match[1]) and (k == len(others) or others[k][0] > match[2]):
+            others.insert(k, (match[1], match[2], match))
+    return [x[2] for others in kept.values() for x in others]
+
+
 def phrase_matches(words: Words, phrases: Iterable[tuple[str, str]]) -> list[tuple[int, int, str]]:
     """(text, first word, label) of every place where a phrase's words stand
     one after another."""
@@ -161,7 +215,7 @@ def _scanned(batches: Iterable[pa.RecordBatch], templates: list[Template], phras
         spans: list[list[tuple]] = [[] for _ in range(batch.num_rows)]
         for text, first, label in phrase_matches(words, phrases):
             spans[text].append((label, "phrase", first, first + size_of[label] - 1, 1.0))
-        for text, first, last, label, share in template_matches(words, templates):
+        for text, first, last, label, share in without_overlaps(template_matches(words, templates) + wrapped_matches(words, templates)):
             spans[text].append((label, "template", first, last, share))
         columns = [batch.column("doc_id"), pa.array(words.counts()), pa.array([sorted(x) for x in spans], pa.list_(_SPAN))]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "spans"])
@@ -177,7 +231,7 @@ def scan(documents: DataFrame, templates: Iterable[tuple[str, str]] = TEMPLATES,
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The license notices of every document: the phrases' places and labels,
-    and with them the labels of the templates that a line matches. The score is
+    and with them the labels of the templates that match. The score is
     the best containment found, 0 without any."""
     found = scan(read(spark, folder, "documents"))
     base = F.filter("spans", lambda x: x["kind"] == "phrase")

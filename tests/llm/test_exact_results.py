@@ -138,6 +138,19 @@ def test_license_notices_equal_a_comparison_of_all_lines(odd_documents, no_docum
     assert license_scan.scan(odd_documents).where("size(spans) = 0").count() == 10 and license_scan.scan(no_documents).count() == 0
 
 
+def test_notices_wrapped_over_lines_are_found_once(texts_frame, prose):
+    bsd = " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that"
+    mpl = "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy"
+    narrow = "Released\nunder the\nMIT\nLicense"
+    whole = "Released under the MIT License\nby the authors"
+    scattered = "the license\nis under the desk\nand mit was released"
+    texts = [prose(9, 1) + "\n" + x for x in (bsd, mpl, narrow, whole, scattered, bsd + "\n" + prose(9, 2) + "\n" + bsd)]
+    found = {r.doc_id: [(s.label, s.first_word, s.last_word, s.containment) for s in r.spans] for r in license_scan.scan(texts_frame(texts)).collect()}
+    assert found[0] == [("bsd", 9, 22, 1.0)] and found[1] == [("mpl-2.0", 9, 25, 1.0)]
+    assert found[2] == found[3] == [("mit", 9, 13, 1.0)] and found[4] == []
+    assert [x[1] for x in found[5]] == [9, 34]
+
+
 def test_sketches_merge_and_estimate(prose):
     a, b = prose(400, 1), prose(400, 2)
     one, two, both = fingerprints.sketches(pa.array([a, b, a + ". " + b]))
