@@ -5,7 +5,8 @@ any test item uses. An item is searched like a phrase: for each of its windows
 the rarest words are looked up, their positions are shifted by their place in
 the item, and texts where the shifted lists meet are candidates. There the
 lists of all the item's words are intersected, and runs of matching positions
-that reach the window's length are exact matches.
+that reach the window's length are exact matches. Passages with changed words
+are found by proximity: an item's two rarest words stand near each other.
 
 Words are runs of ASCII digits and letters and of any characters beyond ASCII,
 with A-Z lower-cased; their positions count from 0. A null text has no words.
@@ -24,6 +25,8 @@ from saleboard.llm.tables import read, small, stored, text_key
 WINDOW_WORDS = 10
 #: Rarest words of each window whose lists are intersected first.
 RAREST = 2
+#: Words within which an item's two rarest words count as near each other.
+NEAR_WORDS = 30
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -95,15 +98,26 @@ def phrase_matches(items: DataFrame, index: DataFrame, window: int = WINDOW_WORD
     return runs.withColumn("size", size).where(F.col("size") >= F.least(F.lit(window), "n_words")).select("key", F.col("there").alias("position"), "item_id")
 
 
-def proximity_matches(items: DataFrame, index: DataFrame, within: int = 30) -> DataFrame:
+def rarest_pairs(items: DataFrame, index: DataFrame) -> DataFrame:
+    """(item, one, two): every item's two rarest words among those that occur."""
+    counts = index.where("term is not null").groupBy("term").agg(F.count("*").alias("postings"))
+    rows = items.select("item", "term").distinct().join(counts, "term")
+    best = rows.groupBy("item").agg(F.slice(F.array_sort(F.collect_list(F.struct("postings", "term"))), 1, 2)["term"].alias("best"))
+    return best.where("size(best) = 2").select("item", F.array_min("best").alias("one"), F.array_max("best").alias("two"))
+
+
+def proximity_matches(items: DataFrame, index: DataFrame, within: int = NEAR_WORDS) -> DataFrame:
     """(key, item_id): texts in which an item's two rarest words stand at most
     `within` words apart, in any order."""
-    best = rarest_words(items, index, 1 << 20).groupBy("item").agg(F.min("term").alias("one"), F.max("term").alias("two"))
-    postings = index.select("key", "position", "term")
-    first = postings.join(best, F.col("term") == F.col("one")).select("key", "item", "two", F.col("position").alias("p"))
-    second = postings.select("key", F.col("term").alias("two"), F.col("position").alias("q"))
-    near = first.join(second, ["key", "two"]).where(F.abs(F.col("p") - F.col("q")) <= within)
-    return near.join(items.select("item", "item_id").distinct(), "item").select("key", "item_id").distinct()
+    pairs = stored(rarest_pairs(items, index), "pairs")
+    wanted = pairs.select("one", "two").distinct().select("one", "two", F.explode(F.array("one", "two")).alias("term"))
+    places = index.select("key", "position", "term").join(small(wanted), "term").distinct()
+    # Where two words come closest, no other place of either lies between them.
+    line = Window.partitionBy("key", "one", "two").orderBy("position")
+    places = places.withColumn("before", F.lag(F.struct("position", "term")).over(line))
+    near = places.where((F.col("before.term") != F.col("term")) & (F.col("position") - F.col("before.position") <= within))
+    named = pairs.join(items.select("item", "item_id").distinct(), "item").select("one", "two", "item_id").distinct()
+    return near.select("key", "one", "two").distinct().join(small(named), ["one", "two"]).select("key", "item_id").distinct()
 
 
 def search(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> tuple[DataFrame, DataFrame]:
@@ -116,13 +130,18 @@ def search(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORD
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, how many of its words lie in passages of ten words
-    that a benchmark item also has, and a digest of those items' ids."""
-    index, matches = search(read(spark, folder, "documents").select("doc_id", "text"), read(spark, folder, "benchmark"))
+    that a benchmark item also has, and a digest of those items' ids. Items
+    whose two rarest words stand near each other in it, as they may in a version
+    with changed words, are counted too."""
+    benchmark = read(spark, folder, "benchmark")
+    index, matches = search(read(spark, folder, "documents").select("doc_id", "text"), benchmark)
+    near = proximity_matches(item_words(benchmark).withColumn("term", F.xxhash64("word")).drop("word"), index)
+    near = near.where("item_id is not null").groupBy("key").agg(F.count("*").alias("n_near"))
     hits = matches.select("key", "position").distinct().groupBy("key").agg(F.count("*").alias("n_hit"))
     ids = matches.where("item_id is not null").select("key", F.col("item_id").cast("string").alias("item_id")).distinct()
     found = ids.groupBy("key").agg(F.array_sort(F.collect_list("item_id")).alias("ids"))
     digest = F.sha2(F.coalesce(F.array_join("ids", ","), F.lit("")).cast("binary"), 256)
-    result = stored(hits.join(found, "key", "left"), "overlap")
+    result = stored(hits.join(found, "key", "left").join(near, "key", "full"), "overlap")
     return (
         index.where("leads")
         .join(small(result), "key", "left")
@@ -133,6 +152,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
             F.greatest(F.size("ids"), F.lit(0)).cast("long").alias("n_items"),
             digest.alias("items_sha256"),
             F.col("n_hit").isNotNull().alias("contaminated"),
+            F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near_items"),
         )
     )
 

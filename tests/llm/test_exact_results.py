@@ -71,6 +71,16 @@ def test_words_near_each_other_are_found_in_any_order(spark):
     assert [r.doc_id for r in index.where("leads").join(near, "key").collect()] == [1]
 
 
+def test_passages_with_changed_words_are_counted_as_near(spark, prose, scratch):
+    item = "which curious heron crossed the frozen estuary before the lighthouse keeper unexpectedly awoke"
+    changed = "which curious heron left the frozen river before the lighthouse keeper awoke"
+    texts = [prose(20, 1) + " " + changed, prose(20, 3), "the heron " + prose(40, 4) + " keeper curious"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, item), (2, "words that never occur")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    found = {r.doc_id: (r.n_items, r.n_near_items) for r in overlap.benchmark_overlap(spark, scratch).collect()}
+    assert found == {0: (0, 1), 1: (0, 0), 2: (0, 0)}
+
+
 def test_packing_is_complete_and_leaves_no_padding(odd_documents, no_documents, texts_frame, prose):
     texts = [prose(k * 7 % 900, k) for k in range(150)] + ["it's <|endoftext|> ½ É é \x01", None]
     pieces = packing.pack(texts_frame(texts), vocabulary_file()).toPandas()
