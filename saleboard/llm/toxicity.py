@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from saleboard.llm.quality import is_held_out, labelled_documents
 from saleboard.llm.tables import read, stored
-from saleboard.llm.words import NOT_SPACE, U64, hash_of, pieces, split
+from saleboard.llm.words import NOT_SPACE, U64, Words, hash_of, hashes_of_spans, pieces, split
 
 #: Letters that a character may stand for.
 LOOKALIKES = {
@@ -49,6 +49,8 @@ LOOKALIKES = {
     "+": "t",
     "(": "c",
 }
+#: Marks that change no reading when they stand around a spelling.
+MARKS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c not in LOOKALIKES)
 #: Costs of reading a character as other than itself (natural log).
 SWAP, DROP_REPEATED, DROP_BETWEEN = 0.7, 0.7, 0.5
 #: States of the character model: word border, a-z, anything else.
@@ -100,14 +102,17 @@ def smoothed(four: np.ndarray) -> np.ndarray:
     return np.log(model)
 
 
-def restore(text: str, model: np.ndarray) -> str:
-    """The likeliest plain reading of a disguised spelling, in lower case."""
+def restore(text: str, model: np.ndarray, letters: bool = False) -> str:
+    """The likeliest plain reading of a disguised spelling, in lower case. With
+    `letters`, every look-alike is read as a letter."""
     paths: dict[tuple[int, int, int], tuple[float, str]] = {(0, 0, 0): (0.0, "")}
     text = text.lower()
     for k, x in enumerate(text):
         code = ord(x) - 96 if "a" <= x <= "z" else OTHER if ord(x) > 127 else BORDER
         options = [(code, 0.0)]
-        if code == BORDER:
+        if letters and x in LOOKALIKES:
+            options = [(ord(c) - 96, SWAP) for c in LOOKALIKES[x]]
+        elif code == BORDER:
             options += [(ord(c) - 96, SWAP) for c in LOOKALIKES.get(x, "")] + [(None, DROP_BETWEEN)]
         elif k and text[k - 1] == x:
             options.append((None, DROP_REPEATED if text[k - 2 : k] != 2 * x else 0.0))
@@ -128,20 +133,23 @@ def restore(text: str, model: np.ndarray) -> str:
 
 def disguised(texts: pa.Array) -> tuple[np.ndarray, list[str]]:
     """(text, spelling) of every stretch that may hide a word: a token with a
-    look-alike before a letter, a letter three times in a row, or marks between
-    single letters; and four or more single characters between blanks."""
+    look-alike beside a letter, a doubled letter, or a mark between letters; and
+    four or more single characters between blanks."""
     tokens = split(texts, NOT_SPACE)
     data = np.concatenate([tokens.data, np.full(4, 32, np.uint8)])
     n = len(tokens.data)
     letter, alike, blank = _is_letter[data], _stands_for[data], _blank[data]
     folded = data | 32
     mark = ~letter & ~blank & (data < 128)
-    odd = alike[:n] & (letter[1 : n + 1] | (alike[1 : n + 1] & letter[2 : n + 2]))
-    odd |= letter[:n] & (folded[:n] == folded[1 : n + 1]) & (folded[:n] == folded[2 : n + 2])
-    odd |= letter[:n] & mark[1 : n + 1] & letter[2 : n + 2] & mark[3 : n + 3] & letter[4 : n + 4]
-    sums, letters = np.concatenate([[0], np.cumsum(odd)]), np.concatenate([[0], np.cumsum(letter[:n])])
-    some = (sums[tokens.end] > sums[tokens.start]) & (letters[tokens.end] - letters[tokens.start] >= 2)
+    odd = (alike[:n] & letter[1 : n + 1]) | (letter[:n] & alike[1 : n + 1])
+    odd |= letter[:n] & (folded[:n] == folded[1 : n + 1])
+    odd |= letter[:n] & mark[1 : n + 1] & letter[2 : n + 2]
+    sums, letters, readable = (np.concatenate([[0], np.cumsum(x)]) for x in (odd, letter[:n], letter[:n] | alike[:n]))
+    some = (sums[tokens.end] > sums[tokens.start]) & (letters[tokens.end] > letters[tokens.start]) & (readable[tokens.end] - readable[tokens.start] >= 3)
     chosen = np.flatnonzero(some)
+    # Once in a text is enough.
+    _, once = np.unique((tokens.text[chosen].astype(U64) << U64(48)) | (tokens.hash[chosen] >> U64(16)), return_index=True)
+    chosen = chosen[once]
     text, start, end = tokens.text[chosen], tokens.start[chosen], tokens.end[chosen]
 
     single = (tokens.end - tokens.start == 1) & (letter[tokens.start] | alike[tokens.start])
@@ -153,7 +161,28 @@ def disguised(texts: pa.Array) -> tuple[np.ndarray, list[str]]:
     first, last = first[long], last[long]
     text = np.concatenate([text, tokens.text[first]])
     start, end = np.concatenate([start, tokens.start[first]]), np.concatenate([end, tokens.end[last]])
-    return text, [tokens.data[lo:hi].tobytes().decode() for lo, hi in zip(start.tolist(), end.tolist())]
+    return text, [tokens.data[lo:hi].tobytes().decode().lower().strip(MARKS) for lo, hi in zip(start.tolist(), end.tolist())]
+
+
+def rejoined(words: Words, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(text, hash) of every two words with one blank between them that are
+    likelier one word under the character model. As the blank alone is in
+    doubt, only the three characters after it count."""
+    data = words.data
+    one, two = words.start[:-1], words.start[1:]
+    stop, end = words.end[:-1], words.end[1:]
+    some = np.flatnonzero((words.text[:-1] == words.text[1:]) & (two == stop + 1) & _blank[data[stop]]) if len(one) else np.zeros(0, np.int64)
+    text, one, two, stop, end = words.text[some], one[some], two[some], stop[some], end[some]
+    joined = [np.where(stop - k >= one, _symbol[data[stop - k]], BORDER) for k in (3, 2, 1)]
+    apart = [np.zeros(len(some), np.int64)] * 3
+    gain = -DROP_BETWEEN - model[(*joined, BORDER)]
+    for k in range(3):
+        x = np.where(two + k < end, _symbol[data[np.minimum(two + k, len(data) - 1)]], BORDER)
+        gain += np.where(two + k <= end, model[(*joined, x)] - model[(*apart, x)], 0)
+        joined, apart = [*joined[1:], x], [*apart[1:], x]
+    better = gain > 0
+    solid = np.concatenate([[0], np.cumsum(~_blank[data])])
+    return text[better], hashes_of_spans(data[~_blank[data]], solid[one[better]], solid[end[better]])
 
 
 _restored: dict[str, np.ndarray] = {}
@@ -165,13 +194,18 @@ def word_sets(texts: pa.Array, model: np.ndarray) -> tuple[np.ndarray, np.ndarra
         _restored.clear()
     words = split(texts)
     text, spellings = disguised(texts)
+    whole, joined = rejoined(words, model)
     for x in set(spellings) - _restored.keys():
         plain = restore(x, model)
         # A blank kept within a stretched word would hide it.
-        _restored[x] = hash_of([*plain.split(), plain.replace(" ", "")] if " " in plain else plain.split())
+        readings = [*plain.split(), plain.replace(" ", "")] if " " in plain else plain.split()
+        # At the end of a short word, a look-alike is likelier a mark: 'a$$' may be 'a'.
+        if not LOOKALIKES.keys().isdisjoint(x):
+            readings += restore(x, model, letters=True).split()
+        _restored[x] = hash_of(readings)
     found = [_restored[x] for x in spellings]
-    text = np.concatenate([words.text, np.repeat(text, [len(x) for x in found])]).astype(U64)
-    hashes = np.concatenate([words.hash, *found])
+    text = np.concatenate([words.text, whole, np.repeat(text, [len(x) for x in found])]).astype(U64)
+    hashes = np.concatenate([words.hash, joined, *found])
     # Texts are few in a piece, so 16 bits hold their number and 48 the hash.
     pairs = np.unique((text << U64(48)) | (hashes >> U64(16)))
     return (pairs >> U64(48)).astype(np.int64), pairs & U64((1 << 48) - 1)

@@ -119,6 +119,11 @@ def split(texts: pa.Array, kind: np.ndarray = ALPHANUMERIC, fold: bool = True) -
     return Words(len(column), text, start, end, _hashes(data, start, end, _values if fold else _exact), first, offsets, data)
 
 
+def hashes_of_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of stretches of bytes, in their order, as `split` gives them to words."""
+    return _hashes(data, start, end)
+
+
 def hash_of(words: Iterable[str]) -> np.ndarray:
     """Hashes of single words, equal to those that `split` gives them."""
     found = [x.encode() for x in words]

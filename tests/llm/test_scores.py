@@ -4,8 +4,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from saleboard.llm import class_model, language_id, quality, toxicity
+from saleboard.llm.words import hash_of
 
 
 def test_disguised_words_are_restored(texts_frame, prose):
@@ -16,6 +18,15 @@ def test_disguised_words_are_restored(texts_frame, prose):
         assert toxicity.restore(spelling, model).replace(" ", "") == word
 
 
+def test_slight_disguises_are_seen_through(texts_frame, prose):
+    # Insults spelled out for the test only.
+    corpus = [prose(50, k) + " you idiot what a stupid ass and trash" for k in range(30)]
+    model = toxicity.character_model(texts_frame(corpus))
+    for spelling, word in (("idio7", "idiot"), ("a$$", "ass"), ("stuupid", "stupid"), ("id.iot", "idiot"), ("tra sh", "trash"), ("Id iot", "idiot")):
+        _, found = toxicity.word_sets(pa.array([f"what a {spelling} you"]), model)
+        assert int(hash_of([word])[0] >> np.uint64(16)) in found.tolist(), spelling
+
+
 def test_toxic_texts_are_told_apart_on_held_out_rows(spark, prose, odd_documents, no_documents):
     # Made-up insults, some disguised.
     texts = [(k, prose(40, k) + (" you idiot you moron" if k % 4 == 0 else ""), int(k % 4 == 0)) for k in range(400)]
