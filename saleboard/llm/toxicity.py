@@ -59,8 +59,8 @@ SYMBOLS, BORDER, OTHER = 28, 0, 27
 BEAM = 24
 #: Restored spellings that a worker remembers before it starts afresh.
 REMEMBERED = 200_000
-#: Toxic words kept, at most those with the strongest evidence.
-LEXICON = 5000
+#: Toxic words that every task may hold; more are joined to the texts' words.
+HELD = 200_000
 LEAST_TEXTS = 3
 
 _symbol = np.zeros(256, dtype=np.int64)
@@ -225,6 +225,7 @@ class Lexicon(NamedTuple):
     weights: np.ndarray
     base: float  #: log odds of a text without any of them
     slope: float = 1.0  #: how much the log odds rise with the sum of weights
+    table: DataFrame | None = None  #: (word, weight), in place of arrays that would be too large
 
 
 def learn(labelled: DataFrame, model: np.ndarray) -> Lexicon:
@@ -246,18 +247,22 @@ def learn(labelled: DataFrame, model: np.ndarray) -> Lexicon:
         + F.when(rest > 0, rest * F.log(rest / (F.col("texts") * F.lit(max(1 - share, 1e-9))))).otherwise(0.0)
     )
     least = 2 * float(np.log(max(counts.count(), 2)))
-    best = found.withColumn("evidence", ratio).where(F.col("evidence") > least).orderBy(F.desc("evidence"), "word").limit(LEXICON).toArrow().to_pandas()
-    best = best.sort_values("word")
-    ones, zeros = best["toxic"].to_numpy(float), (best["texts"] - best["toxic"]).to_numpy(float)
-    weights = np.log((ones + 0.5) / (toxic + 1)) - np.log((zeros + 0.5) / (clean + 1))
-    return calibrated(labelled, model, Lexicon(best["word"].to_numpy(np.int64).astype(U64), weights, base))
+    weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((rest + 0.5) / (clean + 1))
+    best = stored(found.where(ratio > least).select("word", weight.alias("weight")), "lexicon")
+    if best.count() > HELD:
+        return calibrated(labelled, model, Lexicon(np.zeros(0, U64), np.zeros(0), base, table=best))
+    held = best.toArrow().to_pandas().sort_values("word")
+    return calibrated(labelled, model, Lexicon(held["word"].to_numpy(np.int64).astype(U64), held["weight"].to_numpy(float), base))
 
 
 def calibrated(labelled: DataFrame, model: np.ndarray, lexicon: Lexicon) -> Lexicon:
     """The lexicon with the logistic curve that fits rows (text, label) best."""
-    if not len(lexicon.words):
+    if lexicon.table is not None:
+        sums = _joined_sums(labelled, model, lexicon.table)
+    elif len(lexicon.words):
+        sums = labelled.mapInArrow(lambda x: _scored(x, model, lexicon, raw=True), "label long, score double")
+    else:
         return lexicon
-    sums = labelled.mapInArrow(lambda x: _scored(x, model, lexicon._replace(base=0.0), raw=True), "label long, score double")
     seen = sums.groupBy(F.round("score", 1).alias("sum")).agg(F.sum("label").alias("ones"), F.count("*").alias("n")).toArrow().to_pandas()
     x = np.stack([np.ones(len(seen)), seen["sum"].to_numpy(float)], axis=1)
     ones, n, fit = seen["ones"].to_numpy(float), seen["n"].to_numpy(float), np.array([lexicon.base, 1.0])
@@ -281,9 +286,30 @@ def _scored(batches: Iterable[pa.RecordBatch], model: np.ndarray, lexicon: Lexic
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), scores], [*rest, "score"])
 
 
+def _with_words(batches: Iterable[pa.RecordBatch], model: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in pieces(batches):
+        text, words = word_sets(batch.column("text"), model)
+        bounds = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(words.astype(np.int64)))
+        rest = [c for c in batch.schema.names if c != "text"]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), lists], [*rest, "_words"])
+
+
+def _joined_sums(rows: DataFrame, model: np.ndarray, table: DataFrame) -> DataFrame:
+    """The rows with `score`, the sum of their words' weights, in place of `text`."""
+    kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema if f.name != "text")
+    split_up = rows.mapInArrow(lambda x: _with_words(x, model), f"{kept}_words array<long>")
+    split_up = stored(split_up.withColumn("_row", F.monotonically_increasing_id()), "text_words")
+    sums = split_up.select("_row", F.explode("_words").alias("word")).join(table, "word").groupBy("_row").agg(F.sum("weight").alias("_sum"))
+    return split_up.join(sums, "_row", "left").select(*[c for c in rows.columns if c != "text"], F.coalesce("_sum", F.lit(0.0)).alias("score"))
+
+
 def score(rows: DataFrame, model: np.ndarray, lexicon: Lexicon) -> DataFrame:
     """The rows with `score`, the probability of being toxic, in place of
     `text`."""
+    if lexicon.table is not None:
+        odds = F.greatest(F.lit(-30.0), F.least(F.lit(30.0), lexicon.base + lexicon.slope * F.col("score")))
+        return _joined_sums(rows, model, lexicon.table).withColumn("score", 1 / (1 + F.exp(-odds)))
     kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema if f.name != "text")
     return rows.mapInArrow(lambda x: _scored(x, model, lexicon), f"{kept}score double")
 

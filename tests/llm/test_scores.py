@@ -42,6 +42,22 @@ def test_toxic_texts_are_told_apart_on_held_out_rows(spark, prose, odd_documents
     assert 0 <= toxicity.score(hidden, model, empty).first().score <= 1
 
 
+def test_a_large_lexicon_is_joined_and_keeps_every_word(monkeypatch, spark, prose):
+    # Made-up words stand for 5,500 insults, each in three toxic texts.
+    rude = [" ".join(f"zq{k}x{i}" for i in range(100)) for k in range(55)]
+    rows = [(k, prose(30, k) + " " + (rude[k // 3] if k < 165 else ""), int(k < 165)) for k in range(6000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.character_model(frame)
+    held = toxicity.learn(frame, model)
+    assert len(held.words) >= 5500
+    monkeypatch.setattr(toxicity, "HELD", 10)
+    joined = toxicity.learn(frame, model)
+    assert joined.table.count() == len(held.words)
+    some = frame.where("doc_id < 300")
+    one, two = ({r.doc_id: r.score for r in toxicity.score(some, model, x).collect()} for x in (held, joined))
+    assert len(one) == 300 and one.keys() == two.keys() and all(abs(one[k] - two[k]) < 1e-6 for k in one)
+
+
 def test_quality_is_told_apart_on_held_out_rows(spark, prose, odd_documents):
     rows = [(k, prose(30, k).upper().replace(" ", "!! ") if k % 3 == 0 else prose(30, k) + ".", int(k % 3 != 0)) for k in range(600)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, label int")
