@@ -20,13 +20,15 @@ from saleboard.operators import display as disp
 from saleboard.operators import lots as lotops
 from saleboard.operators import market, quality, seasonal
 from saleboard.operators.league import league_table as league_over
+from saleboard.operators.ranges import numbered, unique_names
 from saleboard.operators.segments import segment_filter as segment_rows
 from saleboard.operators.segments import spec_rows as qualifying_rows
 from saleboard.operators.segments import tag_spec_rows
 from saleboard.plans import extract, publish, reports, timeline
+from saleboard.plans import requests as asked
 from saleboard.sinks.store import fresh_folder, store_for
 from saleboard.sources.local import small_frame
-from saleboard.sources.tables import read_calendar, read_cells, read_lots, read_specs, table_path
+from saleboard.sources.tables import read_calendar, read_cells, read_lots, read_requests, read_specs, table_path
 
 DEFAULT_SPEC_ID = 2
 
@@ -39,6 +41,11 @@ def specs_of(spark: SparkSession, folder: str) -> list[sp.ReportSpec]:
     return sp.collect_specs(read_specs(spark, table_path(folder, "report_specs")))
 
 
+def runnable_specs_of(spark: SparkSession, folder: str) -> list[sp.ReportSpec]:
+    """The definitions without those that cannot run (see `spec_validation`)."""
+    return sp.runnable(specs_of(spark, folder))[0]
+
+
 def calendar_of(spark: SparkSession, folder: str) -> DataFrame:
     return read_calendar(spark, table_path(folder, "sale_calendar"))
 
@@ -62,7 +69,7 @@ def spec_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spec_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return qualifying_rows(lots_of(spark, folder), specs_of(spark, folder))
+    return qualifying_rows(lots_of(spark, folder), runnable_specs_of(spark, folder))
 
 
 def fiscal_year_tag(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +81,7 @@ def sale_sequence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_filter(spark: SparkSession, folder: str) -> DataFrame:
-    return segment_rows(lots_of(spark, folder), specs_of(spark, folder))
+    return segment_rows(lots_of(spark, folder), runnable_specs_of(spark, folder))
 
 
 def sale_window(spark: SparkSession, folder: str, from_sale: int = 14, to_sale: int = 21) -> DataFrame:
@@ -106,8 +113,7 @@ def sql_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _tagged_all(spark: SparkSession, folder: str) -> DataFrame:
-    specs = specs_of(spark, folder)
-    sp.require_valid(specs)
+    specs = runnable_specs_of(spark, folder)
     return tag_spec_rows(lots_of(spark, folder), specs)
 
 
@@ -216,8 +222,7 @@ def buyer_switching(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def garden_price_trend(spark: SparkSession, folder: str) -> DataFrame:
-    specs = specs_of(spark, folder)
-    sp.require_valid(specs)
+    specs = runnable_specs_of(spark, folder)
     return seasonal.garden_price_trend(tag_spec_rows(lots_of(spark, folder), specs, any_season=True))
 
 
@@ -291,8 +296,25 @@ def report_pack(spark: SparkSession, folder: str) -> DataFrame:
     specs = specs_of(spark, folder)
     store = store_for(spark, folder)
     publish.run_pack(lots_of(spark, folder), specs, store)
-    names = [name for name, _ in sp.pack_names(sp.runnable(specs)[0]).values()]
-    return publish.read_pack(spark, store).filter(F.col("report").isin(names))
+    return publish.read_pack(spark, store).filter(F.col("report").isin(publish.produced_names(specs)))
+
+
+def _answered(spark: SparkSession, folder: str) -> tuple[str, str]:
+    store = store_for(spark, folder)
+    requests = read_requests(spark, table_path(folder, "report_requests"))
+    return store, asked.run_requests(lots_of(spark, folder), requests, store)
+
+
+def requested_pack(spark: SparkSession, folder: str) -> DataFrame:
+    """Every league table that readers asked for, stored by report; requests
+    that cannot run are stored with their problems."""
+    return asked.read_requested(spark, *_answered(spark, folder))
+
+
+def request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every request: produced, one season only, nothing found,
+    or rejected and why."""
+    return asked.read_outcomes(spark, *_answered(spark, folder))
 
 
 def report_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,7 +327,7 @@ def report_header(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_header_wrapped(spark: SparkSession, folder: str) -> DataFrame:
     specs = specs_of(spark, folder)
-    wrapped = [s for s in specs if s.wraps]
+    wrapped = [s for s in sp.runnable(specs)[0] if s.wraps]
     if not wrapped:
         from saleboard.schema import HEADER_SCHEMA
 
@@ -319,10 +341,10 @@ def header_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def combine_reports(spark: SparkSession, folder: str) -> DataFrame:
-    specs = specs_of(spark, folder)
-    names = sp.pack_names(specs)
-    rows = [(s.spec_id, s.report_name, names[s.spec_id][0], names[s.spec_id][1]) for s in specs]
-    return small_frame(spark, rows, "spec_id int, report_name string, report string, report_order int")
+    """The name and place of every definition in the pack."""
+    specs = read_specs(spark, table_path(folder, "report_specs")).select("spec_id", "report_name")
+    named = numbered(specs.join(unique_names(specs, "spec_id"), "spec_id"), "report_order", ["spec_id"])
+    return named.select("spec_id", "report_name", "report", F.col("report_order").cast("int").alias("report_order"))
 
 
 def display_format(spark: SparkSession, folder: str, spec_id: int = DEFAULT_SPEC_ID) -> DataFrame:
@@ -387,8 +409,7 @@ def restatement_diff(
 
 
 def late_restatement_impact(spark: SparkSession, folder: str) -> DataFrame:
-    specs = specs_of(spark, folder)
-    sp.require_valid(specs)
+    specs = runnable_specs_of(spark, folder)
     return timeline.late_restatement_impact(lots_of(spark, folder), calendar_of(spark, folder), specs)
 
 

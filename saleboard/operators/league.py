@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from saleboard.functions.columns import ratio
 from saleboard.functions.rounding import round2
+from saleboard.operators.ranges import dense_ranks, numbered
 from saleboard.schema import QTY, VALUE
 
 TOTAL_LABEL = "Grand Total"
@@ -86,6 +87,13 @@ def with_ranks(priced: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def with_ranks_of_many(priced: DataFrame, keys: list[str]) -> DataFrame:
+    """The same ranks for reports too long to be sorted in one task."""
+    for side in SEASON_SIDES:
+        priced = dense_ranks(priced, f"{side}_rank", keys, f"{side}_eligible", f"{side}_price")
+    return priced
+
+
 def total_rows(pivot: DataFrame, keys: list[str], entity: str = "garden") -> DataFrame:
     """One total row per report key: summed quantity, and the value of the
     entities with a non-zero quantity over it. A season no entity has stays null."""
@@ -113,9 +121,9 @@ def total_rows(pivot: DataFrame, keys: list[str], entity: str = "garden") -> Dat
     )
 
 
-def comparison_table(pivot: DataFrame, keys: list[str], entity: str = "garden") -> DataFrame:
+def comparison_table(pivot: DataFrame, keys: list[str], entity: str = "garden", many: bool = False) -> DataFrame:
     """Ranked entity rows plus the total row, unrounded (quantities as decimals)."""
-    ranked = with_ranks(with_prices(pivot), keys).select(
+    ranked = (with_ranks_of_many if many else with_ranks)(with_prices(pivot), keys).select(
         *keys,
         entity,
         F.lit(False).alias("is_total"),
@@ -129,7 +137,7 @@ def is_inactive(cur_qty: Column, prev_qty: Column) -> Column:
     return (F.coalesce(cur_qty, F.lit(0.0)) == 0) & (F.coalesce(prev_qty, F.lit(0.0)) == 0)
 
 
-def finish(table: DataFrame, keys: list[str], entity: str = "garden") -> DataFrame:
+def finish(table: DataFrame, keys: list[str], entity: str = "garden", many: bool = False) -> DataFrame:
     """Round, subtract, drop inactive rows and number the rows of each report."""
     r = {c: round2(c) for side in SEASON_SIDES for c in (f"{side}_qty", f"{side}_price")}
     row_kind = (
@@ -149,12 +157,15 @@ def finish(table: DataFrame, keys: list[str], entity: str = "garden") -> DataFra
     )
     inactive = is_inactive(F.col("cur_qty"), F.col("prev_qty"))
     section = F.when(F.col("row_kind") == "ranked", 0).when(F.col("row_kind") == "unranked", 1).otherwise(2)
-    order = Window.partitionBy(*keys).orderBy(
-        section, F.col("cur_rank").asc(), F.col("cur_price").desc_nulls_last(), F.col(entity).asc()
-    )
-    return rounded.filter(~inactive).select(
+    order = [section, F.col("cur_rank").asc(), F.col("cur_price").desc_nulls_last(), F.col(entity).asc()]
+    shown = rounded.filter(~inactive)
+    if many:
+        shown = numbered(shown, "position", order, keys)
+    else:
+        shown = shown.withColumn("position", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
+    return shown.select(
         *keys,
-        F.row_number().over(order).cast("long").alias("position"),
+        "position",
         "row_kind",
         entity,
         "cur_qty",
@@ -168,9 +179,12 @@ def finish(table: DataFrame, keys: list[str], entity: str = "garden") -> DataFra
     )
 
 
-def league_from_pivot(pivot: DataFrame, keys: list[str], entity: str = "garden") -> DataFrame:
+def league_from_pivot(pivot: DataFrame, keys: list[str], entity: str = "garden", many: bool = False) -> DataFrame:
+    """The finished table. With `many`, rows are ranked and numbered by ranges of
+    their prices, so that no task holds a whole report; this takes some more
+    passes, and pays off from some millions of entities on."""
     gardens = pivot.filter(F.col(entity).isNotNull())
-    return finish(comparison_table(gardens, keys, entity), keys, entity)
+    return finish(comparison_table(gardens, keys, entity, many), keys, entity, many)
 
 
 def league_table(tagged: DataFrame, keys: list[str], entity: str = "garden") -> DataFrame:

@@ -127,8 +127,6 @@ def tag_spec_rows(lots: DataFrame, specs: list[ReportSpec], any_season: bool = F
     kept. With `any_season` the season test is dropped (the financial-year test
     stays) and is_cur is null.
     """
-    if not specs:
-        raise ValueError("no report definitions given")
     spark = lots.sparkSession
     kept = scan_predicate(specs, any_season) & fiscal_agrees()
     fields = {"fyear": fiscal_year_tag("fin_year", "season"), "sale_seq": sale_sequence("sale_no")}

@@ -169,10 +169,11 @@ def pack_changes(spark: SparkSession, store: str) -> DataFrame:
 
     def side(age: int, name: str) -> DataFrame:
         values = [F.col(c).alias(f"{name}_{c}") for c in FIGURES]
-        return rows.filter(F.col("age") == age).select("report", "garden", "total", F.col("row_kind").alias(f"{name}_kind"), *values)
+        named = F.when(~F.col("total"), F.col("garden")).alias("named")  # total rows pair up whatever gardens are called
+        return rows.filter(F.col("age") == age).select("report", "garden", "total", named, F.col("row_kind").alias(f"{name}_kind"), *values)
 
     old, new = side(2, "old").alias("o"), side(1, "new").alias("n")
-    same = (F.col("o.report") == F.col("n.report")) & (F.col("o.total") == F.col("n.total")) & (F.col("o.total") | F.col("o.garden").eqNullSafe(F.col("n.garden")))
+    same = (F.col("o.report") == F.col("n.report")) & (F.col("o.total") == F.col("n.total")) & F.col("o.named").eqNullSafe(F.col("n.named"))
     moved = F.col("old_kind").isNull() | F.col("new_kind").isNull()
     for c in FIGURES:
         moved |= ~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
@@ -200,12 +201,12 @@ def run_pack(
     stored with their problems (`read_rejected`); the others are produced."""
     spark = lots.sparkSession
     run_id = run_id or uuid.uuid4().hex
-    specs, rejected = runnable(specs)
+    able, rejected = runnable(specs)
     if rejected:
         rows = small_frame(spark, [(*r, run_id) for r in rejected], REJECTED_SCHEMA)
         write_partitions(rows, _path(store, "rejected"), ["run_id"])
     names = pack_names(specs)
-    wanted = [s for s in specs if only is None or names[s.spec_id][0] in set(only)]
+    wanted = [s for s in able if only is None or names[s.spec_id][0] in set(only)]
     if resume:
         done = {r["report"] for r in logged_reports(spark, store, run_id).collect()}
         wanted = [s for s in wanted if names[s.spec_id][0] not in done]
@@ -235,19 +236,25 @@ def run_pack(
     return run_id
 
 
+def produced_names(specs: list[ReportSpec]) -> list[str]:
+    """The names, among all definitions, of those that can run."""
+    names = pack_names(specs)
+    return [names[s.spec_id][0] for s in runnable(specs)[0]]
+
+
 def publish_pack(lots: DataFrame, specs: list[ReportSpec], store: str) -> DataFrame:
     """Store the whole pack with its headers, statuses and display text, and
     return the display rows in pack order."""
     run_pack(lots, specs, store, display=True)
-    names = [name for name, _ in pack_names(runnable(specs)[0]).values()]
+    names = produced_names(specs)
     return read_display(lots.sparkSession, store).filter(F.col("report").isin(names)).orderBy("report_order", "position")
 
 
 def refresh_report(lots: DataFrame, specs: list[ReportSpec], spec_id: int, store: str) -> DataFrame:
     """Recompute one report on the current lots and replace only its stored
-    partitions; returns the whole stored pack afterwards."""
+    partitions; returns the whole stored pack afterwards. Other definitions may
+    be broken, this one may not."""
+    require_valid([reports.find_spec(specs, spec_id)])
     names = pack_names(specs)
-    if spec_id not in names:
-        raise KeyError(f"unknown spec_id {spec_id}")
     run_pack(lots, specs, store, only=[names[spec_id][0]])
     return read_pack(lots.sparkSession, store)

@@ -17,7 +17,7 @@ from saleboard.operators.league import league_from_pivot, season_pivot
 from saleboard.operators.segments import tag_spec_rows
 from saleboard.schema import HEADER_SCHEMA, PACK_SCHEMA, STATUS_SCHEMA, league_schema
 from saleboard.sources.local import small_frame
-from saleboard.spec import ReportSpec, pack_names, require_valid
+from saleboard.spec import ReportSpec, pack_names, require_valid, runnable
 
 KEYS = ["spec_id"]
 
@@ -92,28 +92,35 @@ def status_from_pivot(pivot: DataFrame, specs: list[ReportSpec]) -> DataFrame:
     return joined.select("report", "report_order", hdr.status_of(n).alias("status"), n.alias("seasons_present"))
 
 
+# The next four leave out definitions that cannot run; the others keep the names
+# and places that they have among all definitions.
+
+
 def report_pack(lots: DataFrame, specs: list[ReportSpec]) -> DataFrame:
     """League tables of all definitions, tagged with unique names and pack order."""
-    return pack_from_pivot(pack_pivot(lots, specs, header=False), specs)
+    return pack_from_pivot(pack_pivot(lots, runnable(specs)[0], header=False), specs)
 
 
 def report_status(lots: DataFrame, specs: list[ReportSpec]) -> DataFrame:
-    return status_from_pivot(header_pivot(lots, specs), specs)
+    """A definition that cannot run is listed as empty."""
+    return status_from_pivot(header_pivot(lots, runnable(specs)[0]), specs)
 
 
 def report_header(lots: DataFrame, specs: list[ReportSpec]) -> DataFrame:
-    return header_from_specs_pivot(header_pivot(lots, specs), specs)
+    able = runnable(specs)[0]
+    return header_from_specs_pivot(header_pivot(lots, able), specs, able)
 
 
 def report_header_lines(lots: DataFrame, specs: list[ReportSpec]) -> DataFrame:
     return hdr.header_lines(report_header(lots, specs))
 
 
-def league_table(lots: DataFrame, spec: ReportSpec, entity: str = "garden") -> DataFrame:
+def league_table(lots: DataFrame, spec: ReportSpec, entity: str = "garden", many: bool = False) -> DataFrame:
     """League table of one definition: report, position, row_kind, entity and
-    the eight figures. The definition is checked before any lot is read."""
+    the eight figures. The definition is checked before any lot is read. `many`
+    is for entities that are too many for one task."""
     require_valid([spec])
-    league = league_from_pivot(season_pivot(tag_spec_rows(lots, [spec]), KEYS, entity), KEYS, entity)
+    league = league_from_pivot(season_pivot(tag_spec_rows(lots, [spec]), KEYS, entity), KEYS, entity, many)
     return league.select(
         F.lit(spec.report_name).alias("report"),
         *[f.name for f in league_schema(entity).fields if f.name != "report"],

@@ -76,6 +76,9 @@ SPEC_SCHEMA = T.StructType(
     ]
 )
 
+# Definitions that readers asked for: a request_id in place of the spec_id.
+REQUEST_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()), *SPEC_SCHEMA.fields[1:]])
+
 CALENDAR_SCHEMA = T.StructType(
     [
         T.StructField("centre", T.StringType()),

@@ -15,7 +15,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from saleboard.schema import CALENDAR_SCHEMA, CELL_SCHEMA, LOT_SCHEMA, SPEC_SCHEMA
+from saleboard.schema import CALENDAR_SCHEMA, CELL_SCHEMA, LOT_SCHEMA, REQUEST_SCHEMA, SPEC_SCHEMA
 
 
 class SchemaMismatch(ValueError):
@@ -87,6 +87,10 @@ def read_specs(spark: SparkSession, path: str) -> DataFrame:
     return read_declared(spark, path, SPEC_SCHEMA, "report_specs")
 
 
+def read_requests(spark: SparkSession, path: str) -> DataFrame:
+    return read_declared(spark, path, REQUEST_SCHEMA, "report_requests")
+
+
 def read_calendar(spark: SparkSession, path: str) -> DataFrame:
     return read_declared(spark, path, CALENDAR_SCHEMA, "sale_calendar")
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleboard.functions.seasons import sale_sequence_of
@@ -129,9 +129,9 @@ def collect_specs(specs: DataFrame) -> list[ReportSpec]:
 SPEC_PROBLEMS = ("cutoff", "empty_list", "name", "sale_range", "same_season")
 
 
-def validate_specs(specs: DataFrame) -> DataFrame:
-    """One row per definition: the sorted codes of the checks it fails, and
-    whether it is valid. Each check stands on its own.
+def problem_codes() -> Column:
+    """The sorted codes of the checks that a definition's row fails. Each check
+    stands on its own.
 
     empty_list  a segment list is null, empty or holds a null
     same_season current and previous season are equal, or either is null
@@ -156,7 +156,12 @@ def validate_specs(specs: DataFrame) -> DataFrame:
         | (F.col("cur_season") == F.col("prev_season")),
     }
     codes = F.array(*[F.when(cond, F.lit(code)) for code, cond in sorted(checks.items())])
-    problems = F.filter(codes, lambda x: x.isNotNull())
+    return F.filter(codes, lambda x: x.isNotNull())
+
+
+def validate_specs(specs: DataFrame) -> DataFrame:
+    """One row per definition: its problem codes, and whether it is valid."""
+    problems = problem_codes()
     return specs.select(
         "spec_id",
         "report_name",
@@ -197,12 +202,16 @@ def runnable(specs: list[ReportSpec]) -> tuple[list[ReportSpec], list[tuple[int,
     return [s for s in specs if not problems_of(s)], bad
 
 
-def unique_report_names(names: list[str]) -> list[str]:
+def unique_report_names(names: list[str | None]) -> list[str | None]:
     """Pack names in spec order: a name already taken gets '_copy' appended,
-    repeatedly, until it differs from every name assigned before it."""
+    repeatedly, until it differs from every name assigned before it. A missing
+    name stays missing."""
     taken: set[str] = set()
     out = []
     for name in names:
+        if name is None:
+            out.append(None)
+            continue
         candidate = name
         while candidate in taken:
             candidate = candidate + "_copy"
@@ -212,7 +221,9 @@ def unique_report_names(names: list[str]) -> list[str]:
 
 
 def pack_names(specs: list[ReportSpec]) -> dict[int, tuple[str, int]]:
-    """spec_id -> (unique report name, report_order from 1), in spec_id order."""
+    """spec_id -> (unique report name, report_order from 1), in spec_id order.
+    Definitions that cannot run keep their name and place too, so that mending
+    one of them later renames no other report."""
     ordered = sorted(specs, key=lambda s: s.spec_id)
     names = unique_report_names([s.report_name for s in ordered])
     return {s.spec_id: (n, i + 1) for i, (s, n) in enumerate(zip(ordered, names))}

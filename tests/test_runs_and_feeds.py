@@ -157,3 +157,40 @@ def test_definitions_have_no_upper_number(spark):
     from saleboard.spec import collect_specs
 
     assert len(collect_specs(specs_frame(spark, [replace(AS_BLF, spec_id=k) for k in range(10_001)]))) == 10_001
+
+
+def test_a_bad_definition_changes_no_other_report(spark, scratch, monkeypatch):
+    """Definition 1 has the same name as 2 and cannot run: 2 keeps the second
+    name and place everywhere, and 1 is only listed as empty."""
+    monkeypatch.setattr(jobs, "store_for", lambda *_: f"{scratch}/store")
+    bad = replace(AS_BLF, spec_id=1, areas=())
+    specs_frame(spark, [bad, AS_BLF]).write.parquet(f"{scratch}/report_specs.parquet")
+    lots_frame(spark, [sold(1, "A", 20000, 200000)]).write.parquet(f"{scratch}/auction_lots.parquet")
+    name = "AS BLF_copy"
+    assert {(r.report, r.report_order) for r in jobs.report_pack(spark, scratch).collect()} == {(name, 2)}
+    assert {(r.report, r.status, r.seasons_present) for r in jobs.report_status(spark, scratch).collect()} == {("AS BLF", "empty", 0), (name, "missing_season", 1)}
+    assert [(r.report, r.areas) for r in jobs.report_header(spark, scratch).collect()] == [(name, "AS")]
+    assert {r.report for r in jobs.header_lines(spark, scratch).collect()} == {name}
+    assert {r.report for r in jobs.whole_number_display(spark, scratch).collect()} == {name}
+    assert {r.report for r in jobs.report_publish(spark, scratch).collect()} == {name}
+    assert [r.garden for r in jobs.garden_summary(spark, scratch).collect()] == ["A"]
+    more = lots_frame(spark, [sold(1, "A", 20000, 200000), sold(2, "A", 10000, 100000)])
+    rows = publish.refresh_report(more, [bad, AS_BLF], 2, f"{scratch}/store").collect()
+    assert {(r.report, r.cur_qty) for r in rows} == {(name, 30000)}
+    with pytest.raises(ValueError, match="empty_list"):
+        publish.refresh_report(more, [bad, AS_BLF], 1, f"{scratch}/store")
+
+
+def test_no_definition_that_can_run_gives_empty_tables(spark, scratch):
+    specs_frame(spark, [replace(AS_BLF, cutoff=Decimal(-1))]).write.parquet(f"{scratch}/report_specs.parquet")
+    lots_frame(spark, [sold(1, "A", 20000, 200000)]).write.parquet(f"{scratch}/auction_lots.parquet")
+    for job in (jobs.report_header, jobs.header_lines, jobs.whole_number_display, jobs.spec_rows, jobs.segment_filter, jobs.price_rank):
+        assert job(spark, scratch).isEmpty()
+
+
+def test_changes_are_joined_by_garden(spark, scratch, capsys):
+    for weight in (20000, 30000):
+        publish.run_pack(lots_frame(spark, [sold(1, "A", weight, 200000)]), [AS_BLF], scratch)
+    publish.pack_changes(spark, scratch).explain()
+    joins = [x for x in capsys.readouterr().out.splitlines() if "FullOuter" in x]
+    assert joins and all("named" in x for x in joins)
