@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from saleboard import spec as sp
 from saleboard.operators import display as disp
 from saleboard.operators import lots as lotops
-from saleboard.operators import market, quality, seasonal
+from saleboard.operators import market, quality, reconciliation, seasonal
 from saleboard.operators.league import league_table as league_over
 from saleboard.operators.ranges import numbered, unique_names
 from saleboard.operators.segments import segment_filter as segment_rows
 from saleboard.operators.segments import spec_rows as qualifying_rows
 from saleboard.operators.segments import tag_spec_rows
-from saleboard.plans import extract, publish, reports, timeline
+from saleboard.plans import editions, extract, nightly, publish, reports, timeline
 from saleboard.plans import requests as asked
 from saleboard.sinks.store import fresh_folder, store_for
 from saleboard.sources.local import small_frame
@@ -478,6 +478,38 @@ def pack_change_log(spark: SparkSession, folder: str, run_moments: tuple[str, ..
     return publish.pack_changes(spark, store)
 
 
+STANDARD_REPORTS = tuple(s.report_name for s in sp.PRESETS)
+
+
+def combine_finished_reports(spark: SparkSession, folder: str, names: tuple[str, ...] = STANDARD_REPORTS) -> DataFrame:
+    """Merge reports that were stored on their own (by `report_as_est` and the
+    like) into one pack in the order given, without computing them again."""
+    store = store_for(spark, folder)
+    run_id, _ = publish.merge_reports(spark, store, list(names))
+    return publish.read_merged(spark, store, run_id)
+
+
+def season_editions(spark: SparkSession, folder: str, season: int = 2025, only: list[int] | None = None) -> DataFrame:
+    """Every weekly edition of the six standard reports for one season, or those
+    up to the sales in `only`, each as it stood when it was issued."""
+    return editions.store_editions(lots_of(spark, folder), calendar_of(spark, folder), season, store_for(spark, folder), only)
+
+
+NIGHT = ("2025-06-01 00:00:00", "2025-06-08 00:00:00")
+
+
+def nightly_update(spark: SparkSession, folder: str, since: str = NIGHT[0], until: str = NIGHT[1], store: str | None = None) -> DataFrame:
+    """Take the feed's newly loaded rows into the stored transactions of `store`
+    and refresh the reports they touch (see `plans.nightly`)."""
+    store = store or f"{store_for(spark, folder)}/nightly"
+    return nightly.update(lots_of(spark, folder), specs_of(spark, folder), store, since, until)
+
+
+def segment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every lot of each report's segment."""
+    return reconciliation.segment_reconciliation(lots_of(spark, folder), runnable_specs_of(spark, folder))
+
+
 def ingest_transactions(spark: SparkSession, folder: str) -> DataFrame:
     from saleboard.plans import ingest
 

@@ -162,19 +162,21 @@ def spec_rows(lots: DataFrame, specs: list[ReportSpec]) -> DataFrame:
     )
 
 
-def segment_filter(lots: DataFrame, specs: list[ReportSpec]) -> DataFrame:
+def segment_pairs(lots: DataFrame, specs: list[ReportSpec]) -> DataFrame:
     """Rows of each definition's segment and two seasons, before any sale
-    window or financial-year test."""
+    window or financial-year test, with the definition's window and cut-off."""
     spark = lots.sparkSession
     preds = []
     for col in SEGMENT_COLUMNS:
         preds.append(F.col(col).isin(sorted({v for s in specs for v in getattr(s, _SPEC_LISTS[col])})))
     preds.append(F.col("season").isin(sorted({y for s in specs for y in s.seasons})))
     base = lots.filter(reduce(lambda a, b: a & b, preds))
-    keys = _maybe_broadcast(key_table(spark, specs).select("spec_id", *SEGMENT_COLUMNS, "season"), specs)
-    return base.join(keys, list(SEGMENT_COLUMNS) + ["season"], "inner").select(
-        "spec_id", "lot_id", "season", "sale_no"
-    )
+    keys = _maybe_broadcast(key_table(spark, specs).drop("cur_season", "prev_season"), specs)
+    return base.join(keys, list(SEGMENT_COLUMNS) + ["season"], "inner")
+
+
+def segment_filter(lots: DataFrame, specs: list[ReportSpec]) -> DataFrame:
+    return segment_pairs(lots, specs).select("spec_id", "lot_id", "season", "sale_no")
 
 
 # Plain-SQL statement (DuckDB dialect, over the tables auction_lots and

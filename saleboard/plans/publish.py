@@ -8,6 +8,8 @@ Layout of a store folder:
     headers/        header lines of the pack's reports, likewise
     status/         report_status rows of the pack, likewise
     display/        the published display text, likewise
+    merged/         packs merged from single reports, by run and report, and
+    merged_missing/ the reports named for them that were not found
     rejected/       definitions that a run left out, with their problems, by run
     pack_log/       one row per report and run stored completely
 
@@ -41,7 +43,7 @@ from saleboard.sinks.store import (
     write_partitions,
 )
 from saleboard.sources.local import small_frame
-from saleboard.spec import ReportSpec, pack_names, require_valid, runnable
+from saleboard.spec import ReportSpec, pack_names, require_valid, runnable, unique_report_names
 
 LOG_SCHEMA = "report string, report_order int, run_id string, committed_at timestamp"
 REJECTED_SCHEMA = "spec_id int, report_name string, problems array<string>, run_id string"
@@ -96,6 +98,33 @@ def read_report_headers(spark: SparkSession, store: str, name: str) -> DataFrame
     return read_stored(spark, _path(store, "report_headers"), HEADER_LINE_SCHEMA).filter(F.col("report") == name)
 
 
+def merge_reports(spark: SparkSession, store: str, names: list[str]) -> tuple[str, list[str]]:
+    """Merge reports that were stored on their own into one pack, in the order of
+    `names`; returns the run id of the merged pack and the names that were not
+    found. Figures stay as they were stored. A report that was never stored, or
+    is empty, is left out; one that is named twice appears again as its copy."""
+    run_id = uuid.uuid4().hex
+    path = _path(store, "reports")
+    rows = read_stored(spark, path, league_schema()) if table_exists(spark, path) else small_frame(spark, [], league_schema())
+    rows = rows.filter(F.col("report").isin(names))  # other reports' files are not read
+    stored = {r["report"] for r in rows.select("report").distinct().collect()}
+    found = [n for n in names if n in stored]
+    places = [(n, new, k + 1) for k, (n, new) in enumerate(zip(found, unique_report_names(found)))]
+    catalogue = F.broadcast(small_frame(spark, places, "stored_name string, new_name string, report_order int"))
+    merged = rows.join(catalogue, F.col("report") == F.col("stored_name")).withColumn("report", F.col("new_name"))
+    merged = merged.select(*[f.name for f in PACK_SCHEMA.fields]).withColumn("run_id", F.lit(run_id))
+    write_partitions(merged, _path(store, "merged"), ["run_id", "report"])
+    missing = [n for n in dict.fromkeys(names) if n not in stored]
+    write_partitions(small_frame(spark, [(n, run_id) for n in missing], "report string, run_id string"), _path(store, "merged_missing"), ["run_id"])
+    return run_id, missing
+
+
+def read_merged(spark: SparkSession, store: str, run_id: str) -> DataFrame:
+    """A merged pack; one in which no report was found is empty."""
+    path = f"{_path(store, 'merged')}/run_id={run_id}"
+    return read_stored(spark, path, PACK_SCHEMA) if table_exists(spark, path) else small_frame(spark, [], PACK_SCHEMA)
+
+
 # ---------------------------------------------------------------- the pack
 
 
