@@ -26,8 +26,9 @@ from saleboard.llm.words import U64, pieces, shingles, split
 
 SIZE = 128
 SPACE = 1 << 48
-#: Bytes of text that one range of ids holds, about.
-RANGE_BYTES = 8 << 20
+#: Bytes of text that one range of ids holds, about, and the most ranges there
+#: are. In a larger table each range holds more; its rows stream through a task.
+RANGE_BYTES, MOST_RANGES = 8 << 20, 20_000
 
 
 def sketches(texts: pa.Array, size: int = SIZE) -> list[np.ndarray]:
@@ -99,14 +100,14 @@ def followed_by_next(documents: DataFrame) -> DataFrame:
     with the first document of the following range repeated at the end
     (`tail`). The first document of all follows the last.
 
-    The ranges start at quantiles of the ids, one for about 8 MB of text. Equal
-    ids stand in the order of their texts, null ids first."""
+    Spark's range partitioning of the ids says where the ranges start. Equal ids
+    share a range and stand in the order of their texts, null ids first."""
     number = F.coalesce("doc_id", F.lit(-(1 << 63)))
     total, size = documents.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    parts = max(1, min((size or 0) // RANGE_BYTES, total))
-    shares = [k / parts for k in range(parts)]
-    starts = documents.agg(F.min(number), F.percentile_approx(number, shares, 100 * parts)).first()
-    starts = np.unique(np.array([starts[0], *starts[1]] if total else [], dtype=np.int64))
+    parts = max(1, min((size or 0) // RANGE_BYTES, total, MOST_RANGES))
+    ranges = documents.select(number.alias("number")).repartitionByRange(parts, "number").withColumn("part", F.spark_partition_id())
+    starts = ranges.groupBy("part").agg(F.min("number").alias("start")).collect()
+    starts = np.sort(np.array([x["start"] for x in starts], dtype=np.int64))
 
     @F.pandas_udf("array<struct<part long, tail boolean>>")
     def places(ids: pd.Series) -> pd.Series:

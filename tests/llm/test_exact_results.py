@@ -1,6 +1,7 @@
 """Operators whose results can be worked out one text at a time."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -184,3 +185,23 @@ def test_each_text_meets_the_next_one(monkeypatch, spark, prose, odd_documents,
         assert hashlib.sha256(r.edited.encode()).digest() == hashlib.sha256((text[: len(text) - cut] + following[text][:cut]).encode()).digest()
     assert fingerprints.edited_fingerprints(odd_documents).count() == 10
     assert fingerprints.edited_fingerprints(no_documents).count() == 0
+
+
+def test_edits_follow_the_order_of_very_large_ids(spark, prose, monkeypatch):
+    """Ids beyond 2**53, which doubles can not tell apart, over many ranges."""
+    monkeypatch.setattr(fingerprints, "RANGE_BYTES", 900)
+    draw = random.Random(8)
+    ids = [draw.randrange(1 << 62) for _ in range(90)] + [(1 << 60) + k for k in range(10)]
+    texts = dict(zip(ids, (prose(20 + k % 50, k) for k in range(100))))
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    assert fingerprints.followed_by_next(frame).rdd.getNumPartitions() > 20
+    found = {r.doc_id: r for r in fingerprints.edited_fingerprints(frame).collect()}
+    order = sorted(ids)
+    expected = {}
+    for one, following in zip(order, order[1:] + order[:1]):
+        cut = len(texts[one]) // 4
+        expected[one] = texts[one][: len(texts[one]) - cut] + texts[following][:cut]
+    assert {k: r.edited for k, r in found.items()} == expected
+    for k, r in found.items():  # these texts have fewer shingles than a sketch holds, so likeness is exact
+        a, b = ({tuple(words_of(x)[i : i + 5]) for i in range(len(words_of(x)) - 4)} for x in (texts[k], r.edited))
+        assert abs(r.near_edited - len(a & b) / len(a | b)) < 1e-12
