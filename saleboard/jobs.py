@@ -548,7 +548,7 @@ def streaming_sale_totals(spark: SparkSession, folder: str) -> DataFrame:
     work = f"{store_for(spark, folder)}/stream-sales{stream.file_version(spark, path)}"
     source = stream.stream_table(spark, path)
     stream.sale_totals_stream(source, f"{work}/totals", f"{work}/checkpoint")
-    return spark.read.schema(stream.SALE_TOTALS_SCHEMA).parquet(f"{work}/totals")
+    return stream.read_sale_totals(spark, f"{work}/totals")
 
 
 def late_row_alerts(spark: SparkSession, folder: str) -> DataFrame:

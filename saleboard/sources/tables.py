@@ -9,13 +9,11 @@ the Parquet scan as usual.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from saleboard.schema import CALENDAR_SCHEMA, CELL_SCHEMA, LOT_SCHEMA, REQUEST_SCHEMA, SPEC_SCHEMA
+from saleboard.sources.footers import distinct_schemas
 
 
 class SchemaMismatch(ValueError):
@@ -39,6 +37,15 @@ def _readable_as(stored: T.DataType, declared: T.DataType) -> bool:
     return False
 
 
+def schema_problems(stored: T.StructType, declared: T.StructType) -> list[str]:
+    """'missing:NAME' for each declared column that is absent, 'type:NAME' for
+    each of an unusable type, sorted."""
+    by_name = {f.name: f.dataType for f in stored.fields}
+    lacking = [f"missing:{f.name}" for f in declared.fields if f.name not in by_name]
+    mistyped = [f"type:{f.name}" for f in declared.fields if f.name in by_name and not _readable_as(by_name[f.name], f.dataType)]
+    return sorted(lacking + mistyped)
+
+
 def check_schema(stored: T.StructType, declared: T.StructType, table: str) -> None:
     by_name = {f.name: f for f in stored.fields}
     for field in declared.fields:
@@ -52,24 +59,27 @@ def check_schema(stored: T.StructType, declared: T.StructType, table: str) -> No
             )
 
 
-def file_schemas(spark: SparkSession, path: str) -> list[T.StructType]:
-    """The schemas of a table's files, from their footers. Spark takes one
-    file's schema for the whole table, and would read a column that another
-    file lacks as nulls. The footers are read by small jobs side by side."""
-    table = spark.read.parquet(path)
-    files = table.inputFiles()
+def file_schemas(spark: SparkSession, path: str, table: str) -> list[tuple[str, T.StructType]]:
+    """The different schemas of a table's files, with what has them. Spark takes
+    one file's schema for the whole table, and would read a column that another
+    file lacks as nulls. The footers of all files are read by one job."""
+    whole = spark.read.parquet(path)
+    files = whole.inputFiles()
     if len(files) < 2:
-        return [table.schema]
-    reader = spark.read.option("basePath", path)  # keeps partition columns
-    with ThreadPoolExecutor(16) as pool:
-        return list(pool.map(lambda file: reader.parquet(unquote(file)).schema, files))
+        return [(table, whole.schema)]
+    found = distinct_schemas(spark, files)
+    # Columns that are part of the folders' names belong to every file.
+    stored = {f.name for _, schema in found for f in schema.fields}
+    folders = [f for f in whole.schema.fields if f.name not in stored]
+    return [(f"{table} ({file})", T.StructType([*schema.fields, *folders])) for file, schema in found]
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, table: str) -> DataFrame:
     """Read a Parquet table with a declared schema after checking the stored one."""
-    found = file_schemas(spark, path)
-    for stored in found:
-        check_schema(stored, schema, table)
+    named = file_schemas(spark, path, table)
+    for name, stored in named:
+        check_schema(stored, schema, name)
+    found = [stored for _, stored in named]
     exact = all({f.name: f.dataType for f in x.fields}[d.name] == d.dataType for x in found for d in schema.fields)
     if exact:
         return spark.read.schema(schema).parquet(path)

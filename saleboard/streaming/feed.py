@@ -8,8 +8,8 @@ same folder neither loses nor double counts rows.
 * `league_stream` keeps one or more league tables current. The per-(report,
   garden) season sums are a streaming aggregation whose state is bounded by the
   number of gardens; after every micro-batch the complete aggregate (small) is
-  turned into league tables with the batch plan and the stored table is
-  replaced. Late rows of any age count: there is no watermark, because no row
+  turned into league tables with the batch plan and stored as the next version
+  of the table; readers see the one before until it is complete. Late rows of any age count: there is no watermark, because no row
   may be dropped for lateness, and the state does not grow with time.
 * `sale_totals_stream` keeps running totals per (season, sale, centre).
 * `late_row_alerts_stream` emits each late lot row once, when it arrives,
@@ -29,7 +29,7 @@ from saleboard.operators.quality import CALENDAR_BROADCAST_ROWS, DEFAULT_LAG_DAY
 from saleboard.operators.segments import tag_spec_rows
 from saleboard.plans import reports
 from saleboard.schema import LOT_SCHEMA, QTY, VALUE
-from saleboard.sinks.store import read_stored
+from saleboard.sinks.snapshots import SnapshotWriter, read_newest
 from saleboard.spec import ReportSpec, require_valid
 
 
@@ -80,16 +80,17 @@ def league_stream(
     checkpoint: str,
     available_now: bool = True,
 ):
-    """Maintain the league tables of `specs` in `output` (Parquet, replaced
-    after every micro-batch) while lot rows arrive on `feed`."""
+    """Maintain the league tables of `specs` in `output` while lot rows arrive on
+    `feed`: a new version after every micro-batch (see `sinks.snapshots`)."""
     require_valid(specs)
     pivot = season_pivot(tag_spec_rows(feed, specs), reports.KEYS)
+    versions = SnapshotWriter(output)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # The table reads the sums twice, for its rows and its totals.
         batch.persist()
         try:
-            reports.pack_from_pivot(batch, specs).write.mode("overwrite").parquet(output)
+            versions.write(reports.pack_from_pivot(batch, specs), batch_id)
         finally:
             batch.unpersist()
 
@@ -104,7 +105,7 @@ def league_stream(
 def read_league(spark: SparkSession, output: str) -> DataFrame:
     from saleboard.schema import PACK_SCHEMA
 
-    return read_stored(spark, output, PACK_SCHEMA)
+    return read_newest(spark, output, PACK_SCHEMA)
 
 
 SALE_TOTALS_SCHEMA = (
@@ -122,13 +123,19 @@ def sale_totals_stream(feed: DataFrame, output: str, checkpoint: str, available_
         F.sum(F.coalesce("value", F.lit(0).cast(VALUE))).alias("value"),
     )
 
+    versions = SnapshotWriter(output)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("price", ratio("value", "qty")).write.mode("overwrite").parquet(output)
+        versions.write(batch.withColumn("price", ratio("value", "qty")), batch_id)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
+def read_sale_totals(spark: SparkSession, output: str) -> DataFrame:
+    return read_newest(spark, output, SALE_TOTALS_SCHEMA)
+
+
 ALERT_COLUMNS = ["lot_id", "centre", "season", "sale_no", "garden", "sale_date", "loaded_at", "delay_days"]
 ALERT_SCHEMA = (
     "lot_id bigint, centre string, season int, sale_no int, garden string, sale_date date, "

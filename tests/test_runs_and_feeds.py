@@ -32,7 +32,7 @@ def test_streams_take_all_files_of_a_folder_and_only_new_ones_later(spark, scrat
 
     def totals():
         stream.sale_totals_stream(stream.stream_table(spark, path), f"{scratch}/totals", f"{scratch}/progress")
-        return [(r.lots, r.qty) for r in spark.read.schema(stream.SALE_TOTALS_SCHEMA).parquet(f"{scratch}/totals").collect()]
+        return [(r.lots, r.qty) for r in stream.read_sale_totals(spark, f"{scratch}/totals").collect()]
 
     assert totals() == [(9, Decimal("900.000"))]
     assert totals() == [(9, Decimal("900.000"))]
