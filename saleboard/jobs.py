@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 from saleboard import spec as sp
 from saleboard.operators import display as disp
 from saleboard.operators import lots as lotops
-from saleboard.operators import market, quality, reconciliation, seasonal
+from saleboard.operators import market, quality, reconciliation, seasonal, standing
 from saleboard.operators.league import league_table as league_over
 from saleboard.operators.ranges import numbered, unique_names
 from saleboard.operators.segments import segment_filter as segment_rows
 from saleboard.operators.segments import spec_rows as qualifying_rows
 from saleboard.operators.segments import tag_spec_rows
-from saleboard.plans import editions, extract, nightly, publish, reports, timeline
+from saleboard.plans import corrections, editions, extract, nightly, publish, reports, sheets, timeline
 from saleboard.plans import requests as asked
-from saleboard.sinks.store import fresh_folder, store_for
+from saleboard.sinks.store import ensure_checkpoint_dir, fresh_folder, store_for
 from saleboard.sources.local import small_frame
 from saleboard.sources.tables import read_calendar, read_cells, read_lots, read_requests, read_specs, table_path
 
@@ -510,6 +510,35 @@ def segment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.segment_reconciliation(lots_of(spark, folder), runnable_specs_of(spark, folder))
 
 
+def price_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Which gardens moved each report's average price, and how."""
+    return standing.price_change_drivers(_tagged_all(spark, folder))
+
+
+def lot_price_standing(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each lot's price stood in its season's market."""
+    return standing.lot_price_standing(lots_of(spark, folder))
+
+
+def corrected_pack(spark: SparkSession, folder: str) -> DataFrame:
+    """The pack over corrected lots beside the published one. Lots left out
+    because their latest rows disagree are stored under `disputed_lots`."""
+    lots, store = lots_of(spark, folder), store_for(spark, folder)
+    ensure_checkpoint_dir(spark)
+    latest = corrections.latest_lots(lots).checkpoint(eager=True)
+    latest.filter("disputed").select("lot_id").write.mode("overwrite").parquet(f"{store}/disputed_lots")
+    return corrections.corrected_pack(latest, lots, specs_of(spark, folder))
+
+
+def printed_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every report as the finished sheet that readers open, each stored as a
+    CSV file of its own."""
+    ensure_checkpoint_dir(spark)
+    rows = sheets.sheet_rows(lots_of(spark, folder), specs_of(spark, folder)).checkpoint(eager=True)
+    sheets.write_sheets(rows, f"{store_for(spark, folder)}/sheets")
+    return rows
+
+
 def ingest_transactions(spark: SparkSession, folder: str) -> DataFrame:
     from saleboard.plans import ingest
 

@@ -12,7 +12,7 @@ import pytest
 
 from saleboard import jobs
 from saleboard.functions.numbers import PARSE_NUMBERS_SQL
-from saleboard.operators import header, lots, market, quality, reconciliation, seasonal, segments
+from saleboard.operators import header, lots, market, quality, reconciliation, seasonal, segments, standing
 from saleboard.plans import league_sql
 from saleboard.spec import SPEC_VALIDATION_SQL
 
@@ -20,6 +20,7 @@ CASES = {
     "spec_validation": (jobs.spec_validation, SPEC_VALIDATION_SQL),
     "spec_rows": (jobs.spec_rows, segments.SPEC_ROWS_SQL),
     "segment_filter": (jobs.segment_filter, segments.SEGMENT_FILTER_SQL),
+    "lot_price_standing": (jobs.lot_price_standing, standing.LOT_PRICE_STANDING_SQL),
     "segment_reconciliation": (jobs.segment_reconciliation, reconciliation.SEGMENT_RECONCILIATION_SQL),
     "fiscal_year_tag": (jobs.fiscal_year_tag, lots.FISCAL_YEAR_TAG_SQL),
     "sale_sequence": (jobs.sale_sequence, lots.SALE_SEQUENCE_SQL),
