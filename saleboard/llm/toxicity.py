@@ -55,8 +55,6 @@ MARKS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c not
 SWAP, DROP_REPEATED, DROP_BETWEEN = 0.7, 0.7, 0.5
 #: States of the character model: word border, a-z, anything else.
 SYMBOLS, BORDER, OTHER = 28, 0, 27
-#: Paths kept at each character; the model only sees three characters back.
-BEAM = 24
 #: Restored spellings that a worker remembers before it starts afresh.
 REMEMBERED = 200_000
 #: Toxic words that every task may hold; more are joined to the texts' words.
@@ -104,8 +102,12 @@ def smoothed(four: np.ndarray) -> np.ndarray:
 
 def restore(text: str, model: np.ndarray, letters: bool = False) -> str:
     """The likeliest plain reading of a disguised spelling, in lower case. With
-    `letters`, every look-alike is read as a letter."""
-    paths: dict[tuple[int, int, int], tuple[float, str]] = {(0, 0, 0): (0.0, "")}
+    `letters`, every look-alike is read as a letter.
+
+    The model sees three characters back, so one path for each three last ones is
+    kept: that is exact. A path is its last character and the path before it, so
+    the time grows in proportion to the spelling."""
+    paths: dict[tuple[int, int, int], tuple[float, tuple | None]] = {(0, 0, 0): (0.0, None)}
     text = text.lower()
     for k, x in enumerate(text):
         code = ord(x) - 96 if "a" <= x <= "z" else OTHER if ord(x) > 127 else BORDER
@@ -116,19 +118,27 @@ def restore(text: str, model: np.ndarray, letters: bool = False) -> str:
             options += [(ord(c) - 96, SWAP) for c in LOOKALIKES.get(x, "")] + [(None, DROP_BETWEEN)]
         elif k and text[k - 1] == x:
             options.append((None, DROP_REPEATED if text[k - 2 : k] != 2 * x else 0.0))
-        new: dict[tuple[int, int, int], tuple[float, str]] = {}
-        for (c, b, a), (sum_, out) in paths.items():
+        new: dict[tuple[int, int, int], tuple[float, tuple | None]] = {}
+        for state, (sum_, path) in paths.items():
+            c, b, a = state
+            row = model[state].tolist()
             for symbol, cost in options:
                 if symbol is None or symbol == BORDER == a:
-                    state, total, then = (c, b, a), sum_ - cost, out
+                    after, total, then = state, sum_ - cost, path
                 else:
-                    total = sum_ - cost + model[c, b, a, symbol]
-                    state = (0, 0, 0) if symbol == BORDER else (b, a, symbol)
-                    then = out + (" " if symbol == BORDER else x if symbol == OTHER else chr(symbol + 96))
-                if state not in new or new[state][0] < total:
-                    new[state] = (total, then)
-        paths = dict(sorted(new.items(), key=lambda p: -p[1][0])[:BEAM])
-    return max((total + (model[(*state, BORDER)] if state[2] else 0.0), out) for state, (total, out) in paths.items())[1].strip()
+                    total = sum_ - cost + row[symbol]
+                    after = (0, 0, 0) if symbol == BORDER else (b, a, symbol)
+                    then = (" " if symbol == BORDER else x if symbol == OTHER else chr(symbol + 96), path)
+                if after not in new or new[after][0] < total:
+                    new[after] = (total, then)
+        paths = new
+    ends = ((total + (float(model[(*state, BORDER)]) if state[2] else 0.0), path) for state, (total, path) in paths.items())
+    _, path = max(ends, key=lambda x: x[0])
+    found = []
+    while path:
+        character, path = path
+        found.append(character)
+    return "".join(reversed(found)).strip()
 
 
 def disguised(texts: pa.Array) -> tuple[np.ndarray, list[str]]:

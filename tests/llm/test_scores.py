@@ -1,10 +1,13 @@
 import math
+import random
 import re
+import time
 import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from saleboard.llm import class_model, language_id, quality, toxicity
 from saleboard.llm.words import hash_of
@@ -144,3 +147,52 @@ def test_a_rare_language_stays_among_many_texts(spark):
 def test_held_out_rows_follow_the_checksum_of_the_id(spark):
     rows = spark.range(50).select("id", quality.is_held_out("id").alias("held_out")).collect()
     assert all(r.held_out == (zlib.crc32(str(r.id).encode()) % 3 == 1) for r in rows)
+
+
+def all_readings(text, letters):
+    """Every reading of a spelling with its cost apart from the model's."""
+    found = [("", 0.0)]
+    for k, x in enumerate(text):
+        if "a" <= x <= "z":
+            options = [(x, 0)]
+            if k and text[k - 1] == x:
+                options.append(("", 0 if text[k - 2 : k] == 2 * x else toxicity.DROP_REPEATED))
+        elif letters and x in toxicity.LOOKALIKES:
+            options = [(c, toxicity.SWAP) for c in toxicity.LOOKALIKES[x]]
+        else:
+            options = [(" ", 0), ("", toxicity.DROP_BETWEEN), *((c, toxicity.SWAP) for c in toxicity.LOOKALIKES.get(x, ""))]
+        found = [(r if c == " " and r[-1:] in ("", " ") else r + c, cost + more) for r, cost in found for c, more in options]
+    return found
+
+
+@pytest.mark.parametrize("letters", [False, True])
+def test_restored_spellings_equal_a_search_of_all_readings(letters):
+    """Made-up spellings of up to seven characters."""
+    draw = random.Random(6)
+    counts = np.random.default_rng(6).integers(0, 9, (toxicity.SYMBOLS,) * 4).astype(float)
+    model = toxicity.smoothed(counts)
+
+    def likelihood(reading):
+        state, total = (0, 0, 0), 0.0
+        for x in reading:
+            symbol = 0 if x == " " else ord(x) - 96
+            total += model[(*state, symbol)]
+            state = (0, 0, 0) if symbol == 0 else (*state[1:], symbol)
+        return total + (model[(*state, 0)] if state[2] else 0)
+
+    for _ in range(300):
+        text = "".join(draw.choices("abllo01$|.-", k=draw.randint(1, 7)))
+        best = max(all_readings(text, letters), key=lambda x: likelihood(x[0]) - x[1])
+        assert toxicity.restore(text, model, letters) == best[0].strip(), text
+
+
+def test_a_very_long_spelling_takes_time_in_proportion():
+    model = toxicity.smoothed(np.ones((toxicity.SYMBOLS,) * 4))
+
+    def seconds(n):
+        start = time.process_time()
+        assert len(toxicity.restore("a1b$" * n, model)) <= 4 * n
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 12 * seconds(10_000)
