@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from saleboard.llm.tables import read, small, stored, text_key
+from saleboard.llm.tables import free_name, read, small, stored, text_key
 
 WINDOW_WORDS = 10
 #: Rarest words of each window whose lists are intersected first.
@@ -160,5 +160,6 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def without_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The documents that hold no passage of a test item, with all columns."""
     _, matches = search(documents.select("doc_id", "text"), benchmark, window)
-    hit = stored(matches.select(F.col("key").alias("_key")).distinct(), "hit")
-    return documents.join(small(hit), text_key() == F.col("_key"), "left_anti")
+    key = free_name(documents, "_key")
+    hit = stored(matches.select(F.col("key").alias(key)).distinct(), "hit")
+    return documents.join(small(hit), text_key() == F.col(key), "left_anti")

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleboard.llm.tables import read, small, stored
+from saleboard.llm.tables import free_name, read, small, stored
 from saleboard.llm.words import ALPHANUMERIC, pieces
 
 TRIGRAMS = 1 << 14
@@ -200,9 +200,10 @@ def in_known_language(documents: DataFrame) -> DataFrame:
     documents. The source stands for the host, the label for the markup."""
     languages, table = learn(documents)
     own = F.monotonically_increasing_id()  # only ties a row to its verdict within one stored table
-    rows = stored(documents.withColumn("_row", own), "documents")
+    row = free_name(documents, "_row")
+    rows = stored(documents.withColumn(row, own), "documents")
     evidence = rows.select(
-        "_row", F.col("lang").alias("declared"), F.lit(None).cast("string").alias("suffix"), F.col("source").alias("host"), F.lit("all").alias("domain"), "text"
+        F.col(row).alias("row"), F.col("lang").alias("declared"), F.lit(None).cast("string").alias("suffix"), F.col("source").alias("host"), F.lit("all").alias("domain"), "text"
     )
-    rejected = stored(identify(evidence, languages, table).where(F.col("language") == UNDETERMINED).select("_row"), "rejected")
-    return rows.join(small(rejected), "_row", "left_anti").drop("_row")
+    rejected = stored(identify(evidence, languages, table).where(F.col("language") == UNDETERMINED).select(F.col("row").alias(row)), "rejected")
+    return rows.join(small(rejected), row, "left_anti").drop(row)

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleboard.llm.graph import components
-from saleboard.llm.tables import read, stored, text_key
+from saleboard.llm.tables import free_name, read, stored, text_key
 from saleboard.llm.words import U64, mix, pieces, shingles, split
 
 THRESHOLD = 0.8
@@ -248,14 +248,15 @@ def one_per_group(documents: DataFrame) -> DataFrame:
     placed = stored(with_groups(documents, text_groups(documents)), "placed")
     # Of repeated rows (same id and text) one is kept by numbering within them only.
     best = placed.groupBy("part").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "key")).alias("best"), F.count("*").alias("n"))
-    kept = stored(best.select(F.col("best.doc_id").alias("_kept_id"), F.col("best.key").alias("_kept_key")), "kept")
-    rows = documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (text_key() == F.col("_kept_key")), "left_semi")
-    repeated = placed.groupBy("doc_id", "key").count().where("count > 1").select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key"))
+    own_id, own_key = free_name(documents, "_id"), free_name(documents, "_key")
+    same = F.col("doc_id").eqNullSafe(F.col(own_id)) & (text_key() == F.col(own_key))
+    kept = stored(best.select(F.col("best.doc_id").alias(own_id), F.col("best.key").alias(own_key)), "kept")
+    rows = documents.join(kept, same, "left_semi")
+    repeated = placed.groupBy("doc_id", "key").count().where("count > 1").select(F.col("doc_id").alias(own_id), F.col("key").alias(own_key))
     repeated = stored(repeated, "repeated")
     if repeated.isEmpty():
         return rows
     once = rows.join(repeated, same, "left_semi")
     whole = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
-    once = once.groupBy(F.col("doc_id").alias("_id"), text_key().alias("_key")).agg(F.first(whole).alias("row")).select("row.*")
+    once = once.groupBy(F.col("doc_id").alias(own_id), text_key().alias(own_key)).agg(F.first(whole).alias("row")).select("row.*")
     return rows.join(repeated, same, "left_anti").unionByName(once)

@@ -42,6 +42,14 @@ def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, made longer until no column of the table has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def text_key(column: str = "text") -> Column:
     """A 64-bit key of a text; a null counts as the empty text. Among n
     different texts two share a key with a chance of about n**2 / 2**65."""
