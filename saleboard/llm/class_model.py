@@ -1,15 +1,16 @@
 """Scoring texts with a class-based bigram model.
 
-Words are grouped into classes by exchange clustering: starting from a spread
-by frequency, each word moves to the class in which the bigrams of classes
-become most informative, until few words move. A text's probability is then a
-chain of class transitions, each followed by the choice of a word within its
-class, mixed with the plain word frequencies so that nothing is impossible.
-
-The most frequent words are clustered one by one. The others are clustered by
-their last two letters, so that unseen words have a class too. What the model
-keeps has a fixed size; the counts behind it cover every training text, and a
-rare word's own count is looked up by a join.
+Words are grouped into classes by exchange clustering: each word moves to the
+class in which the bigrams of classes become most informative. The most frequent
+words are clustered first, one by one, until few of them move. Every other word
+of the training texts then joins the class that its own neighbours speak for; all
+of them move at once, each by the same gain. A text's probability is a chain of
+class transitions, each followed by the choice of a word within its class, mixed
+with the plain word frequencies so that nothing is impossible.
+
+The table of words with their counts and classes grows with the corpus. Tasks
+hold its most frequent part; the rest is joined. Words that training has not seen
+take the class of their last two letters.
 
 Tokens are runs of non-blank characters with A-Z lower-cased, and one end token
 for each text. A null text is empty: its end token alone.
@@ -22,16 +23,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from saleboard.llm.tables import read, stored
 from saleboard.llm.words import NOT_SPACE, U64, Words, pieces, split
 
 CLASSES = 64
-#: Words that are clustered on their own, and groups of word endings for the rest.
+#: Words that are clustered one by one, and groups of word endings for the rest.
 OWN, ENDINGS = 1500, 500
-#: Words whose counts every task holds; those of all others are joined.
+#: Words whose counts and classes every task holds; those of all others are joined.
 FREQUENT = 100_000
 #: Added to each count, of seen and unseen tokens.
 ADDED = 0.1
@@ -39,6 +42,8 @@ ADDED = 0.1
 SHARE = 0.95
 #: Texts are counted in pieces of this size, so that few words repeat between them.
 COUNTED_BYTES = 16 << 20
+#: A word's neighbours are counted by place: after it by class, before it by class, and itself.
+ITSELF = 2 * CLASSES
 
 
 def _endings(words: Words) -> np.ndarray:
@@ -47,8 +52,16 @@ def _endings(words: Words) -> np.ndarray:
     return ((last | 32) * 31 + (before | 32) * 1009) % ENDINGS
 
 
+def _find(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each hash stands among the sorted known ones, and whether it does."""
+    if not len(known):
+        return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+    place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return place, known[place] == hashes
+
+
 class Elements(NamedTuple):
-    """What is clustered: frequent words, endings of other words, the end."""
+    """What is clustered first: endings of words, frequent words, the end."""
 
     own: np.ndarray  #: sorted hashes
 
@@ -57,35 +70,28 @@ class Elements(NamedTuple):
         return len(self.own) + ENDINGS + 1
 
     def of(self, words: Words) -> np.ndarray:
-        if not len(self.own):
-            return _endings(words)
-        place = np.minimum(np.searchsorted(self.own, words.hash), len(self.own) - 1)
-        return np.where(self.own[place] == words.hash, place + ENDINGS, _endings(words))
-
-    def chains(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(text, previous element, element) of every token, the end tokens
-        after all words."""
-        own, end = self.of(words), self.size - 1
-        before = np.concatenate([[end], own[:-1]]) if len(own) else own
-        before[words.first[:-1][words.counts() > 0]] = end
-        last = np.full(words.texts, end)
-        some = words.counts() > 0
-        last[some] = own[words.first[1:][some] - 1]
-        texts = np.arange(words.texts)
-        return np.concatenate([words.text, texts]), np.concatenate([before, last]), np.concatenate([own, np.full(words.texts, end)])
+        place, own = _find(words.hash, self.own)
+        return np.where(own, place + ENDINGS, _endings(words))
+
+
+def _with_ends(values: np.ndarray, first: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """(previous, own) value of every token, with the end of each text in its
+    place. `first` tells where each text begins in `values`, and their number."""
+    own = np.insert(values, first[1:], end)
+    return np.concatenate([np.full(1, end, own.dtype), own[:-1]]), own
 
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, size=COUNTED_BYTES):
-        words = split(batch.column("text"), NOT_SPACE)
-        found, first, n = np.unique(words.hash, return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(_endings(words)[first]), pa.array(n)], ["word", "ending", "n"])
+        found, n = np.unique(split(batch.column("text"), NOT_SPACE).hash, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
 def _bigrams(batches: Iterable[pa.RecordBatch], elements: Elements) -> Iterator[pa.RecordBatch]:
     total = np.zeros(elements.size**2, dtype=np.int64)
     for batch in pieces(batches):
-        _, before, own = elements.chains(split(batch.column("text"), NOT_SPACE))
+        words = split(batch.column("text"), NOT_SPACE)
+        before, own = _with_ends(elements.of(words), words.first, elements.size - 1)
         total += np.bincount(before * elements.size + own, minlength=len(total))
     some = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["pair", "n"])
@@ -95,9 +101,38 @@ def _xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
-def _by_class(bigrams: np.ndarray, own: np.ndarray, classes: int) -> np.ndarray:
-    """Each element's followers, counted by class."""
-    return np.stack([np.bincount(own, row, classes) for row in bigrams])
+def gains(table: np.ndarray, old: np.ndarray, after: np.ndarray, ahead: np.ndarray, itself: np.ndarray) -> np.ndarray:
+    """How informative the bigrams of classes become when each word moves to each
+    class, up to a constant of the word. The table counts pairs of classes, each
+    word in its `old` one; `after` and `ahead` count the word's neighbours by
+    class, and `itself` the times it follows itself."""
+    every = np.arange(len(old))
+    gain = np.zeros((len(old), len(table)))
+    for one, other, cells in ((after, ahead, table), (ahead, after, table.T)):
+        x, at = np.nonzero(one)
+        if len(x):
+            n = one[x, at]
+            without = cells[:, at].T.copy()  # pairs of each class with the neighbour's, less the word's own
+            without[np.arange(len(x)), old[x]] -= n
+            same = at == old[x]
+            without[same] -= other[x[same]]
+            without[same, at[same]] -= itself[x[same]]
+            begin = np.flatnonzero(np.diff(x, prepend=-1))
+            gain[x[begin]] += np.add.reduceat(_xlogx(without + n[:, None]) - _xlogx(without), begin, axis=0)
+        count = one.sum(axis=1) + itself
+        size = np.repeat(cells.sum(axis=1)[None], len(old), axis=0)
+        size[every, old] -= count
+        gain -= _xlogx(size + count[:, None]) - _xlogx(size)
+    middle = np.repeat(np.diag(table)[None], len(old), axis=0)
+    middle[every, old] -= after[every, old] + ahead[every, old] + itself
+    return gain + _xlogx(middle + after + ahead + itself[:, None]) + _xlogx(middle) - _xlogx(middle + after) - _xlogx(middle + ahead)
+
+
+def class_table(bigrams: np.ndarray, own: np.ndarray, classes: int = CLASSES) -> np.ndarray:
+    """Pairs of elements, counted by their classes."""
+    table = np.zeros((classes, classes))
+    np.add.at(table, own, np.stack([np.bincount(own, row, classes) for row in bigrams]))
+    return table
 
 
 def cluster(bigrams: np.ndarray, classes: int = CLASSES, rounds: int = 12) -> np.ndarray:
@@ -110,135 +145,237 @@ def cluster(bigrams: np.ndarray, classes: int = CLASSES, rounds: int = 12) -> np
     own = np.zeros(size, dtype=np.int64)
     own[order] = np.arange(size - 1) % (classes - 1)
     own[-1] = classes - 1
-    table = np.zeros((classes, classes))
-    np.add.at(table, own, _by_class(bigrams, own, classes))
+    table = class_table(bigrams, own, classes)
     for _ in range(rounds):
         moved = 0
         for x in order:
             after, ahead = np.bincount(own, bigrams[x], classes), np.bincount(own, bigrams[:, x], classes)
-            self_pairs, old = bigrams[x, x], own[x]
+            itself, old = bigrams[x, x], own[x]
             if not after.sum() + ahead.sum():
                 continue
-            after[old] -= self_pairs
-            ahead[old] -= self_pairs
-            table[old] -= after
-            table[:, old] -= ahead
-            table[old, old] -= self_pairs
-            # What each class would gain in sum of n log n over its row and column.
-            gain = (_xlogx(table + after) - _xlogx(table)).sum(axis=1) + (_xlogx(table + ahead[:, None]) - _xlogx(table)).sum(axis=0)
-            middle = np.diag(table)
-            gain += _xlogx(middle + after + ahead + self_pairs) + _xlogx(middle) - _xlogx(middle + after) - _xlogx(middle + ahead)
-            rows, columns = table.sum(axis=1), table.sum(axis=0)
-            gain -= _xlogx(rows + after.sum() + self_pairs) - _xlogx(rows) + _xlogx(columns + ahead.sum() + self_pairs) - _xlogx(columns)
-            new = int(np.argmax(gain[:-1]))
+            after[old] -= itself
+            ahead[old] -= itself
+            new = int(np.argmax(gains(table, own[x : x + 1], after[None], ahead[None], np.array([itself]))[0, :-1]))
+            if new == old:
+                continue
             own[x] = new
-            table[new] += after
-            table[:, new] += ahead
-            table[new, new] += self_pairs
-            moved += new != old
+            for at, sign in ((old, -1), (new, 1)):
+                table[at] += sign * after
+                table[:, at] += sign * ahead
+                table[at, at] += sign * itself
+            moved += 1
         if moved <= size // 200:
             break
     return own
 
 
-class Model(NamedTuple):
-    counts: DataFrame  #: (word, n) of every training word
+def _neighbours(batches: Iterable[pa.RecordBatch], elements: Elements, own: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The neighbours of each word that is not clustered yet, by their class."""
+    for batch in pieces(batches, size=COUNTED_BYTES):
+        words = split(batch.column("text"), NOT_SPACE)
+        element = elements.of(words)
+        rest = np.flatnonzero(element < ENDINGS)
+        before, token = _with_ends(own[element], words.first, CLASSES - 1)
+        word_before, word = _with_ends(words.hash, words.first, 0)
+        at = rest + words.text[rest]  # among the tokens, which count the ends of earlier texts
+        found, which = np.unique(words.hash[rest], return_inverse=True)
+        follows = np.where(word[at + 1] == word[at], ITSELF, token[at + 1])
+        leads = (CLASSES + before[at])[word_before[at] != word[at]]
+        both = np.concatenate([which * (ITSELF + 1) + follows, which[word_before[at] != word[at]] * (ITSELF + 1) + leads])
+        pair, n = np.unique(both, return_counts=True)
+        old = np.zeros(len(found), np.int64)
+        old[which] = own[element[rest]]
+        which, place = np.divmod(pair, ITSELF + 1)
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)[which]), pa.array(old[which].astype(np.int32)), pa.array(place.astype(np.int32)), pa.array(n)], ["word", "old", "place", "n"])
+
+
+def _moved(batches: Iterable[pa.RecordBatch], table: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each word's count and its best class."""
+    for whole in batches:
+        for lo in range(0, whole.num_rows, 1000):
+            batch = whole.slice(lo, 1000)
+            near = pc.list_flatten(batch.column("near"))
+            seen = np.zeros((batch.num_rows, ITSELF + 1))
+            seen[pc.list_parent_indices(batch.column("near")).to_numpy(), near.field("place").to_numpy()] = near.field("n").to_numpy()
+            after, ahead, itself = seen[:, :CLASSES], seen[:, CLASSES:ITSELF], seen[:, ITSELF]
+            best = np.argmax(gains(table, batch.column("old").to_numpy().astype(np.int64), after, ahead, itself)[:, :-1], axis=1)
+            n = (after.sum(axis=1) + itself).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(n), pa.array(best.astype(np.int32))], ["word", "n", "class"])
+
+
+class Vocabulary(NamedTuple):
+    words: DataFrame | None  #: (word, n, class) of every training word not clustered first
     tokens: int  #: training tokens
     distinct: int
     ends: int  #: training texts
-    elements: Elements
-    own: np.ndarray  #: class of each element
-    #: log10 of a token's probability after each class, less that of its own count.
-    context: np.ndarray
+    endings: np.ndarray  #: class of unseen words by their ending
+    size: np.ndarray  #: tokens of each class
+    width: np.ndarray  #: distinct words of each class
     frequent: np.ndarray  #: sorted hashes of frequent words
-    frequent_counts: np.ndarray
+    counts: np.ndarray  #: theirs
+    classes: np.ndarray  #: theirs
 
 
-def learn(texts: DataFrame) -> Model:
+def learn_words(texts: DataFrame) -> Vocabulary:
     """Count and cluster the words of all `texts`."""
-    found = texts.select("text").mapInArrow(_word_counts, "word long, ending long, n long")
-    counts = stored(found.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")), "words")
-    endings = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow().to_pandas()
-    ends = texts.count()
-    tokens, distinct = int(endings["n"].sum()) + ends, int(endings["words"].sum()) + (ends > 0)
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow().to_pandas()
-
-    elements = Elements(np.sort(top["word"].to_numpy(np.int64)[:OWN].view(U64)))
-    pairs = texts.select("text").mapInArrow(lambda x: _bigrams(x, elements), "pair long, n long")
+    texts = texts.select("text")
+    counts = texts.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    first = counts.orderBy(F.desc("n"), "word").limit(OWN).toArrow().to_pandas()
+    hashes = first["word"].to_numpy(np.int64).view(U64)
+    order = np.argsort(hashes)
+    elements, first_counts = Elements(hashes[order]), first["n"].to_numpy(np.int64)[order]
+
+    pairs = texts.mapInArrow(lambda x: _bigrams(x, elements), "pair long, n long")
     pairs = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     bigrams = np.zeros(elements.size**2)
     bigrams[pairs["pair"].to_numpy(np.int64)] = pairs["n"]
     bigrams = bigrams.reshape(elements.size, -1)
     own = cluster(bigrams)
-
-    # Distinct words of each class: those of an ending less the ones clustered alone.
-    words = np.zeros(elements.size)
-    words[endings["ending"].to_numpy(np.int64)] = endings["words"]
-    np.subtract.at(words, top["ending"].to_numpy(np.int64)[:OWN], 1)
-    words[ENDINGS:] = 1
-    table = np.zeros((CLASSES, CLASSES))
-    np.add.at(table, own, _by_class(bigrams, own, CLASSES))
-    size, width = table.sum(axis=0), np.bincount(own, words, CLASSES)
-    overall = (size + 1) / (size + 1).sum()
-    transition = (table + overall) / (table.sum(axis=1, keepdims=True) + 1)
-    plain = tokens + ADDED * (distinct + 1)
-    context = np.log10(SHARE * transition / (size + ADDED * (width + 1)) + (1 - SHARE) / plain)
-
-    order = np.argsort(top["word"].to_numpy(np.int64).view(U64))
-    frequent = top["word"].to_numpy(np.int64).view(U64)[order]
-    return Model(counts.select("word", "n"), tokens, distinct, ends, elements, own, context, frequent, top["n"].to_numpy(np.int64)[order])
+    table = class_table(bigrams, own)
+
+    near = texts.mapInArrow(lambda x: _neighbours(x, elements, own), "word long, old int, place int, n long").repartition("word")
+    near = near.groupBy("word", "old", "place").agg(F.sum("n").alias("n"))
+    near = near.groupBy("word", "old").agg(F.collect_list(F.struct("place", "n")).alias("near"))  # at most one for each place
+    words = stored(near.mapInArrow(lambda x: _moved(x, table), "word long, n long, class int"), "words")
+
+    by_class = words.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow().to_pandas()
+    ends, first_classes = int(bigrams[:, -1].sum()), own[ENDINGS:-1]
+    size, width = np.bincount(first_classes, first_counts, CLASSES), np.bincount(first_classes, minlength=CLASSES).astype(float)
+    size[by_class["class"].to_numpy(np.int64)] += by_class["n"]
+    width[by_class["class"].to_numpy(np.int64)] += by_class["words"]
+    size[-1], width[-1] = ends, ends > 0
+
+    more = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow().to_pandas()
+    frequent = np.concatenate([elements.own, more["word"].to_numpy(np.int64).view(U64)])
+    order = np.argsort(frequent)
+    return Vocabulary(
+        words,
+        int(size.sum()),
+        int(width.sum()),
+        ends,
+        own[:ENDINGS],
+        size,
+        width,
+        frequent[order],
+        np.concatenate([first_counts, more["n"].to_numpy(np.int64)])[order],
+        np.concatenate([first_classes, more["class"].to_numpy(np.int64)])[order],
+    )
 
 
-def _scored(batches: Iterable[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+def _tagged(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches):
         words = split(batch.column("text"), NOT_SPACE)
-        text, before, own = model.elements.chains(words)
-        context = np.bincount(text, model.context[model.own[before], model.own[own]], minlength=words.texts)
-        if len(model.frequent):
-            place = np.minimum(np.searchsorted(model.frequent, words.hash), len(model.frequent) - 1)
-            known = model.frequent[place] == words.hash
-            logs = np.log10(model.frequent_counts[place] + ADDED)
-        else:
-            known, logs = np.zeros(len(words.hash), bool), np.zeros(len(words.hash))
-        sums = np.bincount(words.text, np.where(known, logs, 0), minlength=words.texts) + np.log10(model.ends + ADDED)
-        rare = np.concatenate([[0], np.cumsum(~known)])[words.first].astype(np.int32)
-        rest = [c for c in batch.schema.names if c != "text"]
+        place, known = _find(words.hash, vocabulary.frequent)
+        classes, logs = vocabulary.endings[_endings(words)], np.zeros(len(known))
+        classes[known], logs[known] = vocabulary.classes[place[known]], np.log10(vocabulary.counts[place[known]] + ADDED)
+        rare = np.flatnonzero(~known)
+        first = words.first.astype(np.int32)
+        text = pa.BinaryArray.from_buffers(pa.binary(), words.texts, [None, pa.py_buffer(first), pa.py_buffer(classes.astype(np.uint8))])
+        at = pa.StructArray.from_arrays([pa.array((rare - words.first[words.text[rare]]).astype(np.int32)), pa.array(words.hash[rare].view(np.int64))], ["at", "word"])
         columns = [
             pa.array(words.counts() + 1),
-            pa.array(np.bincount(words.text, known, minlength=words.texts).astype(np.int64) + (model.ends > 0)),
-            pa.array(context),
-            pa.array(sums),
-            pa.ListArray.from_arrays(pa.array(rare), pa.array(words.hash[~known].view(np.int64))),
+            pa.array(np.bincount(words.text, known, words.texts).astype(np.int64) + (vocabulary.ends > 0)),
+            pa.array(np.bincount(words.text, logs, words.texts) + np.log10(vocabulary.ends + ADDED)),
+            text,
+            pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, words.first).astype(np.int32)), at),
         ]
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), *columns], [*rest, "n_tokens", "known", "context", "counts", "rare"])
+        rest = [c for c in batch.schema.names if c != "text"]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), *columns], [*rest, "n_tokens", "known", "logs", "classes", "rare"])
+
+
+def tag(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """For each row n_tokens, n_known, the classes of its words, and `logs`, the
+    sum of log10 of their counts. Its columns but `text` are in `row`."""
+    rest = [F.col(f"`{c}`") for c in rows.columns if c != "text"] or [F.lit(0).alias("none")]
+    rows = rows.select(F.struct(*rest).alias("row"), "text")
+    found = T.StructType.fromDDL("n_tokens long, known long, logs double, classes binary, rare array<struct<at int, word long>>")
+    light = vocabulary._replace(words=None)
+    tagged = rows.mapInArrow(lambda x: _tagged(x, light), T.StructType([rows.schema["row"], *found.fields]))
+    tagged = stored(tagged.withColumn("id", F.monotonically_increasing_id()), "tagged")
+    late = tagged.select("id", F.inline("rare")).join(vocabulary.words, "word").groupBy("id")
+    late = late.agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + ADDED)).alias("late_logs"), F.collect_list(F.struct("at", "class")).alias("late"))
+    more = F.coalesce("more", F.lit(0))
+    logs = F.col("logs") + F.coalesce("late_logs", F.lit(0.0)) + (F.size("rare") - more) * float(np.log10(ADDED))
+    tagged = tagged.join(late, "id", "left")
+    return stored(tagged.select("row", "n_tokens", (F.col("known") + more).alias("n_known"), logs.alias("logs"), "classes", "late"), "classes")
+
+
+def _transitions(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """(text, pair of classes) of every token."""
+    column, late = batch.column("classes"), batch.column("late")
+    length = pc.binary_length(column).to_numpy()
+    first = np.concatenate([[0], np.cumsum(length)])
+    classes = np.frombuffer(b"".join(column.to_pylist()), np.uint8).astype(np.int64)
+    found = pc.list_flatten(late)
+    classes[first[pc.list_parent_indices(late).to_numpy()] + found.field("at").to_numpy()] = found.field("class").to_numpy()
+    before, own = _with_ends(classes, first, CLASSES - 1)
+    return np.repeat(np.arange(len(length)), length + 1), before * CLASSES + own
+
+
+def _transition_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(CLASSES**2, np.int64)
+    for batch in pieces(batches, "classes"):
+        total += np.bincount(_transitions(batch)[1], minlength=len(total))
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["pair", "n"])
+
+
+def learn_transitions(tagged: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """log10 of a token's probability by the class before it and its own, less
+    that of its count. `tagged` are the training texts."""
+    pairs = tagged.select("classes", "late").mapInArrow(_transition_counts, "pair long, n long")
+    pairs = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toArrow().to_pandas()
+    table = np.zeros(CLASSES**2)
+    table[pairs["pair"].to_numpy(np.int64)] = pairs["n"]
+    table = table.reshape(CLASSES, -1)
+    size, width = vocabulary.size, vocabulary.width
+    overall = (size + 1) / (size + 1).sum()
+    transition = (table + overall) / (table.sum(axis=1, keepdims=True) + 1)
+    plain = vocabulary.tokens + ADDED * (vocabulary.distinct + 1)
+    return np.log10(SHARE * transition / (size + ADDED * (width + 1)) + (1 - SHARE) / plain)
+
+
+def _context(batches: Iterable[pa.RecordBatch], context: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in pieces(batches, "classes"):
+        text, pair = _transitions(batch)
+        rest = [c for c in batch.schema.names if c not in ("classes", "late")]
+        sums = np.bincount(text, context.ravel()[pair], batch.num_rows)
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), pa.array(sums)], [*rest, "context"])
+
+
+def score_tagged(tagged: DataFrame, vocabulary: Vocabulary, context: np.ndarray) -> DataFrame:
+    schema = T.StructType([f for f in tagged.schema if f.name not in ("classes", "late")]).add("context", "double")
+    plain = float(np.log10(vocabulary.tokens + ADDED * (vocabulary.distinct + 1)))
+    found = {"n_tokens": F.col("n_tokens"), "n_known": F.col("n_known"), "base_score": F.col("logs") - F.col("n_tokens") * plain, "score": F.col("logs") + F.col("context")}
+    rest = [c for c in tagged.schema["row"].dataType.names if c not in {*found, "none"}]
+    scored = tagged.mapInArrow(lambda x: _context(x, context), schema)
+    return scored.select(*[F.col("row")[c].alias(c) for c in rest], *[column.alias(name) for name, column in found.items()])
+
+
+class Model(NamedTuple):
+    vocabulary: Vocabulary
+    context: np.ndarray
+
+
+def learn(texts: DataFrame) -> Model:
+    """The model of all `texts`."""
+    vocabulary = learn_words(texts)
+    return Model(vocabulary, learn_transitions(tag(texts.select("text"), vocabulary), vocabulary))
 
 
 def score(rows: DataFrame, model: Model) -> DataFrame:
     """The rows with, in place of `text`: n_tokens, n_known (seen in training),
     base_score (log10 probability by smoothed frequencies) and score (by the
-    class model)."""
-    light = model._replace(counts=None)
-    kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema if f.name != "text")
-    scored = rows.mapInArrow(lambda x: _scored(x, light), f"{kept}n_tokens long, known long, context double, counts double, rare array<long>")
-    scored = stored(scored.withColumn("_row", F.monotonically_increasing_id()), "scored")
-    rare = scored.select("_row", F.explode("rare").alias("word")).join(model.counts, "word", "left")
-    rare = rare.groupBy("_row").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("logs"))
-    counts = F.col("counts") + F.coalesce("logs", F.lit(0.0))
-    plain = float(np.log10(model.tokens + ADDED * (model.distinct + 1)))
-    return scored.join(rare, "_row", "left").select(
-        *[c for c in rows.columns if c != "text"],
-        "n_tokens",
-        (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        (counts - F.col("n_tokens") * plain).alias("base_score"),
-        (counts + F.col("context")).alias("score"),
-    )
+    class model). Columns that have these names already are replaced."""
+    return score_tagged(tag(rows, model.vocabulary), *model)
 
 
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of every document. Each tenth one, by the checksum
     of its id, is held out of the model."""
-    documents = read(spark, folder, "documents").select("doc_id", "text")
+    documents = read(spark, folder, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
-    model = learn(documents.where(~held_out))
-    found = score(documents.withColumn("held_out", held_out), model)
-    return found.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    documents = documents.select("doc_id", held_out.alias("held_out"), "text")
+    vocabulary = learn_words(documents.where("not held_out"))
+    tagged = tag(documents, vocabulary)
+    found = score_tagged(tagged, vocabulary, learn_transitions(tagged.where("not row.held_out"), vocabulary))
+    return found.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(vocabulary.tokens).cast("long").alias("train_tokens"), "base_score", "score")

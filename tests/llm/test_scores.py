@@ -8,9 +8,10 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from saleboard.llm import class_model, language_id, quality, toxicity
-from saleboard.llm.words import hash_of
+from saleboard.llm.words import NOT_SPACE, hash_of, split
 
 
 def test_disguised_words_are_restored(texts_frame, prose):
@@ -94,7 +95,7 @@ def test_word_frequencies_equal_a_plain_count(monkeypatch, spark, prose, odd_doc
 
     counts = Counter(x for r in train.collect() for x in tokens(r.text))
     total, distinct = sum(counts.values()), len(counts)
-    assert (model.tokens, model.distinct) == (total, distinct)
+    assert (model.vocabulary.tokens, model.vocabulary.distinct) == (total, distinct)
     texts = Counter()
     for r in frame.collect():
         own = tokens(r.text)
@@ -113,6 +114,68 @@ def test_classes_find_words_that_follow_alike():
     assert len(set(own[:10])) == len(set(own[10:20])) == 1 and own[0] != own[10]
 
 
+def test_gains_of_a_move_equal_the_recomputed_objective():
+    random = np.random.default_rng(5)
+    bigrams, own, classes = random.integers(0, 4, (12, 12)), random.integers(0, 4, 12), 4
+
+    def objective(own):
+        table = class_model.class_table(bigrams, own, classes)
+        return sum(np.sum(sign * x * np.log(np.maximum(x, 1))) for x, sign in ((table, 1), (table.sum(0), -1), (table.sum(1), -1)))
+
+    near = [(np.bincount(own, np.where(np.arange(12) == x, 0, row), classes)) for pairs in (bigrams, bigrams.T) for x, row in enumerate(pairs)]
+    found = class_model.gains(class_model.class_table(bigrams, own, classes), own, np.array(near[:12]), np.array(near[12:]), np.diag(bigrams))
+    for x in range(12):
+        every = [objective(np.where(np.arange(12) == x, c, own)) for c in range(classes)]
+        assert np.allclose(found[x] - found[x, 0], np.array(every) - every[0])
+
+
+def test_class_scores_equal_a_plain_calculation(monkeypatch, spark, prose, odd_documents, no_documents):
+    monkeypatch.setattr(class_model, "FREQUENT", 15)
+    monkeypatch.setattr(class_model, "OWN", 10)
+    rows = [(k, prose(k % 30, k) + f" Word{k % 40}", "mine") for k in range(120)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, known string").unionByName(odd_documents.select("doc_id", "text", F.lit("odd").alias("known")))
+    train = frame.where("doc_id < 90")
+    model = class_model.learn(train)
+    words = model.vocabulary
+    classes = {r.word: r["class"] for r in words.words.collect()} | dict(zip(words.frequent.view(np.int64).tolist(), words.classes.tolist()))
+
+    def tokens(text):
+        found = split(pa.array([text]), NOT_SPACE)
+        unseen = words.endings[class_model._endings(found)]
+        return [*((h, classes.get(h, int(u))) for h, u in zip(found.hash.view(np.int64).tolist(), unseen)), ("end", 63)]
+
+    texts = [tokens(r.text) for r in train.collect()]
+    counts, size, width = Counter(h for t in texts for h, _ in t), Counter(c for t in texts for _, c in t), Counter(c for _, c in {x for t in texts for x in t})
+    steps = Counter((a, b) for t in texts for (_, a), (_, b) in zip([t[-1], *t], t))
+    leaving, total = Counter(), sum(counts.values())
+    for (a, _), n in steps.items():
+        leaving[a] += n
+
+    def probability(a, h, c):
+        step = (steps[a, c] + (size[c] + 1) / (total + 64)) / (leaving[a] + 1)
+        n = counts[h] + 0.1
+        return 0.95 * step * n / (size[c] + 0.1 * (width[c] + 1)) + 0.05 * n / (total + 0.1 * (len(counts) + 1))
+
+    wanted = Counter((r.doc_id, r.known, round(sum(math.log10(probability(a, h, c)) for (_, a), (h, c) in zip([("end", 63), *t], t)), 3)) for r in frame.collect() for t in [tokens(r.text)])
+    assert Counter((r.doc_id, r.known, round(r.score, 3)) for r in class_model.score(frame, model).collect()) == wanted
+    nothing = class_model.learn(no_documents)
+    assert class_model.score(no_documents, model).count() == 0
+    assert all(math.isfinite(r.score) for r in class_model.score(frame.select("text"), nothing).collect())
+
+
+def test_rare_words_join_the_class_of_their_neighbours(monkeypatch, spark):
+    # Made-up words: l0 to l9 and r0 to r9 take turns, and rare words stand in the places of either.
+    monkeypatch.setattr(class_model, "OWN", 20)
+    random_ = random.Random(3)
+    left, right = [f"l{k}" for k in range(10)], [f"r{k}" for k in range(10)]
+    texts = [" ".join(x for _ in range(30) for x in (random_.choice(left), random_.choice(right))) for _ in range(60)]
+    texts += [f"l1 r2 new{k} r3 l4 r5 l1 odd{k} l2 r2" for k in range(12) for _ in range(4)]
+    words = class_model.learn_words(spark.createDataFrame([(x,) for x in texts], "text string"))
+    found = {r.word: r["class"] for r in words.words.collect()}
+    new, odd = ({found[int(h)] for h in hash_of([f"{kind}{k}" for k in range(12)]).view(np.int64)} for kind in ("new", "odd"))
+    assert not new & odd
+
+
 def test_languages_from_texts_and_markup(spark, odd_documents, no_documents):
     english, german = "the weather is nice and the children play in the garden", "das wetter ist schön und die kinder spielen im garten"
     labelled = spark.createDataFrame([(english, "en"), (german, "de")] * 20, "text string, lang string")
