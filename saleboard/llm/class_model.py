@@ -42,8 +42,8 @@ ADDED = 0.1
 SHARE = 0.95
 #: Texts are counted in pieces of this size, so that few words repeat between them.
 COUNTED_BYTES = 16 << 20
-#: A word's neighbours are counted by place: after it by class, before it by class, and itself.
-ITSELF = 2 * CLASSES
+#: Stands for the class of a neighbour that is the same word.
+ITSELF = CLASSES
 
 
 def _endings(words: Words) -> np.ndarray:
@@ -101,31 +101,43 @@ def _xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
+def _more(cells: np.ndarray, n: np.ndarray) -> np.ndarray:
+    return _xlogx(cells + n) - _xlogx(cells)
+
+
 def gains(table: np.ndarray, old: np.ndarray, after: np.ndarray, ahead: np.ndarray, itself: np.ndarray) -> np.ndarray:
     """How informative the bigrams of classes become when each word moves to each
     class, up to a constant of the word. The table counts pairs of classes, each
     word in its `old` one; `after` and `ahead` count the word's neighbours by
     class, and `itself` the times it follows itself."""
-    every = np.arange(len(old))
-    gain = np.zeros((len(old), len(table)))
+    classes, every = len(table), np.arange(len(old))
+    gain = np.zeros((len(old), classes))
     for one, other, cells in ((after, ahead, table), (ahead, after, table.T)):
         x, at = np.nonzero(one)
         if len(x):
-            n = one[x, at]
-            without = cells[:, at].T.copy()  # pairs of each class with the neighbour's, less the word's own
-            without[np.arange(len(x)), old[x]] -= n
-            same = at == old[x]
-            without[same] -= other[x[same]]
-            without[same, at[same]] -= itself[x[same]]
+            # Many words have the same number of neighbours in a class. Only cells
+            # that count the word itself, those of its old class, are its own matter.
+            n, own = one[x, at], old[x]
+            kinds, which = np.unique(n * classes + at, return_inverse=True)
+            more = _more(cells[:, (kinds % classes).astype(np.int64)].T, kinds[:, None] // classes)[which]
+            more[np.arange(len(x)), own] = _more(cells[own, at] - n, n)
+            same = np.flatnonzero(at == own)
+            rest = cells[:, at[same]].T - other[x[same]]
+            rest[np.arange(len(same)), own[same]] -= n[same] + itself[x[same]]
+            more[same] = _more(rest, n[same][:, None])
             begin = np.flatnonzero(np.diff(x, prepend=-1))
-            gain[x[begin]] += np.add.reduceat(_xlogx(without + n[:, None]) - _xlogx(without), begin, axis=0)
-        count = one.sum(axis=1) + itself
-        size = np.repeat(cells.sum(axis=1)[None], len(old), axis=0)
-        size[every, old] -= count
-        gain -= _xlogx(size + count[:, None]) - _xlogx(size)
-    middle = np.repeat(np.diag(table)[None], len(old), axis=0)
-    middle[every, old] -= after[every, old] + ahead[every, old] + itself
-    return gain + _xlogx(middle + after + ahead + itself[:, None]) + _xlogx(middle) - _xlogx(middle + after) - _xlogx(middle + ahead)
+            gain[x[begin]] += np.add.reduceat(more, begin, axis=0)
+        count, size = one.sum(axis=1) + itself, cells.sum(axis=1)
+        kinds, which = np.unique(count, return_inverse=True)
+        less = _more(size, kinds[:, None])[which]
+        less[every, old] = _more(size[old] - count, count)
+        gain -= less
+    # A class that stands on both sides of the word meets it in one cell.
+    x, at = np.nonzero(((after > 0) & (ahead > 0)) | (itself[:, None] > 0))
+    a, b, c = after[x, at], ahead[x, at], itself[x]
+    middle = table[at, at] - np.where(at == old[x], a + b + c, 0)
+    gain[x, at] += _more(middle + a, b + c) - _more(middle, b)
+    return gain
 
 
 def class_table(bigrams: np.ndarray, own: np.ndarray, classes: int = CLASSES) -> np.ndarray:
@@ -155,22 +167,29 @@ def cluster(bigrams: np.ndarray, classes: int = CLASSES, rounds: int = 12) -> np
                 continue
             after[old] -= itself
             ahead[old] -= itself
-            new = int(np.argmax(gains(table, own[x : x + 1], after[None], ahead[None], np.array([itself]))[0, :-1]))
-            if new == old:
-                continue
+            table[old] -= after
+            table[:, old] -= ahead
+            table[old, old] -= itself
+            # As in `gains`, but one word at a time can be taken out of the table first.
+            logs, middle = _xlogx(table), np.diag(table)
+            gain = (_xlogx(table + after) - logs).sum(axis=1) + (_xlogx(table + ahead[:, None]) - logs).sum(axis=0)
+            gain += _more(middle + after, ahead + itself) - _more(middle, ahead)
+            gain -= _more(table.sum(axis=1) + ahead, after.sum() + itself) + _more(table.sum(axis=0) + after, ahead.sum() + itself)
+            new = int(np.argmax(gain[:-1]))
             own[x] = new
-            for at, sign in ((old, -1), (new, 1)):
-                table[at] += sign * after
-                table[:, at] += sign * ahead
-                table[at, at] += sign * itself
-            moved += 1
+            table[new] += after
+            table[:, new] += ahead
+            table[new, new] += itself
+            moved += new != old
         if moved <= size // 200:
             break
     return own
 
 
 def _neighbours(batches: Iterable[pa.RecordBatch], elements: Elements, own: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The neighbours of each word that is not clustered yet, by their class."""
+    """How often each word that is not clustered yet stands between two classes.
+    `place` is made of its present class, the one before and the one after."""
+    base = ITSELF + 1
     for batch in pieces(batches, size=COUNTED_BYTES):
         words = split(batch.column("text"), NOT_SPACE)
         element = elements.of(words)
@@ -178,29 +197,29 @@ def _neighbours(batches: Iterable[pa.RecordBatch], elements: Elements, own: np.n
         before, token = _with_ends(own[element], words.first, CLASSES - 1)
         word_before, word = _with_ends(words.hash, words.first, 0)
         at = rest + words.text[rest]  # among the tokens, which count the ends of earlier texts
-        found, which = np.unique(words.hash[rest], return_inverse=True)
+        leads = np.where(word_before[at] == word[at], ITSELF, before[at])
         follows = np.where(word[at + 1] == word[at], ITSELF, token[at + 1])
-        leads = (CLASSES + before[at])[word_before[at] != word[at]]
-        both = np.concatenate([which * (ITSELF + 1) + follows, which[word_before[at] != word[at]] * (ITSELF + 1) + leads])
-        pair, n = np.unique(both, return_counts=True)
-        old = np.zeros(len(found), np.int64)
-        old[which] = own[element[rest]]
-        which, place = np.divmod(pair, ITSELF + 1)
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)[which]), pa.array(old[which].astype(np.int32)), pa.array(place.astype(np.int32)), pa.array(n)], ["word", "old", "place", "n"])
+        found, which = np.unique(words.hash[rest], return_inverse=True)
+        seen, n = np.unique(((which * base + token[at]) * base + leads) * base + follows, return_counts=True)
+        which, place = np.divmod(seen, base**3)
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)[which]), pa.array(place.astype(np.int32)), pa.array(n)], ["word", "place", "n"])
 
 
 def _moved(batches: Iterable[pa.RecordBatch], table: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Each word's count and its best class."""
+    base = ITSELF + 1
     for whole in batches:
-        for lo in range(0, whole.num_rows, 1000):
-            batch = whole.slice(lo, 1000)
-            near = pc.list_flatten(batch.column("near"))
-            seen = np.zeros((batch.num_rows, ITSELF + 1))
-            seen[pc.list_parent_indices(batch.column("near")).to_numpy(), near.field("place").to_numpy()] = near.field("n").to_numpy()
-            after, ahead, itself = seen[:, :CLASSES], seen[:, CLASSES:ITSELF], seen[:, ITSELF]
-            best = np.argmax(gains(table, batch.column("old").to_numpy().astype(np.int64), after, ahead, itself)[:, :-1], axis=1)
-            n = (after.sum(axis=1) + itself).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(n), pa.array(best.astype(np.int32))], ["word", "n", "class"])
+        for lo in range(0, whole.num_rows, 2000):
+            batch = whole.slice(lo, 2000)
+            near, which = pc.list_flatten(batch.column("near")), pc.list_parent_indices(batch.column("near")).to_numpy()
+            place, n = near.field("place").to_numpy().astype(np.int64), near.field("n").to_numpy()
+            old = np.zeros(batch.num_rows, np.int64)
+            old[which] = place // base**2
+            ahead, after = (
+                np.bincount(which * base + side, n, batch.num_rows * base).reshape(-1, base) for side in (place // base % base, place % base)
+            )
+            best = np.argmax(gains(table, old, after[:, :ITSELF], ahead[:, :ITSELF], after[:, ITSELF])[:, :-1], axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(after.sum(axis=1).astype(np.int64)), pa.array(best.astype(np.int32))], ["word", "n", "class"])
 
 
 class Vocabulary(NamedTuple):
@@ -233,9 +252,9 @@ def learn_words(texts: DataFrame) -> Vocabulary:
     own = cluster(bigrams)
     table = class_table(bigrams, own)
 
-    near = texts.mapInArrow(lambda x: _neighbours(x, elements, own), "word long, old int, place int, n long").repartition("word")
-    near = near.groupBy("word", "old", "place").agg(F.sum("n").alias("n"))
-    near = near.groupBy("word", "old").agg(F.collect_list(F.struct("place", "n")).alias("near"))  # at most one for each place
+    near = texts.mapInArrow(lambda x: _neighbours(x, elements, own), "word long, place int, n long").repartition("word")
+    near = near.groupBy("word", "place").agg(F.sum("n").alias("n"))
+    near = near.groupBy("word").agg(F.collect_list(F.struct("place", "n")).alias("near"))  # one for each two classes at most
     words = stored(near.mapInArrow(lambda x: _moved(x, table), "word long, n long, class int"), "words")
 
     by_class = words.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow().to_pandas()
