@@ -96,9 +96,9 @@ def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, values: np.nda
     return mix(out)
 
 
-def split(texts: pa.Array, kind: np.ndarray = ALPHANUMERIC, fold: bool = True) -> Words:
-    """The words of every text; `kind` tells which bytes belong to words. With
-    `fold`, words that differ in the case of A-Z have the same hash."""
+def spans(texts: pa.Array, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes of the texts, where each text begins in them, and the start
+    and end of every word; `kind` tells which bytes belong to words."""
     column = texts.cast(pa.large_string()).fill_null("")
     _, offsets, buffer = column.buffers()
     offsets = np.frombuffer(offsets, dtype=np.int64)[column.offset : column.offset + len(column) + 1]
@@ -113,15 +113,21 @@ def split(texts: pa.Array, kind: np.ndarray = ALPHANUMERIC, fold: bool = True) -
     edges = edges[(edges > 0) & (edges < len(data))]
     opens[edges] = inside[edges]
     closes[edges - 1] = inside[edges - 1]
-    start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    return data, offsets, np.flatnonzero(opens), np.flatnonzero(closes) + 1
+
+
+def split(texts: pa.Array, kind: np.ndarray = ALPHANUMERIC, fold: bool = True) -> Words:
+    """The words of every text; `kind` tells which bytes belong to words. With
+    `fold`, words that differ in the case of A-Z have the same hash."""
+    data, offsets, start, end = spans(texts, kind)
     first = np.searchsorted(start, offsets)
-    text = np.repeat(np.arange(len(column)), np.diff(first))
-    return Words(len(column), text, start, end, _hashes(data, start, end, _values if fold else _exact), first, offsets, data)
+    text = np.repeat(np.arange(len(texts)), np.diff(first))
+    return Words(len(texts), text, start, end, hashes_of_spans(data, start, end, fold), first, offsets, data)
 
 
-def hashes_of_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def hashes_of_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold: bool = True) -> np.ndarray:
     """Hashes of stretches of bytes, in their order, as `split` gives them to words."""
-    return _hashes(data, start, end)
+    return _hashes(data, start, end, _values if fold else _exact)
 
 
 def hash_of(words: Iterable[str]) -> np.ndarray:

@@ -99,6 +99,18 @@ def test_packing_is_complete_and_leaves_no_padding(odd_documents, no_documents,
     assert odd.count() == 10 and packing.pack(no_documents, vocabulary_file()).count() == 0
 
 
+def test_a_word_is_encoded_once_whatever_its_case_and_punctuation(prose):
+    words = sorted(set(prose(500, 1).split()))
+    texts = [form(x) for x in words for form in (str, str.upper, str.title, "({})".format, "{},".format, "{}-5".format)]
+    # Made up: apostrophes, marks and added tokens that reach across such cuts.
+    texts += ["Don't", "rock'N'roll", "A\u030aE\u0301 e=\u0338", "x<|endoftext|>Y<|ENDOFTEXT|>", "a\x01B\x1cC\u00a0d", "", None]
+    encoder = Encoder(vocabulary_file())
+    ids, bounds = encoder.ids_of(pa.array(texts), 1)
+    for text, lo, hi in zip(texts, bounds, bounds[1:]):
+        assert ids[lo:hi].tolist() == [*encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+    assert len(encoder.lengths) < len(words) + 30
+
+
 def test_the_last_stage_keeps_the_token_ids(spark, texts_frame):
     text = "a text to train on"
     name, stage = corpus_pipeline.STAGES[-1]
